@@ -74,6 +74,21 @@ def record_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("rows"))
 
 
+def distinct_count(df: DataFrame) -> DataFrame:
+    """Exact number of distinct whole rows; NULLs compare equal."""
+    return df.distinct().agg(F.count("*").alias("distinct_rows"))
+
+
+def group_count(df: DataFrame) -> DataFrame:
+    """Number of groups of the monthly summary (Catalyst prunes its aggregates)."""
+    return monthly_summary(df).agg(F.count("*").alias("group_count"))
+
+
+def distinct_key_count(df: DataFrame) -> DataFrame:
+    """Number of distinct block keys."""
+    return block_concat_keys(df).agg(F.count("*").alias("distinct_keys"))
+
+
 def distinct_row_count(df: DataFrame) -> DataFrame:
     """Rows and distinct whole rows (NULLs equal) in one aggregation.
 

@@ -108,6 +108,8 @@ _TX_COLUMNS_SQL = (
     "block_timestamp_month, input_count, output_count, input_value, output_value, is_coinbase, fee"
 )
 
+ALL_TRANSACTIONS_SQL = f"SELECT {_TX_COLUMNS_SQL} FROM transactions"
+
 EXTRACT_TRANSACTIONS_SQL = f"""
 SELECT {_TX_COLUMNS_SQL} FROM transactions
 WHERE block_timestamp_month > DATE '2022-12-31' AND block_timestamp_month < DATE '2024-10-01'
