@@ -192,3 +192,16 @@ def stream_trigger_messages(
 
     _run(decoded.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return log.read(spark, MESSAGE_COLUMNS)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+
+MINUTE_USAGE_SQL = """
+WITH pts AS (
+  SELECT metric_type, job_id, p.ts AS ts, p.value AS value
+  FROM (SELECT metric_type, job_id, unnest(points) AS p FROM metric_series)
+)
+SELECT job_id, metric_type, date_trunc('minute', ts) AS window_start, count(*) AS points,
+  sum(value) AS sum_value, sum(value) / count(*) AS avg_value
+FROM pts GROUP BY job_id, metric_type, date_trunc('minute', ts)
+"""
