@@ -56,11 +56,31 @@ def cost_pairs(billing: DataFrame, service: str = BATCH_SERVICE, key: str = EXEC
     )
 
 
-def cost_per_execution(billing: DataFrame, service: str = BATCH_SERVICE, key: str = EXECUTION_LABEL) -> DataFrame:
-    """Total cost, pair count and a currency per execution label value."""
-    return cost_pairs(billing, service, key).groupBy("execution_id").agg(
+def cost_per_execution(
+    billing: DataFrame,
+    service: str = BATCH_SERVICE,
+    key: str = EXECUTION_LABEL,
+    two_phase: bool = True,
+) -> DataFrame:
+    """Total cost, pair count and a currency per execution label value.
+
+    Lines are first reduced per (execution, currency) with a hash aggregate;
+    choosing one currency, a string pick, then runs over those few rows.
+    ``two_phase=False`` does it in one aggregation, as a streaming query
+    with a single stateful operator needs.
+    """
+    if not two_phase:
+        return cost_pairs(billing, service, key).groupBy("execution_id").agg(
+            F.sum("cost").alias("total_cost"),
+            F.count("*").alias("lines"),
+            F.min("currency").alias("currency"),
+        )
+    per_currency = cost_pairs(billing, service, key).groupBy("execution_id", "currency").agg(
+        F.sum("cost").alias("cost"), F.count("*").alias("lines")
+    )
+    return per_currency.groupBy("execution_id").agg(
         F.sum("cost").alias("total_cost"),
-        F.count("*").alias("lines"),
+        F.sum("lines").cast("bigint").alias("lines"),
         F.min("currency").alias("currency"),
     )
 

@@ -132,22 +132,44 @@ def latest_transactions(df: DataFrame, n: int = 1) -> DataFrame:
 # Reports ------------------------------------------------------------------------
 
 
-def unique_transactions(df: DataFrame) -> DataFrame:
-    """Each transaction once: copies share their ``hash``."""
-    return df.dropDuplicates(["hash"])
+def unique_transactions(df: DataFrame, *cols: str) -> DataFrame:
+    """Each transaction once, keeping ``hash`` and ``cols``.
+
+    Copies share their hash and every other value, so a ``distinct`` over the
+    hash and the wanted columns removes exactly the copies. Unlike
+    ``dropDuplicates``, it carries no string aggregation buffer, so Spark
+    keeps the hash-based aggregate and collapses copies map-side.
+    """
+    return df.select("hash", *cols).distinct()
 
 
 def block_summary(df: DataFrame) -> DataFrame:
-    """Per block: hash, latest time, transactions, sizes, fees, coinbase rows."""
-    return unique_transactions(df).groupBy("block_number").agg(
-        F.max("block_hash").alias("block_hash"),
+    """Per block: hash, latest time, transactions, sizes, fees, coinbase rows.
+
+    The heavy aggregation groups by (block, block hash) with fixed-width
+    buffers only; the string pick of the block hash runs afterwards over at
+    most a few rows per block.
+    """
+    unique = unique_transactions(
+        df, "size", "virtual_size", "block_hash", "block_number", "block_timestamp", "is_coinbase", "fee"
+    )
+    per_hash = unique.groupBy("block_number", "block_hash").agg(
         F.max("block_timestamp").alias("block_timestamp"),
         F.count("*").alias("transactions"),
         F.sum("size").alias("total_size"),
         F.sum("virtual_size").alias("total_virtual_size"),
-        F.sum("fee").cast("decimal(38,9)").alias("total_fee"),
+        F.sum("fee").alias("total_fee"),
         F.count_if(F.col("is_coinbase") == F.lit(True)).alias("coinbase_transactions"),
     )
+    return per_hash.groupBy("block_number").agg(
+        F.max("block_hash").alias("block_hash"),
+        F.max("block_timestamp").alias("block_timestamp"),
+        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.sum("total_size").cast("bigint").alias("total_size"),
+        F.sum("total_virtual_size").cast("bigint").alias("total_virtual_size"),
+        F.sum("total_fee").cast("decimal(38,9)").alias("total_fee"),
+        F.sum("coinbase_transactions").cast("bigint").alias("coinbase_transactions"),
+    )
 
 
 def top_fee_blocks(df: DataFrame, k: int = 10) -> DataFrame:
@@ -170,7 +192,7 @@ def daily_transaction_stats(df: DataFrame) -> DataFrame:
     """Per UTC day: transactions, fee and virtual size totals and the fee rate."""
     paying = _fee_paying(df)
     return (
-        unique_transactions(df)
+        unique_transactions(df, "block_timestamp", "fee", "virtual_size", "is_coinbase")
         .groupBy(F.to_date("block_timestamp").alias("day"))
         .agg(
             F.count("*").alias("transactions"),
@@ -190,7 +212,9 @@ def fee_rate_percentiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per group, so a month holding
     most of the rows costs no more memory than a small one.
     """
-    rated = unique_transactions(df).where(_fee_paying(df) & (F.col("virtual_size") > 0))
+    rated = unique_transactions(df, MONTH, "fee", "virtual_size", "is_coinbase").where(
+        _fee_paying(df) & (F.col("virtual_size") > 0)
+    )
     rate = F.col("fee").cast("double") / F.col("virtual_size").cast("double")
     q = F.percentile_approx(rate, [0.5, 0.9, 0.99], accuracy)
     return (
@@ -228,7 +252,7 @@ def rolling_fee_7d(df: DataFrame) -> DataFrame:
     calendar of missing days is generated from the one-row min/max.
     """
     daily = (
-        unique_transactions(df)
+        unique_transactions(df, "block_timestamp", "fee")
         .groupBy(F.to_date("block_timestamp").alias("day"))
         .agg(
             F.count("*").alias("transactions"),

@@ -110,7 +110,7 @@ def stream_execution_cost(
     use_utc(spark)
     checkpoint, store = _locations(spark, "stream-execution-cost", workdir)
     log = KeyedLog(store, ["execution_id"])
-    costs = bill.cost_per_execution(read_stream(spark, data_dir, name))
+    costs = bill.cost_per_execution(read_stream(spark, data_dir, name), two_phase=False)
     writer = costs.writeStream.outputMode("update").foreachBatch(log.write_batch)
     _run(writer, checkpoint)
     return log.read(spark, COST_COLUMNS)
