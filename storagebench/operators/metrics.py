@@ -40,6 +40,22 @@ def output_path(root: str | Column, fmt: Column, execution_id: Column) -> Column
     return F.concat(root_col, F.lit("/data/"), fmt, F.lit("/"), execution_id)
 
 
+def with_run_labels(runs: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Add the labels a run's metric records carry, derived from format and codec.
+
+    ``format_lc``; the write and read ``description``s; ``output_path`` (the
+    copy's folder) and ``input_path`` (the same folder with a trailing slash).
+    """
+    fmt = F.lower("format")
+    return (
+        runs.withColumn("format_lc", fmt)
+        .withColumn("write_description", write_description(fmt, F.col("compression")))
+        .withColumn("read_description", read_description(fmt))
+        .withColumn("output_path", output_path(root, fmt, F.col("execution_id")))
+        .withColumn("input_path", F.concat(output_path(root, fmt, F.col("execution_id")), F.lit("/")))
+    )
+
+
 def check_run_labels(write_records: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Recompute each record's format, description and path and compare them."""
     fmt = F.lower("format")
