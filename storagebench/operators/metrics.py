@@ -303,3 +303,35 @@ def incomplete_runs(
     for p in parts[1:]:
         complete = complete & F.col(p)
     return merged.where(~complete)
+
+
+# Read-action profile ------------------------------------------------------------------
+
+READ_ACTIONS = {
+    "read": "read_duration_sec",
+    "count": "count_duration_sec",
+    "aggregation": "aggregation_duration_sec",
+    "filter": "filter_duration_sec",
+    "sort": "sort_duration_sec",
+    "select_columns_concat": "select_columns_concat_duration_sec",
+    "time_range_filter": "time_range_filter_duration_sec",
+    "numeric_filter": "numeric_filter_duration_sec",
+}
+
+
+def format_action_profile(read_records: DataFrame) -> DataFrame:
+    """Per format: mean duration of each timed read action and the slowest one.
+
+    Read records with an execution ID and a format count once each (exact
+    repeats collapse); format is lower-cased.
+    """
+    reads = _clean(read_records)
+    means = reads.groupBy("format").agg(
+        F.countDistinct("execution_id").alias("executions"),
+        *[F.avg(c).alias(f"avg_{c}") for c in READ_ACTIONS.values()],
+    )
+    ranked = F.array(
+        *[F.struct(F.col(f"avg_{c}").alias("sec"), F.lit(name).alias("action")) for name, c in READ_ACTIONS.items()]
+    )
+    slowest = F.array_max(F.filter(ranked, lambda x: x["sec"].isNotNull()))
+    return means.withColumn("slowest_action", slowest["action"])
