@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storagebench.operators import batches as bt
 from storagebench.operators import messages as msg
 from storagebench.operators import telemetry as tm
 from storagebench.schemas import DEFAULT_COLLECTED_AT
-from storagebench.session import use_utc
+from storagebench.session import new_run_dir, use_utc
 from storagebench.sources.tables import read_table
 
 
@@ -74,9 +75,18 @@ def vcore_seconds_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.vcore_seconds_by_format(job_resource_usage(spark, data_dir))
 
 
-def decode_trigger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded and validated trigger messages, one per message_id."""
-    return msg.decode_messages(_table(spark, data_dir, "trigger_messages"))
+def decode_trigger_messages(
+    spark: SparkSession, data_dir: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Decoded and validated trigger messages, one per message_id.
+
+    Invalid messages, with their reason, are also written to a quarantine
+    folder as JSON.
+    """
+    decoded = msg.decode_messages(_table(spark, data_dir, "trigger_messages"))
+    quarantine_path = quarantine_path or new_run_dir(spark, "quarantine/trigger-messages")
+    decoded.where(~F.col("valid")).write.mode("overwrite").json(quarantine_path, ignoreNullFields=False)
+    return decoded
 
 
 def plan_format_runs(spark: SparkSession, data_dir: str) -> DataFrame:

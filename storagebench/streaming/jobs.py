@@ -187,8 +187,8 @@ def stream_trigger_messages(
     decoded = msg.decode_messages(read_stream(spark, data_dir, name))
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        log.write_batch(batch, epoch_id)
-        quarantine.write_batch(batch.where(~F.col("valid")), epoch_id)
+        log.write_changes(batch, epoch_id)
+        quarantine.write_changes(batch.where(~F.col("valid")), epoch_id)
 
     _run(decoded.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return log.read(spark, MESSAGE_COLUMNS)

@@ -20,6 +20,33 @@ class KeyedLog:
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
 
+    def write_changes(self, batch: DataFrame, epoch_id: int) -> None:
+        """Write only rows that differ from what earlier epochs already hold.
+
+        A key re-emitted with unchanged values adds nothing, so each distinct
+        version of a row is appended once. Earlier epochs are compared
+        null-safely on every column, restricted to the batch's keys.
+        """
+        spark = batch.sparkSession
+        columns = batch.columns
+        earlier = self._earlier(spark, epoch_id)
+        if earlier is not None:
+            keys = batch.select(*self.keys).distinct()
+            known = earlier.join(keys, self.keys, "left_semi").select(*columns).distinct()
+            same = None
+            for c in columns:
+                cond = batch[c].eqNullSafe(known[c])
+                same = cond if same is None else same & cond
+            batch = batch.join(known, same, "left_anti")
+        self.write_batch(batch, epoch_id)
+
+    def _earlier(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
+        try:
+            log = spark.read.parquet(self.path)
+        except Exception:
+            return None
+        return log.where(F.col("epoch") < epoch_id).drop("epoch")
+
     def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         log = spark.read.parquet(self.path)
         value = F.struct(*[F.col(c) for c in columns if c not in self.keys])

@@ -25,6 +25,7 @@ def _split(spark, table: str, parts: int, order: str) -> tuple[str, list]:
 
 
 def _add_file(spark, folder: str, table: str, index: int, schema, rows) -> None:
+    """Write ``rows`` as one Parquet file named ``{table}-{index}.parquet`` in ``folder``."""
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/_part{index}")
     import glob
     import shutil
@@ -59,3 +60,27 @@ def test_minute_usage_matches_reference_sql(spark):
     d = data_dir("odd")
     got = sj.stream_minute_usage(spark, d, workdir=tempfile.mkdtemp(prefix="storagebench-work-"))
     assert_same_rows(spark_rows(got), duck_rows(duck(d), sj.MINUTE_USAGE_SQL))
+
+
+def test_late_redelivery_appends_nothing(spark):
+    # Made-up messages for the test: one message, delivered again later.
+    import base64
+    import datetime as dt
+    import json
+
+    folder = tempfile.mkdtemp(prefix="storagebench-stream-")
+    workdir = tempfile.mkdtemp(prefix="storagebench-work-")
+    schema = "message_id string, topic string, publish_time timestamp, data string, attributes array<struct<key:string,value:string>>, delivery_attempt bigint"
+    payload = base64.b64encode(json.dumps({"format": "orc", "compression": "snappy"}).encode()).decode()
+    t = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    first = [("m1", "process-data-topic", t, payload, [], 1)]
+    again = [("m1", "process-data-topic", t, payload, [], 2), ("m2", "extract-topic", t, "bm90IGpzb24=", [], 1)]
+    _add_file(spark, folder, "trigger_messages", 0, schema, first)
+    sj.stream_trigger_messages(spark, folder, workdir=workdir)
+    _add_file(spark, folder, "trigger_messages", 1, schema, again)
+    out = sj.stream_trigger_messages(spark, folder, workdir=workdir)
+    assert sorted(r["message_id"] for r in out.collect()) == ["m1", "m2"]
+    appended = spark.read.parquet(f"{workdir}/store")
+    assert appended.where("message_id = 'm1'").count() == 1
+    quarantined = spark.read.parquet(f"{workdir}/store-quarantine")
+    assert [r["message_id"] for r in quarantined.collect()] == ["m2"]
