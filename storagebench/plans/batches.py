@@ -203,3 +203,28 @@ SELECT format, compression, count(*) AS matrix_rows,
     ELSE false END, false) AS valid
 FROM n GROUP BY format, compression
 """
+
+EXECUTION_TIMELINE_SQL = f"""
+WITH {_PARTS_SQL},
+firsts AS (
+  SELECT * FROM trigger_messages
+  QUALIFY row_number() OVER (PARTITION BY message_id
+    ORDER BY delivery_attempt IS NOT NULL, delivery_attempt, publish_time, topic, data) = 1
+),
+decoded AS (
+  SELECT message_id, topic, publish_time, try(decode(from_base64(data))) AS txt FROM firsts
+),
+handoff AS (
+  SELECT try(json_extract_string(txt, '$.execution_id')) AS execution_id, min(publish_time) AS handoff_time
+  FROM decoded
+  WHERE topic = 'read-data-topic' AND try(json_type(txt)) = 'OBJECT'
+    AND try(json_extract_string(txt, '$.execution_id')) IS NOT NULL
+  GROUP BY 1
+),
+p AS (SELECT execution_id, format, create_time, end_time FROM parsed WHERE stage = 'process-data' AND execution_id IS NOT NULL),
+r AS (SELECT execution_id, format, create_time, end_time FROM parsed WHERE stage = 'read-data' AND execution_id IS NOT NULL)
+SELECT p.execution_id, p.format, p.create_time AS process_create, p.end_time AS process_end, h.handoff_time,
+  r.create_time AS read_create, r.end_time AS read_end,
+  (epoch_us(r.end_time) - epoch_us(p.create_time)) / 1000000.0 AS end_to_end_sec
+FROM p LEFT JOIN handoff h USING (execution_id) LEFT JOIN r USING (execution_id, format)
+"""

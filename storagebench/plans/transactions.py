@@ -131,6 +131,13 @@ SELECT block_timestamp_month, is_coinbase,
 FROM transactions GROUP BY block_timestamp_month, is_coinbase
 """
 
+EXTRACT_MONTHLY_SUMMARY_SQL = f"""
+SELECT block_timestamp_month, is_coinbase,
+  min(block_timestamp) AS timestamp_minimo, max(block_timestamp) AS timestamp_maximo,
+  count(*) AS quantidade_de_linhas, sum(fee) AS soma_fee
+FROM ({EXTRACT_TRANSACTIONS_SQL}) GROUP BY block_timestamp_month, is_coinbase
+"""
+
 MONTHLY_GROUP_COUNT_SQL = """
 SELECT count(*) AS group_count FROM (SELECT DISTINCT block_timestamp_month, is_coinbase FROM transactions)
 """
