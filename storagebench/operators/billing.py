@@ -38,15 +38,26 @@ def filter_service(billing: DataFrame, service: str = BATCH_SERVICE) -> DataFram
     return billing.where(F.upper(F.col("service.description")) == F.lit(service.upper()))
 
 
+def filter_billing(labelled: DataFrame, service: str = BATCH_SERVICE, key: str = EXECUTION_LABEL) -> DataFrame:
+    """Label rows of ``service`` (any case) whose label key equals ``key`` exactly.
+
+    Catalyst moves the service test below the explode, so lines of other
+    services are dropped before their labels are expanded.
+    """
+    return labelled.where(
+        (F.col("label.key") == F.lit(key)) & (F.upper(F.col("service.description")) == F.lit(service.upper()))
+    )
+
+
 def cost_pairs(billing: DataFrame, service: str = BATCH_SERVICE, key: str = EXECUTION_LABEL) -> DataFrame:
     """(line, label) pairs of the service whose label key equals ``key`` exactly.
 
     A line carrying the label twice yields two pairs. Columns: execution_id
     (the label value), cost, currency, usage_start_time.
     """
+    lines = billing.select("service", "labels", "cost", "currency", "usage_start_time")
     return (
-        explode_labels(filter_service(billing, service).select("labels", "cost", "currency", "usage_start_time"))
-        .where(F.col("label.key") == F.lit(key))
+        filter_billing(explode_labels(lines), service, key)
         .select(
             F.col("label.value").alias("execution_id"),
             "cost",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storagebench.functions import iso_utc
-from storagebench.operators.batches import run_batches
+from storagebench.operators.batches import lookup_batches
 from storagebench.operators.billing import cost_per_execution
 from storagebench.operators.storage import object_stats
 from storagebench.operators.telemetry import job_resource_usage
@@ -73,7 +73,7 @@ def run_report(
     """
     stats = object_stats(write_records, objects)
     usage = job_resource_usage(series, batches, collected_at).drop("state")
-    jobs = run_batches(write_records, batches).join(usage, "batch_id", "left")
+    jobs = lookup_batches(write_records, batches).join(usage, "batch_id", "left")
     job = F.struct(
         (F.col("stage") != READ_STAGE).alias("_order"),
         F.col("batch_id").alias("batch_id"),

@@ -117,7 +117,7 @@ def monthly_group_count(df: DataFrame) -> DataFrame:
     return df.select(MONTH, "is_coinbase").distinct().agg(F.count("*").alias("group_count"))
 
 
-def latest_transactions(df: DataFrame, n: int = 1) -> DataFrame:
+def latest_rows(df: DataFrame, n: int = 1) -> DataFrame:
     """The ``n`` newest rows (NULL times last, then hash) with a rank column.
 
     Sort plus limit plans as a distributed top-k (``TakeOrderedAndProject``);

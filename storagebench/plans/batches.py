@@ -35,7 +35,7 @@ def batch_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read and process batch jobs of every written run."""
-    return bt.run_batches(_table(spark, data_dir, "process_data_metrics"), _table(spark, data_dir, "batches"))
+    return bt.lookup_batches(_table(spark, data_dir, "process_data_metrics"), _table(spark, data_dir, "batches"))
 
 
 def execution_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def job_interval_points(
     spark: SparkSession, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT, since: str = "create"
 ) -> DataFrame:
     """Usage points inside each batch job's interval."""
-    return tm.job_interval_points(
+    return tm.points_in_interval(
         _table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"), collected_at, since
     )
 

@@ -63,7 +63,7 @@ def approx_distinct_transactions(spark: SparkSession, data_dir: str) -> DataFram
 
 def latest_transactions(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
     """The ``n`` newest transactions, ranked (the benchmark's sort action)."""
-    return tx.latest_transactions(_transactions(spark, data_dir), n)
+    return tx.latest_rows(_transactions(spark, data_dir), n)
 
 
 def block_summary(spark: SparkSession, data_dir: str) -> DataFrame:

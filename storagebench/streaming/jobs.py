@@ -24,7 +24,7 @@ from storagebench.sources.metric_store import (
     TIMESTAMP_FORMAT,
     conform,
     scan_metric_records,
-    write_metric_records,
+    write_metrics_json,
 )
 from storagebench.streaming.stores import KeyedLog, overwrite_table
 
@@ -141,7 +141,7 @@ def stream_metric_records(
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        write_metric_records(batch, root, WRITE_STAGE)
+        write_metrics_json(batch, root, WRITE_STAGE)
 
     _run(best.writeStream.outputMode("update").foreachBatch(upsert), f"{base}/checkpoint")
     rejected = records.where(F.col("execution_id").isNull())

@@ -84,7 +84,7 @@ def test_empty_table(spark):
     assert tx.distinct_row_count(df).first().asDict() == {"rows": 0, "distinct_rows": 0}
     assert tx.monthly_group_count(df).first()[0] == 0
     assert tx.monthly_summary(df).count() == 0
-    assert tx.latest_transactions(df).count() == 0
+    assert tx.latest_rows(df).count() == 0
     assert tx.distinct_key_count(df).first()[0] == 0
 
 
@@ -96,7 +96,7 @@ def test_distinct_rows_treat_nulls_as_equal(spark):
 
 def test_latest_rows_put_null_times_last_and_break_ties_by_hash(spark):
     df = _tx(spark, [{"hash": "b"}, {"hash": "a"}, {"hash": "c", "block_timestamp": None}])
-    got = [(r["rank"], r["hash"]) for r in tx.latest_transactions(df, 3).collect()]
+    got = [(r["rank"], r["hash"]) for r in tx.latest_rows(df, 3).collect()]
     assert sorted(got) == [(1, "a"), (2, "b"), (3, "c")]
 
 
