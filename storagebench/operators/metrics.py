@@ -23,6 +23,11 @@ from storagebench.sources.metric_store import conform
 # Run labels -------------------------------------------------------------------------
 
 
+# The description texts that metric records carry, in the records' own language:
+# "Escrita em {FORMAT} com compressão {codec}" / "Escrita em CSV sem compressão" for
+# writes and "Leitura de dados no formato {FORMAT}" for reads.
+
+
 def write_description(fmt: Column, compression: Column) -> Column:
     """Description stored in a write record; CSV has its own wording."""
     return F.when(fmt == "csv", F.lit("Escrita em CSV sem compressão")).otherwise(

@@ -96,11 +96,11 @@ def run_report(
         "total_executor_vcore_seconds",
         "total_task_vcore_seconds",
     ]
-    dataproc = F.transform(
+    job_list = F.transform(
         F.coalesce(F.col("_jobs"), F.array().cast(per_run.schema["_jobs"].dataType)),
         lambda j: F.struct(*[j[f].alias(f) for f in job_fields]),
     )
-    gcs = F.struct(
+    storage_stats = F.struct(
         F.col("total_size_bytes").alias("total_size_bytes"),
         F.col("num_files").alias("num_files"),
         F.col("avg_file_size_bytes").alias("avg_file_size_bytes"),
@@ -110,7 +110,7 @@ def run_report(
     return stats.join(per_run, ["execution_id", "format"], "left").select(
         "execution_id",
         "format",
-        gcs.alias("gcs_metrics"),
-        dataproc.alias("dataproc_metrics"),
+        storage_stats.alias("gcs_metrics"),
+        job_list.alias("dataproc_metrics"),
         iso_utc(F.to_timestamp(F.lit(collected_at))).alias("collection_time"),
     )

@@ -11,7 +11,7 @@ import pytest
 
 from storagebench.operators import messages as msg
 from storagebench.plans import batches as bj
-from tests.conftest import data_dir, norm
+from tests.conftest import data_dir
 
 FORMATS = {"parquet", "avro", "orc", "csv"}
 ACTIONS = {
@@ -30,7 +30,7 @@ def _text(v):
     return json.dumps(v, separators=(",", ":")) if isinstance(v, (dict, list)) else json.dumps(v)
 
 
-def reference_decode(rows):
+def plain_decode(rows):
     """Brute force: pick the first delivery per message, decode with base64 and json."""
     best = {}
     for r in rows:
@@ -66,7 +66,7 @@ def reference_decode(rows):
 def test_decode_matches_plain_python(spark, folder):
     d = data_dir(folder)
     raw = spark.read.parquet(f"{d}/trigger_messages.parquet").collect()
-    want = reference_decode(raw)
+    want = plain_decode(raw)
     got = bj.decode_trigger_messages(spark, d).collect()
     assert len(got) == len(want)
     for r in got:
