@@ -1,17 +1,23 @@
 """Streaming jobs: the reports kept current while their input arrives.
 
-Each job reads its table as a file stream (one file per trigger by default,
-so a folder filling up over time is consumed incrementally), keeps its state
-in the checkpoint folder, and writes to a sink that a replayed micro-batch
-cannot double-count. No watermark drops late input: every report must
-reflect late rows. ``trigger(availableNow=True)`` processes what is there
-and stops; the same query with a processing-time trigger runs continuously.
+Each report reads its table as a file stream (one file per trigger by
+default, so a folder filling up over time is consumed incrementally), keeps
+its state in the checkpoint folder, and writes to a sink that a replayed
+micro-batch cannot double-count. No watermark drops late input: every report
+must reflect late rows.
+
+``start_*`` functions start the query and return it: with ``trigger=None``
+it processes what is available and stops, with an interval such as
+``"1 minute"`` it keeps running. ``stream_*`` functions run a query to the
+end of the available input and return the sink as a DataFrame; calling one
+again with the same ``workdir`` resumes from its checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from storagebench.operators import billing as bill
 from storagebench.operators import messages as msg
@@ -41,61 +47,78 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int
     )
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
+    if trigger is None:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
+    else:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def _finish(*queries: StreamingQuery) -> None:
+    for query in queries:
         query.awaitTermination()
-    return query
 
 
-def _locations(spark: SparkSession, name: str, workdir: str | None) -> tuple[str, str]:
-    base = (workdir or new_run_dir(spark, name)).rstrip("/")
-    return f"{base}/checkpoint", f"{base}/store"
+def _workdir(spark: SparkSession, name: str, workdir: str | None) -> str:
+    return (workdir or new_run_dir(spark, name)).rstrip("/")
 
 
 # Monthly summary ----------------------------------------------------------------------
 
 
-def stream_monthly_summary(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "transactions"
-) -> DataFrame:
-    """Keep the month/coinbase summary current; publish it whole after each batch.
+def start_monthly_summary(
+    spark: SparkSession, source_dir: str, workdir: str, name: str = "transactions", trigger: str | None = None
+) -> StreamingQuery:
+    """Keep the month/coinbase summary current in ``{workdir}/store``, whole after each batch.
 
     The state holds one row per (month, flag) group, a bounded set, so the
     complete output mode rewrites a small table.
     """
     use_utc(spark)
-    checkpoint, store = _locations(spark, "stream-monthly-summary", workdir)
-    summary = tx.monthly_summary(read_stream(spark, data_dir, name))
-    writer = summary.writeStream.outputMode("complete").foreachBatch(overwrite_table(store))
-    _run(writer, checkpoint)
-    return spark.read.parquet(store)
+    summary = tx.monthly_summary(read_stream(spark, source_dir, name))
+    writer = summary.writeStream.outputMode("complete").foreachBatch(overwrite_table(f"{workdir}/store"))
+    return _start(writer, f"{workdir}/checkpoint", trigger)
+
+
+def stream_monthly_summary(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "transactions"
+) -> DataFrame:
+    """Run the monthly summary stream over the available input; return the published table."""
+    workdir = _workdir(spark, "stream-monthly-summary", workdir)
+    _finish(start_monthly_summary(spark, data_dir, workdir, name))
+    return spark.read.parquet(f"{workdir}/store")
 
 
 # Minute usage -------------------------------------------------------------------------
 
-MINUTE_USAGE_COLUMNS = ["job_id", "metric_type", "window_start", "points", "sum_value", "avg_value"]
+MINUTE_USAGE_KEYS = ["job_id", "metric_type", "window_start"]
+MINUTE_USAGE_COLUMNS = [*MINUTE_USAGE_KEYS, "points", "sum_value", "avg_value"]
 
 
-def stream_minute_usage(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "metric_series"
-) -> DataFrame:
-    """Per job, metric type and minute: count, sum and mean of points as series arrive.
+def start_minute_usage(
+    spark: SparkSession, source_dir: str, workdir: str, name: str = "metric_series", trigger: str | None = None
+) -> StreamingQuery:
+    """Per job, metric type and minute: count, sum and mean of points, as series arrive.
 
     Update mode emits only the windows a batch touched; late points update
     their window in place.
     """
     use_utc(spark)
-    checkpoint, store = _locations(spark, "stream-minute-usage", workdir)
-    keys = ["job_id", "metric_type", "window_start"]
-    log = KeyedLog(store, keys)
-    usage = tm.minute_usage(tm.explode_points(read_stream(spark, data_dir, name)))
+    log = KeyedLog(f"{workdir}/store", MINUTE_USAGE_KEYS)
+    usage = tm.minute_usage(tm.explode_points(read_stream(spark, source_dir, name)))
     writer = usage.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    _run(writer, checkpoint)
-    return log.read(spark, MINUTE_USAGE_COLUMNS)
+    return _start(writer, f"{workdir}/checkpoint", trigger)
+
+
+def stream_minute_usage(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "metric_series"
+) -> DataFrame:
+    """Run the minute-usage stream over the available input; return the current windows."""
+    workdir = _workdir(spark, "stream-minute-usage", workdir)
+    _finish(start_minute_usage(spark, data_dir, workdir, name))
+    return KeyedLog(f"{workdir}/store", MINUTE_USAGE_KEYS).read(spark, MINUTE_USAGE_COLUMNS)
 
 
 # Execution cost -------------------------------------------------------------------------
@@ -103,35 +126,45 @@ def stream_minute_usage(
 COST_COLUMNS = ["execution_id", "total_cost", "lines", "currency"]
 
 
-def stream_execution_cost(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "billing_export"
-) -> DataFrame:
+def start_execution_cost(
+    spark: SparkSession, source_dir: str, workdir: str, name: str = "billing_export", trigger: str | None = None
+) -> StreamingQuery:
     """Per execution label: batch-service cost kept current as billing lines are exported."""
     use_utc(spark)
-    checkpoint, store = _locations(spark, "stream-execution-cost", workdir)
-    log = KeyedLog(store, ["execution_id"])
-    costs = bill.cost_per_execution(read_stream(spark, data_dir, name), two_phase=False)
+    log = KeyedLog(f"{workdir}/store", ["execution_id"])
+    costs = bill.cost_per_execution(read_stream(spark, source_dir, name), two_phase=False)
     writer = costs.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    _run(writer, checkpoint)
-    return log.read(spark, COST_COLUMNS)
+    return _start(writer, f"{workdir}/checkpoint", trigger)
+
+
+def stream_execution_cost(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "billing_export"
+) -> DataFrame:
+    """Run the execution-cost stream over the available input; return current totals."""
+    workdir = _workdir(spark, "stream-execution-cost", workdir)
+    _finish(start_execution_cost(spark, data_dir, workdir, name))
+    return KeyedLog(f"{workdir}/store", ["execution_id"]).read(spark, COST_COLUMNS)
 
 
 # Metric records -------------------------------------------------------------------------
 
 
-def stream_metric_records(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "process_data_metrics"
-) -> DataFrame:
-    """Keep the write-record store upserted: one record per execution, latest wins.
+def start_metric_records(
+    spark: SparkSession,
+    source_dir: str,
+    workdir: str,
+    name: str = "process_data_metrics",
+    trigger: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep the write-record store under ``{workdir}/store`` upserted, latest record winning.
 
     The state keeps the best record seen per execution; each batch rewrites
-    only the folders of the executions it changed. Records without an
-    execution ID go to a quarantine folder instead.
+    only the folders of the executions it touched. A second query sets
+    records without an execution ID aside under ``{workdir}/rejected``.
     """
     use_utc(spark)
-    base = (workdir or new_run_dir(spark, "stream-metric-records")).rstrip("/")
-    root = f"{base}/store"
-    records = conform(read_stream(spark, data_dir, name), WRITE_METRICS_SCHEMA)
+    root = f"{workdir}/store"
+    records = conform(read_stream(spark, source_dir, name), WRITE_METRICS_SCHEMA)
     fields = [f.name for f in WRITE_METRICS_SCHEMA.fields]
     best = (
         records.where(F.col("execution_id").isNotNull())
@@ -143,16 +176,24 @@ def stream_metric_records(
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         write_metrics_json(batch, root, WRITE_STAGE)
 
-    _run(best.writeStream.outputMode("update").foreachBatch(upsert), f"{base}/checkpoint")
-    rejected = records.where(F.col("execution_id").isNull())
-    rejected_writer = (
-        rejected.writeStream.format("json")
-        .option("path", f"{base}/rejected")
+    upserts = _start(best.writeStream.outputMode("update").foreachBatch(upsert), f"{workdir}/checkpoint", trigger)
+    rejected = (
+        records.where(F.col("execution_id").isNull())
+        .writeStream.format("json")
+        .option("path", f"{workdir}/rejected")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .outputMode("append")
     )
-    _run(rejected_writer, f"{base}/checkpoint-rejected")
-    return scan_metric_records(spark, root, WRITE_STAGE, WRITE_METRICS_SCHEMA)
+    return upserts, _start(rejected, f"{workdir}/checkpoint-rejected", trigger)
+
+
+def stream_metric_records(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "process_data_metrics"
+) -> DataFrame:
+    """Run the metric-record upsert stream over the available input; return the store."""
+    workdir = _workdir(spark, "stream-metric-records", workdir)
+    _finish(*start_metric_records(spark, data_dir, workdir, name))
+    return scan_metric_records(spark, f"{workdir}/store", WRITE_STAGE, WRITE_METRICS_SCHEMA)
 
 
 # Trigger messages -----------------------------------------------------------------------
@@ -171,27 +212,35 @@ MESSAGE_COLUMNS = [
 ]
 
 
-def stream_trigger_messages(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "trigger_messages"
-) -> DataFrame:
-    """Decode and validate messages as they arrive; one sink row per message_id.
+def start_trigger_messages(
+    spark: SparkSession, source_dir: str, workdir: str, name: str = "trigger_messages", trigger: str | None = None
+) -> StreamingQuery:
+    """Decode and validate messages as they arrive; one sink row per message version.
 
     The state keeps each message's earliest delivery, so a redelivery changes
-    nothing and an earlier attempt arriving late replaces a later one. Invalid
-    messages are also written, with their reason, to a quarantine log.
+    nothing and an earlier attempt arriving late replaces a later one. The
+    sink appends a message only when it is new or its decoded row changed.
+    Invalid messages also go, with their reason, to ``{workdir}/store-quarantine``.
     """
     use_utc(spark)
-    checkpoint, store = _locations(spark, "stream-trigger-messages", workdir)
-    log = KeyedLog(store, ["message_id"])
-    quarantine = KeyedLog(store + "-quarantine", ["message_id"])
-    decoded = msg.decode_messages(read_stream(spark, data_dir, name))
+    log = KeyedLog(f"{workdir}/store", ["message_id"])
+    quarantine = KeyedLog(f"{workdir}/store-quarantine", ["message_id"])
+    decoded = msg.decode_messages(read_stream(spark, source_dir, name))
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         log.write_changes(batch, epoch_id)
         quarantine.write_changes(batch.where(~F.col("valid")), epoch_id)
 
-    _run(decoded.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return log.read(spark, MESSAGE_COLUMNS)
+    return _start(decoded.writeStream.outputMode("update").foreachBatch(sink), f"{workdir}/checkpoint", trigger)
+
+
+def stream_trigger_messages(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "trigger_messages"
+) -> DataFrame:
+    """Run the message stream over the available input; return one row per message_id."""
+    workdir = _workdir(spark, "stream-trigger-messages", workdir)
+    _finish(start_trigger_messages(spark, data_dir, workdir, name))
+    return KeyedLog(f"{workdir}/store", ["message_id"]).read(spark, MESSAGE_COLUMNS)
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------------

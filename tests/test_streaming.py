@@ -84,3 +84,25 @@ def test_late_redelivery_appends_nothing(spark):
     assert appended.where("message_id = 'm1'").count() == 1
     quarantined = spark.read.parquet(f"{workdir}/store-quarantine")
     assert [r["message_id"] for r in quarantined.collect()] == ["m2"]
+
+
+def test_continuous_trigger_picks_up_new_files(spark):
+    import time
+
+    folder, chunks = _split(spark, "billing_export", 2, "export_time")
+    workdir = tempfile.mkdtemp(prefix="storagebench-work-")
+    schema, rows = chunks[0]
+    _add_file(spark, folder, "billing_export", 0, schema, rows)
+    query = sj.start_execution_cost(spark, folder, workdir, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        schema, rows = chunks[1]
+        _add_file(spark, folder, "billing_export", 1, schema, rows)
+        time.sleep(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    from storagebench.streaming.stores import KeyedLog
+
+    got = KeyedLog(f"{workdir}/store", ["execution_id"]).read(spark, sj.COST_COLUMNS)
+    assert_same_rows(spark_rows(got), spark_rows(bl.cost_per_execution(spark, data_dir("odd"))))
