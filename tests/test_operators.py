@@ -82,3 +82,29 @@ def test_batch_id_parts(spark):
     assert got["read-data-avro-x-y"] == ("read-data", "avro-x", "y")
     assert got["other-orc-1"] == (None, None, None)
     assert got["read-data-"][0] == "read-data"
+
+
+def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from storagebench.operators.joins import salted_join
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        big = spark.range(0, 20000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("key"),
+            F.col("id").alias("v"),
+        )
+        small = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(50)], "k string, w int")
+        salted = salted_join(big, small, "key", "k", salt_from=["v"], salts=8)
+        plain = big.join(small, big["key"] == small["k"])
+        assert salted.columns == plain.columns
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+        hot_tasks = (
+            salted.where("key = 'hot'").withColumn("p", F.spark_partition_id()).select("p").distinct().count()
+        )
+        assert hot_tasks > 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
