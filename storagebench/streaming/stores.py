@@ -3,7 +3,9 @@
 ``KeyedLog`` keeps the latest row per key. Each micro-batch writes its
 changed rows to its own ``epoch=N`` folder with overwrite, so a batch that
 is replayed after a failure rewrites the same folder instead of adding rows;
-the current table is the row of the highest epoch per key.
+the current table is the row of the highest epoch per key. ``compact``
+writes that table as a snapshot ``upto=N``; later reads take the newest
+snapshot plus only the epochs after it, pruned by the partition column.
 """
 
 from __future__ import annotations
@@ -12,9 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
 class KeyedLog:
     def __init__(self, path: str, keys: list[str]):
         self.path = path.rstrip("/")
+        self.snapshot_path = self.path + "-snapshots"
         self.keys = keys
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
@@ -41,18 +51,50 @@ class KeyedLog:
         self.write_batch(batch, epoch_id)
 
     def _earlier(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
-        try:
-            log = spark.read.parquet(self.path)
-        except Exception:
+        log = _read_or_none(spark, self.path)
+        if log is None:
             return None
         return log.where(F.col("epoch") < epoch_id).drop("epoch")
 
+    def _snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        snaps = _read_or_none(spark, self.snapshot_path)
+        if snaps is None:
+            return None, -1
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None, -1
+        return snaps.where(F.col("upto") == upto).drop("upto").withColumn("epoch", F.lit(upto)), upto
+
     def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        """The latest row per key: newest snapshot plus the epochs written after it."""
+        snapshot, upto = self._snapshot(spark)
+        log = _read_or_none(spark, self.path)
+        parts = []
+        if log is not None:
+            parts.append(log.where(F.col("epoch") > upto).select(*columns, "epoch"))
+        if snapshot is not None:
+            parts.append(snapshot.select(*columns, "epoch"))
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
         value = F.struct(*[F.col(c) for c in columns if c not in self.keys])
-        latest = log.groupBy(*self.keys).agg(F.max_by(value, "epoch").alias("_v"))
+        latest = merged.groupBy(*self.keys).agg(F.max_by(value, "epoch").alias("_v"))
         return latest.select(*[F.col(k) for k in self.keys], "_v.*").select(*columns)
 
+    def compact(self, spark: SparkSession, columns: list[str]) -> int:
+        """Write the current table as snapshot ``upto=N`` (N = newest epoch); returns N.
+
+        Epoch folders are left in place; reads simply stop scanning those at
+        or below the newest snapshot.
+        """
+        log = _read_or_none(spark, self.path)
+        if log is None:
+            return -1
+        newest = log.agg(F.max("epoch")).first()[0]
+        current = self.read(spark, columns)
+        current.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={newest}")
+        return newest
+
 
 def overwrite_table(path: str):
     """A ``foreachBatch`` function that replaces the table at ``path`` with each batch."""

@@ -106,3 +106,19 @@ def test_continuous_trigger_picks_up_new_files(spark):
 
     got = KeyedLog(f"{workdir}/store", ["execution_id"]).read(spark, sj.COST_COLUMNS)
     assert_same_rows(spark_rows(got), spark_rows(bl.cost_per_execution(spark, data_dir("odd"))))
+
+
+def test_compacted_log_reads_the_same_and_skips_old_epochs(spark):
+    from storagebench.streaming.stores import KeyedLog
+
+    path = tempfile.mkdtemp(prefix="storagebench-log-") + "/log"
+    log = KeyedLog(path, ["k"])
+    schema = "k string, v bigint"
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    before = sorted((tuple(r) for r in log.read(spark, ["k", "v"]).collect()), key=repr)
+    assert log.compact(spark, ["k", "v"]) == 1
+    log.write_batch(spark.createDataFrame([("b", 3)], schema), 2)
+    after = sorted((tuple(r) for r in log.read(spark, ["k", "v"]).collect()), key=repr)
+    assert before == sorted([("a", 2), ("b", 1), (None, 5)], key=repr)
+    assert after == sorted([("a", 2), ("b", 3), (None, 5)], key=repr)
