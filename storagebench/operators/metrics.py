@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storagebench.operators.batches import with_batch_parts
-from storagebench.operators.billing import cost_pairs
+from storagebench.operators.billing import cost_pairs, cost_per_execution
 from storagebench.schemas import (
     DEFAULT_ROOT,
     FORMATS,
@@ -340,3 +340,34 @@ def format_action_profile(read_records: DataFrame) -> DataFrame:
     )
     slowest = F.array_max(F.filter(ranked, lambda x: x["sec"].isNotNull()))
     return means.withColumn("slowest_action", slowest["action"])
+
+
+def format_cost_efficiency(write_records: DataFrame, read_records: DataFrame, billing: DataFrame) -> DataFrame:
+    """Per format, codec and currency: billed cost per million records read and per GB written.
+
+    Executions need both metric records and a batch-service cost; their
+    measures are averaged per execution as in ``format_summary``. The rates
+    are ratios of sums over the group's executions (so large runs weigh by
+    their size), NULL when the group read no records or wrote no bytes.
+    """
+    costs = cost_per_execution(billing).select("execution_id", "total_cost", "currency")
+    runs = execution_measures(write_records, read_records).join(costs, "execution_id")
+    grouped = runs.groupBy("format", "compression", "currency").agg(
+        F.count("*").alias("executions"),
+        F.sum("total_cost").alias("total_cost"),
+        F.sum("record_count").alias("_records"),
+        F.sum("size_in_bytes").alias("_bytes"),
+    )
+    return grouped.select(
+        "format",
+        "compression",
+        "currency",
+        "executions",
+        "total_cost",
+        F.try_divide(F.col("total_cost"), F.nullif(F.col("_records") / F.lit(1e6), F.lit(0.0))).alias(
+            "cost_per_million_records"
+        ),
+        F.try_divide(F.col("total_cost"), F.nullif(F.col("_bytes") / F.lit(1e9), F.lit(0.0))).alias(
+            "cost_per_gb_written"
+        ),
+    )
