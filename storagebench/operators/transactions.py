@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storagebench.functions import concat_key
 from storagebench.schemas import BLOCK_KEY_COLUMNS, TRANSACTION_COLUMNS
+from storagebench.session import cut_lineage
 
 MONTH = "block_timestamp_month"
 
@@ -249,9 +250,11 @@ def rolling_fee_7d(df: DataFrame) -> DataFrame:
 
     Every day's total is sent to the seven days it belongs to and summed
     there, an equi-aggregation rather than a window over one partition. The
-    calendar of missing days is generated from the one-row min/max.
+    calendar of missing days is generated from the one-row min/max. The
+    daily totals (one row per day) are checkpointed once, so the large
+    table is scanned and de-duplicated a single time for all three uses.
     """
-    daily = (
+    daily = cut_lineage(
         unique_transactions(df, "block_timestamp", "fee")
         .groupBy(F.to_date("block_timestamp").alias("day"))
         .agg(
@@ -287,9 +290,10 @@ def block_interval_stats(df: DataFrame, bucket_blocks: int = 4096) -> DataFrame:
     Blocks are windowed within buckets of ``bucket_blocks`` consecutive
     numbers, so no window holds more than one bucket. The first block of a
     bucket takes the last block of the nearest earlier non-empty bucket,
-    found over the small table of bucket tails.
+    found over the small table of bucket tails. The per-block table is
+    checkpointed once so both uses share a single scan of the input.
     """
-    blocks = df.groupBy("block_number").agg(F.max("block_timestamp").alias("block_timestamp"))
+    blocks = cut_lineage(df.groupBy("block_number").agg(F.max("block_timestamp").alias("block_timestamp")))
     blocks = blocks.withColumn("_bucket", F.floor(F.col("block_number") / bucket_blocks))
     in_bucket = Window.partitionBy("_bucket").orderBy("block_number")
     local = blocks.select(
