@@ -295,12 +295,18 @@ def incomplete_runs(
             "execution_id", *[F.lit(p == part).alias(p) for p in parts]
         )
 
-    parsed = with_batch_parts(batches)
+    batch_flags = with_batch_parts(batches).where(F.col("execution_id").isNotNull()).select(
+        "execution_id",
+        F.lit(False).alias("has_write_record"),
+        F.lit(False).alias("has_read_record"),
+        (F.col("stage") == WRITE_STAGE).alias("has_process_batch"),
+        (F.col("stage") == READ_STAGE).alias("has_read_batch"),
+        F.lit(False).alias("has_cost"),
+    )
     sightings = (
         flag(write_records.select("execution_id"), "has_write_record")
         .unionByName(flag(read_records.select("execution_id"), "has_read_record"))
-        .unionByName(flag(parsed.where(F.col("stage") == WRITE_STAGE).select("execution_id"), "has_process_batch"))
-        .unionByName(flag(parsed.where(F.col("stage") == READ_STAGE).select("execution_id"), "has_read_batch"))
+        .unionByName(batch_flags)
         .unionByName(flag(cost_pairs(billing).select("execution_id"), "has_cost"))
     )
     merged = sightings.groupBy("execution_id").agg(*[F.max(p).alias(p) for p in parts])
