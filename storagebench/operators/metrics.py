@@ -179,22 +179,32 @@ def execution_measures(write_records: DataFrame, read_records: DataFrame) -> Dat
 
     Each measure is averaged over the execution's distinct records of its
     table; an execution with several write formats or codecs appears once per
-    pair.
+    pair. Each record table is read and aggregated once; the execution's
+    (format, codec) pairs are collected in the same aggregation.
     """
     writes = _clean(write_records)
     reads = _clean(read_records)
     w = writes.groupBy("execution_id").agg(
         F.avg("write_duration_sec").alias("write_duration_sec"),
         F.avg("size_in_bytes").alias("size_in_bytes"),
+        F.collect_set(F.struct("format", "compression")).alias("_pairs"),
     )
     r = reads.groupBy("execution_id").agg(
         F.avg("total_duration_sec").alias("read_total_duration_sec"),
         F.avg("record_count").alias("record_count"),
     )
-    keys = writes.select("execution_id", "format", "compression").distinct()
     return (
-        keys.join(w, "execution_id")
-        .join(r, "execution_id")
+        w.join(r, "execution_id")
+        .select("*", F.explode("_pairs").alias("_pair"))
+        .select(
+            "execution_id",
+            F.col("_pair.format").alias("format"),
+            F.col("_pair.compression").alias("compression"),
+            "write_duration_sec",
+            "size_in_bytes",
+            "read_total_duration_sec",
+            "record_count",
+        )
         .withColumn("bytes_per_record", F.try_divide("size_in_bytes", F.nullif("record_count", F.lit(0.0))))
     )
 
