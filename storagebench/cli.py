@@ -6,7 +6,7 @@
 
 The Spark session comes from ``SparkSession.builder.getOrCreate()``, so the
 master, memory and ``spark.checkpoint.dir`` are whatever ``spark-submit`` or
-the defaults file set.
+the defaults file set; the runner keeps Spark's web UI off.
 """
 
 from __future__ import annotations
@@ -80,7 +80,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'storagebench list'")
-    spark = SparkSession.builder.appName(f"storagebench-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"storagebench-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = jobs[args.job](spark, args.data_dir)
     if args.output:
         writer = result.write.mode("overwrite")
