@@ -162,3 +162,23 @@ def run_cost_anomalies(write_records: DataFrame, billing: DataFrame, factor: flo
             (F.col("total_cost") / F.col("format_median_cost")).alias("ratio"),
         )
     )
+
+
+def billing_export_delay(billing: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per service: how long after its usage window each line was exported.
+
+    delay = export_time - usage_end_time in hours. Output: lines, mean and
+    maximum delay, and lines exported more than ``late_hours`` late. It sizes
+    how long a streaming cost report must keep accepting late lines.
+    """
+    delay = (F.unix_micros("export_time") - F.unix_micros("usage_end_time")) / F.lit(3.6e9)
+    return (
+        billing.select(F.upper(F.trim(F.col("service.description"))).alias("service"), delay.alias("_delay"))
+        .groupBy("service")
+        .agg(
+            F.count("*").alias("lines"),
+            F.avg("_delay").alias("avg_delay_hours"),
+            F.max("_delay").alias("max_delay_hours"),
+            F.count_if(F.col("_delay") > F.lit(late_hours)).alias("late_lines"),
+        )
+    )

@@ -34,6 +34,11 @@ def unattributed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return bill.unattributed_cost(_billing(spark, data_dir))
 
 
+def billing_export_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service: mean and maximum export delay of billing lines, and lines over a day late."""
+    return bill.billing_export_delay(_billing(spark, data_dir))
+
+
 def format_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed executions and their cost per format and currency."""
     writes = read_table(spark, data_dir, "process_data_metrics")
@@ -104,3 +109,14 @@ SELECT j.execution_id, j.format, j.total_cost, m.format_median_cost, j.total_cos
 FROM j JOIN m USING (format)
 WHERE m.format_median_cost > 0 AND j.total_cost > 3 * m.format_median_cost
 """
+
+BILLING_EXPORT_DELAY_SQL = """
+WITH d AS (
+  SELECT upper(trim(service.description)) AS service,
+    (epoch_us(export_time) - epoch_us(usage_end_time)) / 3.6e9 AS delay
+  FROM billing_export
+)
+SELECT service, count(*) AS lines, avg(delay) AS avg_delay_hours, max(delay) AS max_delay_hours,
+  count(*) FILTER (WHERE delay > 24) AS late_lines
+FROM d GROUP BY service
+"""
