@@ -75,6 +75,11 @@ def vcore_seconds_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.vcore_seconds_by_format(job_resource_usage(spark, data_dir))
 
 
+def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each batch job's running minutes that have CPU telemetry."""
+    return tm.telemetry_coverage(_table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"))
+
+
 def decode_trigger_messages(
     spark: SparkSession, data_dir: str, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -228,3 +233,22 @@ SELECT p.execution_id, p.format, p.create_time AS process_create, p.end_time AS
   (epoch_us(r.end_time) - epoch_us(p.create_time)) / 1000000.0 AS end_to_end_sec
 FROM p LEFT JOIN handoff h USING (execution_id) LEFT JOIN r USING (execution_id, format)
 """
+
+TELEMETRY_COVERAGE_SQL = f"""
+WITH pts AS ({FLATTEN_METRIC_POINTS_SQL}),
+ran AS (
+  SELECT batch_id, start_time, end_time,
+    date_trunc('minute', start_time) AS m0, date_trunc('minute', end_time) AS m1
+  FROM batches WHERE start_time IS NOT NULL AND end_time IS NOT NULL
+),
+cov AS (
+  SELECT r.batch_id, count(DISTINCT date_trunc('minute', p.ts)) AS covered
+  FROM ran r JOIN pts p ON p.job_id = r.batch_id
+  WHERE p.metric_type = 'spark.batch/job/yarn_cpu_usage' AND p.ts >= r.start_time AND p.ts <= r.end_time
+  GROUP BY r.batch_id
+)
+SELECT r.batch_id, CAST((epoch(m1) - epoch(m0)) / 60 AS BIGINT) + 1 AS running_minutes,
+  coalesce(c.covered, 0) AS covered_minutes,
+  coalesce(c.covered, 0) / (CAST((epoch(m1) - epoch(m0)) / 60 AS BIGINT) + 1) AS coverage
+FROM ran r LEFT JOIN cov c USING (batch_id)
+"""
