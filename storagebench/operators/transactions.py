@@ -284,17 +284,26 @@ def rolling_fee_7d(df: DataFrame) -> DataFrame:
     )
 
 
-def block_interval_stats(df: DataFrame, bucket_blocks: int = 4096) -> DataFrame:
+def block_interval_stats(
+    df: DataFrame, bucket_blocks: int | None = None, max_buckets: int = 8192
+) -> DataFrame:
     """Gap in numbers and seconds between each block and the previous present one.
 
-    Blocks are windowed within buckets of ``bucket_blocks`` consecutive
-    numbers, so no window holds more than one bucket. The first block of a
-    bucket takes the last block of the nearest earlier non-empty bucket,
-    found over the small table of bucket tails. The per-block table is
-    checkpointed once so both uses share a single scan of the input.
+    Blocks are windowed within buckets of consecutive block numbers, so no
+    window holds more than one bucket. The first block of a bucket takes the
+    last block of the nearest earlier non-empty bucket, found with a window
+    over the table of bucket tails. Unless ``bucket_blocks`` is given, the
+    bucket width is chosen from the range of block numbers so that there are
+    at most ``max_buckets`` buckets, which bounds that last window however
+    sparse the numbers are. The per-block table is checkpointed once so all
+    uses share a single scan of the input.
     """
     blocks = cut_lineage(df.groupBy("block_number").agg(F.max("block_timestamp").alias("block_timestamp")))
-    blocks = blocks.withColumn("_bucket", F.floor(F.col("block_number") / bucket_blocks))
+    if bucket_blocks is None:
+        lo, hi = blocks.agg(F.min("block_number"), F.max("block_number")).first()
+        span = 0 if lo is None else hi - lo + 1
+        bucket_blocks = max(1, -(-span // max_buckets))
+    blocks = blocks.withColumn("_bucket", F.expr(f"block_number div {int(bucket_blocks)}"))
     in_bucket = Window.partitionBy("_bucket").orderBy("block_number")
     local = blocks.select(
         "_bucket",

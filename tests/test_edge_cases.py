@@ -108,6 +108,14 @@ def test_block_intervals_cross_buckets_and_allow_negative_gaps(spark):
     assert got == {2: (1, 1, -30), 5000: (2, 4998, 120), 9000: (5000, 4000, -90)}
 
 
+def test_block_intervals_with_sparse_numbers_pick_a_wide_bucket(spark):
+    numbers = [-7, 1, 10**15, 2 * 10**15, 2 * 10**15 + 1]
+    df = _tx(spark, [{"block_number": n, "block_timestamp": T0 + dt.timedelta(seconds=i)} for i, n in enumerate(numbers)])
+    got = sorted((r["block_number"], r["prev_block_number"], r["interval_sec"])
+                 for r in tx.block_interval_stats(df, max_buckets=2).collect())
+    assert got == [(1, -7, 1), (10**15, 1, 1), (2 * 10**15, 10**15, 1), (2 * 10**15 + 1, 2 * 10**15, 1)]
+
+
 def _write_record(spark, execution_id, fmt="parquet"):
     row = {f.name: None for f in WRITE_METRICS_SCHEMA.fields}
     row.update(execution_id=execution_id, format=fmt, size_in_bytes=10)
