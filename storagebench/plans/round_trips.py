@@ -24,7 +24,9 @@ def parquet_round_trip(
     return formats.scan_parquet(spark, path)
 
 
-def orc_round_trip(spark: SparkSession, data_dir: str, path: str | None = None, compression: str = "snappy") -> DataFrame:
+def orc_round_trip(
+    spark: SparkSession, data_dir: str, path: str | None = None, compression: str = "snappy"
+) -> DataFrame:
     """Overwrite ``path`` with the table as ORC and read it back."""
     df = _transactions(spark, data_dir)
     path = path or new_run_dir(spark, "round-trip-orc")
