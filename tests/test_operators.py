@@ -108,3 +108,15 @@ def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_materialize_query_can_read_the_table_it_replaces(spark):
+    spark.read.parquet(f"{data_dir('sf0.001')}/transactions.parquet").createOrReplaceTempView("tx_self")
+    where = tempfile.mkdtemp(prefix="storagebench-cat-")
+    catalog.materialize_query(spark, "SELECT * FROM tx_self", "bench_ns.self_read", where)
+    want = spark.table("tx_self").where("is_coinbase").count()
+    narrowed = catalog.materialize_query(
+        spark, "SELECT * FROM bench_ns.self_read WHERE is_coinbase", "bench_ns.self_read", where
+    )
+    assert narrowed.count() == want
+    assert spark.table("bench_ns.self_read").count() == want
