@@ -6,6 +6,7 @@ from storagebench.functions.columns import (
     iso_utc,
     last_segment,
     lower_trim,
+    micros,
     object_folder,
     seconds_between,
     whole_seconds,
@@ -17,6 +18,7 @@ __all__ = [
     "iso_utc",
     "last_segment",
     "lower_trim",
+    "micros",
     "object_folder",
     "seconds_between",
     "whole_seconds",

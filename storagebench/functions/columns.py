@@ -26,9 +26,14 @@ def concat_key(*cols: str | Column, sep: str = "_") -> Column:
     return F.concat_ws(sep, *[_col(c).cast("string") for c in cols])
 
 
+def micros(ts: str | Column) -> Column:
+    """Microseconds since the epoch; zone-less timestamps are read in the session zone."""
+    return F.unix_micros(_col(ts).cast("timestamp"))
+
+
 def seconds_between(end: str | Column, start: str | Column) -> Column:
     """``end - start`` in seconds with microsecond precision; NULL if either is NULL."""
-    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
+    return (micros(end) - micros(start)) / F.lit(1_000_000.0)
 
 
 def whole_seconds(ts: str | Column) -> Column:
@@ -42,10 +47,10 @@ def iso_utc(ts: str | Column) -> Column:
     Six fraction digits appear only when the fraction is non-zero; NULL stays
     NULL. Requires the session zone to be UTC.
     """
-    ts = _col(ts)
+    ts = _col(ts).cast("timestamp")
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     fraction = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    body = F.when(F.unix_micros(ts) % 1_000_000 == 0, whole).otherwise(fraction)
+    body = F.when(micros(ts) % 1_000_000 == 0, whole).otherwise(fraction)
     return F.concat(body, F.lit("+00:00"))
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storagebench.functions import micros
+
 from storagebench.schemas import BATCH_SERVICE, EXECUTION_LABEL
 
 
@@ -171,7 +173,7 @@ def billing_export_delay(billing: DataFrame, late_hours: float = 24.0) -> DataFr
     maximum delay, and lines exported more than ``late_hours`` late. It sizes
     how long a streaming cost report must keep accepting late lines.
     """
-    delay = (F.unix_micros("export_time") - F.unix_micros("usage_end_time")) / F.lit(3.6e9)
+    delay = (micros("export_time") - micros("usage_end_time")) / F.lit(3.6e9)
     return (
         billing.select(F.upper(F.trim(F.col("service.description"))).alias("service"), delay.alias("_delay"))
         .groupBy("service")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storagebench.functions import concat_key
+from storagebench.functions import concat_key, micros
 from storagebench.schemas import BLOCK_KEY_COLUMNS, TRANSACTION_COLUMNS
 from storagebench.session import cut_lineage
 
@@ -337,7 +337,7 @@ def block_interval_stats(
             "prev_block_number",
             (F.col("block_number") - F.col("prev_block_number")).alias("gap_blocks"),
             "block_timestamp",
-            F.expr("(unix_micros(block_timestamp) - unix_micros(_prev_ts)) div 1000000").alias(
+            ((micros("block_timestamp") - micros("_prev_ts")) / F.lit(1_000_000)).cast("bigint").alias(
                 "interval_sec"
             ),
         )

@@ -120,3 +120,14 @@ def test_materialize_query_can_read_the_table_it_replaces(spark):
     )
     assert narrowed.count() == want
     assert spark.table("bench_ns.self_read").count() == want
+
+
+def test_durations_accept_zone_less_timestamps(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    df = spark.sql(
+        "SELECT 'b' AS batch_id, TIMESTAMP_NTZ'2024-01-07 07:12:18' AS create_time, "
+        "TIMESTAMP_NTZ'2024-01-07 07:12:20.5' AS start_time, CAST(NULL AS TIMESTAMP_NTZ) AS end_time"
+    )
+    row = bt.batch_durations(df).first()
+    assert row["queue_sec"] == 2.5 and row["run_sec"] is None
+    assert row["start_iso"] == "2024-01-07T07:12:20.500000+00:00"
