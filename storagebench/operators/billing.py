@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storagebench.functions import micros
+from storagebench.operators.aggregates import exact_median
 
 from storagebench.schemas import BATCH_SERVICE, EXECUTION_LABEL
 
@@ -144,12 +145,13 @@ def format_cost_summary(write_records: DataFrame, billing: DataFrame) -> DataFra
 def run_cost_anomalies(write_records: DataFrame, billing: DataFrame, factor: float = 3.0) -> DataFrame:
     """Executions costing more than ``factor`` times their format's median.
 
-    The median is exact (interpolated between the two middle values) and is
-    computed per format with a grouped aggregate, then joined back.
+    The median is exact (the mean of the two middle values when their number
+    is even) and comes from ``exact_median``, which never gathers a whole
+    format's costs in one task; it is joined back per format.
     """
     costs = cost_per_execution(billing).select("execution_id", "total_cost")
     runs = costs.join(execution_formats(write_records), "execution_id")
-    medians = runs.groupBy("format").agg(F.median("total_cost").alias("format_median_cost"))
+    medians = exact_median(runs, ["format"], "total_cost", out_col="format_median_cost")
     return (
         runs.join(medians, "format")
         .where(
