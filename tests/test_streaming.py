@@ -122,3 +122,15 @@ def test_compacted_log_reads_the_same_and_skips_old_epochs(spark):
     after = sorted((tuple(r) for r in log.read(spark, ["k", "v"]).collect()), key=repr)
     assert before == sorted([("a", 2), ("b", 1), (None, 5)], key=repr)
     assert after == sorted([("a", 2), ("b", 3), (None, 5)], key=repr)
+
+
+def test_minute_usage_restart_matches_reference_sql(spark):
+    folder, chunks = _split(spark, "metric_series", 3, "job_id DESC")
+    workdir = tempfile.mkdtemp(prefix="storagebench-work-")
+    for i, (schema, rows) in enumerate(chunks[:2]):
+        _add_file(spark, folder, "metric_series", i, schema, rows)
+    sj.stream_minute_usage(spark, folder, workdir=workdir)
+    schema, rows = chunks[2]
+    _add_file(spark, folder, "metric_series", 2, schema, rows)
+    got = sj.stream_minute_usage(spark, folder, workdir=workdir)
+    assert_same_rows(spark_rows(got), duck_rows(duck(data_dir("odd")), sj.MINUTE_USAGE_SQL))
