@@ -5,11 +5,22 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import json
+import math
+import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from storagebench.operators import messages as msg
+from storagebench.plans import batches as bj
+from storagebench.plans import billing as bl
+from storagebench.plans import metrics as mj
+from storagebench.plans import transactions as tj
+from storagebench.schemas import WRITE_METRICS_SCHEMA
+from storagebench.sources.metric_store import scan_metric_records
+from tests.conftest import data_dir, spark_rows
 
 FORMAT_NAMES = ["parquet", "avro", "orc", "csv", "json"]
 CODEC_NAMES = ["snappy", "gzip", "zstd", "zlib", "deflate", "none", "", None]
@@ -60,3 +71,44 @@ def test_decoding_ignores_format_case_and_row_order(spark, fmt, upper, pad, atte
     b = msg.decode_messages(spark.createDataFrame(disguised, schema)).first()
     assert (a["format"], a["valid"], a["execution_id"]) == (b["format"], b["valid"], b["execution_id"])
     assert a["valid"] == (fmt != "json")
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_summary_rows_add_up_to_the_table(spark, folder):
+    d = data_dir(folder)
+    total = spark.read.parquet(f"{d}/transactions.parquet").count()
+    assert tj.monthly_summary(spark, d).agg(F.sum("quantidade_de_linhas")).first()[0] == total
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flattening_keeps_every_label_and_point(spark, folder):
+    d = data_dir(folder)
+    labels = spark.read.parquet(f"{d}/billing_export.parquet").agg(F.sum(F.size(F.coalesce("labels", F.array())))).first()[0]
+    assert bl.billing_label_rows(spark, d).count() == labels
+    points = spark.read.parquet(f"{d}/metric_series.parquet").agg(F.sum(F.size("points"))).first()[0]
+    assert bj.flatten_metric_points(spark, d).count() == points
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_service_cost_keeps_the_total(spark, folder):
+    d = data_dir(folder)
+    table_total = spark.read.parquet(f"{d}/billing_export.parquet").agg(F.sum("cost")).first()[0]
+    report_total = bl.daily_service_cost(spark, d).agg(F.sum("total_cost")).first()[0]
+    assert math.isclose(table_total, report_total, rel_tol=1e-9)
+
+
+def test_store_upsert_is_idempotent_and_order_free(spark):
+    d = data_dir("odd")
+    records = spark.read.parquet(f"{d}/process_data_metrics.parquet")
+    once = tempfile.mkdtemp(prefix="storagebench-store-")
+    mj.upsert_write_records(records, once)
+    mj.upsert_write_records(records, once)
+    reordered = tempfile.mkdtemp(prefix="storagebench-store-")
+    newest_first = records.orderBy(F.col("job_end_time").desc_nulls_last())
+    mj.upsert_write_records(newest_first.limit(40), reordered)
+    mj.upsert_write_records(newest_first, reordered)
+    a = spark_rows(scan_metric_records(spark, once, "process-data", WRITE_METRICS_SCHEMA))
+    b = spark_rows(scan_metric_records(spark, reordered, "process-data", WRITE_METRICS_SCHEMA))
+    assert a == b
+    assert len(a) == records.where("execution_id IS NOT NULL").select("execution_id").distinct().count()
