@@ -252,3 +252,45 @@ SELECT r.batch_id, CAST((epoch(m1) - epoch(m0)) / 60 AS BIGINT) + 1 AS running_m
   coalesce(c.covered, 0) / (CAST((epoch(m1) - epoch(m0)) / 60 AS BIGINT) + 1) AS coverage
 FROM ran r LEFT JOIN cov c USING (batch_id)
 """
+
+DECODE_TRIGGER_MESSAGES_SQL = """
+WITH firsts AS (
+  SELECT * FROM trigger_messages
+  QUALIFY row_number() OVER (PARTITION BY message_id
+    ORDER BY delivery_attempt IS NOT NULL, delivery_attempt, publish_time, topic, data) = 1
+), decoded AS (
+  SELECT message_id, topic, publish_time,
+    CASE topic WHEN 'process-data-topic' THEN 'write' WHEN 'read-data-topic' THEN 'read'
+      WHEN 'extract-topic' THEN 'extract' WHEN 'collect-metrics-topic' THEN 'collect' END AS action,
+    try(decode(from_base64(data))) AS txt
+  FROM firsts
+), payload AS (
+  SELECT *, CASE WHEN starts_with(trim(txt), '{') AND try(json_type(txt)) = 'OBJECT' THEN txt END AS obj
+  FROM decoded
+), fields AS (
+  SELECT message_id, topic, publish_time, action, obj,
+    lower(trim(json_extract_string(obj, '$.format'))) AS format,
+    json_extract_string(obj, '$.compression') AS compression,
+    json_extract_string(obj, '$.execution_id') AS execution_id,
+    json_extract_string(obj, '$.query') AS query
+  FROM payload
+), checked AS (
+  SELECT *,
+    CASE WHEN format IS NULL THEN 'missing format'
+      WHEN format NOT IN ('parquet', 'avro', 'orc', 'csv') THEN 'unsupported format: ' || format END AS format_error,
+    CASE WHEN execution_id IS NULL OR length(execution_id) = 0 THEN 'missing execution_id' END AS id_error
+  FROM fields
+), errors AS (
+  SELECT *,
+    CASE WHEN action IS NULL THEN 'unknown topic: ' || coalesce(topic, 'NULL')
+      WHEN obj IS NULL THEN 'payload is not a base64 JSON object'
+      WHEN action = 'write' THEN format_error
+      WHEN action IN ('read', 'collect') THEN coalesce(id_error, format_error)
+      WHEN action = 'extract' THEN CASE WHEN coalesce(length(trim(query)), 0) = 0 THEN 'missing or empty query' END
+    END AS error
+  FROM checked
+)
+SELECT message_id, topic, publish_time, action, format, compression, execution_id, query,
+  error IS NULL AS valid, error
+FROM errors
+"""
