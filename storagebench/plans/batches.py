@@ -102,7 +102,8 @@ def plan_format_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
 
-def _iso(c: str) -> str:
+def iso_sql(c: str) -> str:
+    """DuckDB expression rendering timestamp ``c`` as ISO-8601 UTC text like the library does."""
     return (
         f"(strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || "
         f"CASE WHEN epoch_us({c}) % 1000000 <> 0 THEN '.' || lpad(CAST(epoch_us({c}) % 1000000 AS VARCHAR), 6, '0') "
@@ -126,7 +127,7 @@ BATCH_DURATIONS_SQL = f"""
 SELECT batch_id,
   (epoch_us(start_time) - epoch_us(create_time)) / 1000000.0 AS queue_sec,
   (epoch_us(end_time) - epoch_us(start_time)) / 1000000.0 AS run_sec,
-  {_iso('create_time')} AS create_iso, {_iso('start_time')} AS start_iso, {_iso('end_time')} AS end_iso
+  {iso_sql('create_time')} AS create_iso, {iso_sql('start_time')} AS start_iso, {iso_sql('end_time')} AS end_iso
 FROM batches
 """
 

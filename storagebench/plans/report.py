@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from storagebench.operators import report as rp
+from storagebench.plans.batches import JOB_RESOURCE_USAGE_SQL, RUN_BATCHES_SQL, iso_sql
+from storagebench.plans.storage import OBJECT_STATS_SQL
 from storagebench.schemas import DEFAULT_COLLECTED_AT, READ_METRICS_SCHEMA, WRITE_METRICS_SCHEMA
 from storagebench.session import new_run_dir, use_utc
 from storagebench.sources.tables import read_table
@@ -64,3 +66,29 @@ SELECT {_W}, {_R}, c.cost AS billing_cost, c.currency AS billing_currency
 FROM process_data_metrics w JOIN read_data_metrics r ON w.execution_id = r.execution_id
 LEFT JOIN c ON w.execution_id = c.execution_id
 """
+
+RUN_REPORT_SQL = f"""
+WITH stats AS ({OBJECT_STATS_SQL}),
+usage AS ({JOB_RESOURCE_USAGE_SQL}),
+rb AS ({RUN_BATCHES_SQL}),
+jobs AS (
+  SELECT rb.execution_id, rb.format,
+    list({{'batch_id': rb.batch_id, 'state': rb.state,
+           'create_time': {iso_sql('rb.create_time')}, 'start_time': {iso_sql('rb.start_time')},
+           'end_time': {iso_sql('rb.end_time')},
+           'avg_cpu_usage_cores': u.avg_cpu_usage_cores,
+           'total_executor_vcore_seconds': u.total_executor_vcore_seconds,
+           'total_task_vcore_seconds': u.total_task_vcore_seconds}}
+         ORDER BY rb.stage <> 'read-data', rb.batch_id) AS dataproc_metrics
+  FROM rb JOIN usage u ON u.batch_id = rb.batch_id
+  GROUP BY rb.execution_id, rb.format
+)
+SELECT s.execution_id, s.format,
+  {{'total_size_bytes': s.total_size_bytes, 'num_files': s.num_files,
+    'avg_file_size_bytes': s.avg_file_size_bytes,
+    'earliest_creation_time': {iso_sql('s.earliest_creation_time')},
+    'latest_update_time': {iso_sql('s.latest_update_time')}}} AS gcs_metrics,
+  CASE WHEN j.dataproc_metrics IS NULL THEN [] ELSE j.dataproc_metrics END AS dataproc_metrics,
+  '2025-01-01T00:00:00+00:00' AS collection_time
+FROM stats s LEFT JOIN jobs j ON j.execution_id = s.execution_id AND j.format = s.format
+"""
