@@ -115,6 +115,29 @@ SELECT {_TX_COLUMNS_SQL} FROM transactions
 WHERE block_timestamp_month > DATE '2022-12-31' AND block_timestamp_month < DATE '2024-10-01'
 """
 
+EXTRACT_DEV_SAMPLE_SQL = f"""
+SELECT {_TX_COLUMNS_SQL} FROM transactions
+WHERE block_timestamp_month > DATE '2022-12-31' AND block_timestamp_month < DATE '2023-02-01'
+LIMIT 100000
+"""
+
+
+def _csv_decimal(c: str) -> str:
+    return f"CASE WHEN {c} = 0 THEN '0E-9' ELSE CAST({c} AS VARCHAR) END AS {c}"
+
+
+CSV_UNTYPED_READ_SQL = f"""
+SELECT nullif(trim(hash), '') AS hash, CAST(size AS VARCHAR) AS size, CAST(virtual_size AS VARCHAR) AS virtual_size,
+  CAST(version AS VARCHAR) AS version, CAST(lock_time AS VARCHAR) AS lock_time,
+  nullif(trim(block_hash), '') AS block_hash, CAST(block_number AS VARCHAR) AS block_number,
+  strftime(block_timestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS block_timestamp,
+  CAST(block_timestamp_month AS VARCHAR) AS block_timestamp_month,
+  CAST(input_count AS VARCHAR) AS input_count, CAST(output_count AS VARCHAR) AS output_count,
+  {_csv_decimal('input_value')}, {_csv_decimal('output_value')},
+  CAST(is_coinbase AS VARCHAR) AS is_coinbase, {_csv_decimal('fee')}
+FROM transactions
+"""
+
 COINBASE_TRANSACTIONS_SQL = f"SELECT {_TX_COLUMNS_SQL} FROM transactions WHERE is_coinbase"
 
 MONTH_RANGE_TRANSACTIONS_SQL = f"""

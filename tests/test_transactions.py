@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from storagebench.plans import extract as extract_jobs
+from storagebench.plans import round_trips as trip_jobs
 from storagebench.plans import transactions as jobs
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
+    (extract_jobs.extract_dev_sample, jobs.EXTRACT_DEV_SAMPLE_SQL),
+    (trip_jobs.csv_untyped_read, jobs.CSV_UNTYPED_READ_SQL),
     (jobs.coinbase_transactions, jobs.COINBASE_TRANSACTIONS_SQL),
     (jobs.month_range_transactions, jobs.MONTH_RANGE_TRANSACTIONS_SQL),
     (jobs.even_block_transactions, jobs.EVEN_BLOCK_TRANSACTIONS_SQL),
