@@ -8,7 +8,8 @@ must reflect late rows.
 
 ``start_*`` functions start the query and return it: with ``trigger=None``
 it processes what is available and stops, with an interval such as
-``"1 minute"`` it keeps running. ``stream_*`` functions run a query to the
+``"1 minute"`` it keeps running; ``max_files`` sets how many new files one
+micro-batch takes. ``stream_*`` functions run a query to the
 end of the available input and return the sink as a DataFrame; calling one
 again with the same ``workdir`` resumes from its checkpoint.
 """
@@ -69,7 +70,12 @@ def _workdir(spark: SparkSession, name: str, workdir: str | None) -> str:
 
 
 def start_monthly_summary(
-    spark: SparkSession, source_dir: str, workdir: str, name: str = "transactions", trigger: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    workdir: str,
+    name: str = "transactions",
+    trigger: str | None = None,
+    max_files: int = 1,
 ) -> StreamingQuery:
     """Keep the month/coinbase summary current in ``{workdir}/store``, whole after each batch.
 
@@ -77,7 +83,7 @@ def start_monthly_summary(
     complete output mode rewrites a small table.
     """
     use_utc(spark)
-    summary = tx.monthly_summary(read_stream(spark, source_dir, name))
+    summary = tx.monthly_summary(read_stream(spark, source_dir, name, max_files))
     writer = summary.writeStream.outputMode("complete").foreachBatch(overwrite_table(f"{workdir}/store"))
     return _start(writer, f"{workdir}/checkpoint", trigger)
 
@@ -98,7 +104,12 @@ MINUTE_USAGE_COLUMNS = [*MINUTE_USAGE_KEYS, "points", "sum_value", "avg_value"]
 
 
 def start_minute_usage(
-    spark: SparkSession, source_dir: str, workdir: str, name: str = "metric_series", trigger: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    workdir: str,
+    name: str = "metric_series",
+    trigger: str | None = None,
+    max_files: int = 1,
 ) -> StreamingQuery:
     """Per job, metric type and minute: count, sum and mean of points, as series arrive.
 
@@ -107,7 +118,7 @@ def start_minute_usage(
     """
     use_utc(spark)
     log = KeyedLog(f"{workdir}/store", MINUTE_USAGE_KEYS)
-    usage = tm.minute_usage(tm.explode_points(read_stream(spark, source_dir, name)))
+    usage = tm.minute_usage(tm.explode_points(read_stream(spark, source_dir, name, max_files)))
     writer = usage.writeStream.outputMode("update").foreachBatch(log.write_batch)
     return _start(writer, f"{workdir}/checkpoint", trigger)
 
@@ -127,12 +138,17 @@ COST_COLUMNS = ["execution_id", "total_cost", "lines", "currency"]
 
 
 def start_execution_cost(
-    spark: SparkSession, source_dir: str, workdir: str, name: str = "billing_export", trigger: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    workdir: str,
+    name: str = "billing_export",
+    trigger: str | None = None,
+    max_files: int = 1,
 ) -> StreamingQuery:
     """Per execution label: batch-service cost kept current as billing lines are exported."""
     use_utc(spark)
     log = KeyedLog(f"{workdir}/store", ["execution_id"])
-    costs = bill.cost_per_execution(read_stream(spark, source_dir, name), two_phase=False)
+    costs = bill.cost_per_execution(read_stream(spark, source_dir, name, max_files), two_phase=False)
     writer = costs.writeStream.outputMode("update").foreachBatch(log.write_batch)
     return _start(writer, f"{workdir}/checkpoint", trigger)
 
@@ -155,6 +171,7 @@ def start_metric_records(
     workdir: str,
     name: str = "process_data_metrics",
     trigger: str | None = None,
+    max_files: int = 1,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep the write-record store under ``{workdir}/store`` upserted, latest record winning.
 
@@ -164,7 +181,7 @@ def start_metric_records(
     """
     use_utc(spark)
     root = f"{workdir}/store"
-    records = conform(read_stream(spark, source_dir, name), WRITE_METRICS_SCHEMA)
+    records = conform(read_stream(spark, source_dir, name, max_files), WRITE_METRICS_SCHEMA)
     fields = [f.name for f in WRITE_METRICS_SCHEMA.fields]
     best = (
         records.where(F.col("execution_id").isNotNull())
@@ -213,7 +230,12 @@ MESSAGE_COLUMNS = [
 
 
 def start_trigger_messages(
-    spark: SparkSession, source_dir: str, workdir: str, name: str = "trigger_messages", trigger: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    workdir: str,
+    name: str = "trigger_messages",
+    trigger: str | None = None,
+    max_files: int = 1,
 ) -> StreamingQuery:
     """Decode and validate messages as they arrive; one sink row per message version.
 
@@ -225,7 +247,7 @@ def start_trigger_messages(
     use_utc(spark)
     log = KeyedLog(f"{workdir}/store", ["message_id"])
     quarantine = KeyedLog(f"{workdir}/store-quarantine", ["message_id"])
-    decoded = msg.decode_messages(read_stream(spark, source_dir, name))
+    decoded = msg.decode_messages(read_stream(spark, source_dir, name, max_files))
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         log.write_changes(batch, epoch_id)
