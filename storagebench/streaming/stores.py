@@ -23,13 +23,23 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class KeyedLog:
-    def __init__(self, path: str, keys: list[str]):
+    """Latest row per key, kept as one folder per micro-batch plus snapshots.
+
+    With ``compact_every`` set, every that many epochs the writer also
+    writes a snapshot, so reads of a long-running stream scan the newest
+    snapshot and at most ``compact_every`` epoch folders.
+    """
+
+    def __init__(self, path: str, keys: list[str], compact_every: int | None = 50):
         self.path = path.rstrip("/")
         self.snapshot_path = self.path + "-snapshots"
         self.keys = keys
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch.columns)
 
     def write_changes(self, batch: DataFrame, epoch_id: int) -> None:
         """Write only rows that differ from what earlier epochs already hold.

@@ -134,3 +134,18 @@ def test_minute_usage_restart_matches_reference_sql(spark):
     _add_file(spark, folder, "metric_series", 2, schema, rows)
     got = sj.stream_minute_usage(spark, folder, workdir=workdir)
     assert_same_rows(spark_rows(got), duck_rows(duck(data_dir("odd")), sj.MINUTE_USAGE_SQL))
+
+
+def test_log_compacts_itself_every_few_epochs(spark):
+    import os
+
+    from storagebench.streaming.stores import KeyedLog
+
+    path = tempfile.mkdtemp(prefix="storagebench-log-") + "/log"
+    log = KeyedLog(path, ["k"], compact_every=2)
+    schema = "k string, v bigint"
+    for epoch in range(5):
+        log.write_batch(spark.createDataFrame([("a", epoch), (f"k{epoch}", epoch)], schema), epoch)
+    assert sorted(os.listdir(path + "-snapshots")) == ["upto=2", "upto=4"]
+    got = sorted(tuple(r) for r in log.read(spark, ["k", "v"]).collect())
+    assert got == sorted([("a", 4)] + [(f"k{e}", e) for e in range(5)])
