@@ -12,10 +12,13 @@ from storagebench.operators.storage import object_stats
 from storagebench.operators.telemetry import job_resource_usage
 from storagebench.schemas import (
     BATCH_SERVICE,
+    CPU_METRIC,
     DEFAULT_COLLECTED_AT,
     EXECUTION_LABEL,
+    EXECUTOR_VCORE_METRIC,
     READ_METRICS_SCHEMA,
     READ_STAGE,
+    TASK_VCORE_METRIC,
     WRITE_METRICS_SCHEMA,
 )
 from storagebench.sources.metric_store import conform
@@ -65,6 +68,9 @@ def run_report(
     batches: DataFrame,
     series: DataFrame,
     collected_at: str = DEFAULT_COLLECTED_AT,
+    cpu_metric: str = CPU_METRIC,
+    executor_metric: str = EXECUTOR_VCORE_METRIC,
+    task_metric: str = TASK_VCORE_METRIC,
 ) -> DataFrame:
     """One nested document per run: storage statistics and its batch jobs with usage.
 
@@ -72,7 +78,9 @@ def run_report(
     per run is bounded.
     """
     stats = object_stats(write_records, objects)
-    usage = job_resource_usage(series, batches, collected_at).drop("state")
+    usage = job_resource_usage(series, batches, collected_at, cpu_metric, executor_metric, task_metric).drop(
+        "state"
+    )
     jobs = lookup_batches(write_records, batches).join(usage, "batch_id", "left")
     job = F.struct(
         (F.col("stage") != READ_STAGE).alias("_order"),

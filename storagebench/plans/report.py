@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from storagebench.operators import report as rp
 from storagebench.plans.batches import JOB_RESOURCE_USAGE_SQL, RUN_BATCHES_SQL, iso_sql
 from storagebench.plans.storage import OBJECT_STATS_SQL
-from storagebench.schemas import DEFAULT_COLLECTED_AT, READ_METRICS_SCHEMA, WRITE_METRICS_SCHEMA
+from storagebench.schemas import (
+    CPU_METRIC,
+    DEFAULT_COLLECTED_AT,
+    EXECUTOR_VCORE_METRIC,
+    READ_METRICS_SCHEMA,
+    TASK_VCORE_METRIC,
+    WRITE_METRICS_SCHEMA,
+)
 from storagebench.session import new_run_dir, use_utc
 from storagebench.sources.tables import read_table
 
@@ -35,6 +42,9 @@ def run_report(
     data_dir: str,
     collected_at: str = DEFAULT_COLLECTED_AT,
     output_path: str | None = None,
+    cpu_metric: str = CPU_METRIC,
+    executor_metric: str = EXECUTOR_VCORE_METRIC,
+    task_metric: str = TASK_VCORE_METRIC,
 ) -> DataFrame:
     """One nested document per run; the documents are also written as JSON lines."""
     use_utc(spark)
@@ -44,6 +54,9 @@ def run_report(
         read_table(spark, data_dir, "batches"),
         read_table(spark, data_dir, "metric_series"),
         collected_at,
+        cpu_metric,
+        executor_metric,
+        task_metric,
     )
     output_path = output_path or new_run_dir(spark, "run-reports")
     docs.write.mode("overwrite").json(output_path, ignoreNullFields=False)
