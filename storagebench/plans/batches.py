@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storagebench.operators import batches as bt
 from storagebench.operators import messages as msg
 from storagebench.operators import telemetry as tm
-from storagebench.schemas import DEFAULT_COLLECTED_AT
+from storagebench.schemas import CPU_METRIC, DEFAULT_COLLECTED_AT, USAGE_METRICS
 from storagebench.session import new_run_dir, use_utc
 from storagebench.sources.tables import read_table
 
@@ -50,11 +50,15 @@ def flatten_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_interval_points(
-    spark: SparkSession, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT, since: str = "create"
+    spark: SparkSession,
+    data_dir: str,
+    collected_at: str = DEFAULT_COLLECTED_AT,
+    since: str = "create",
+    types=USAGE_METRICS,
 ) -> DataFrame:
     """Usage points inside each batch job's interval."""
     return tm.points_in_interval(
-        _table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"), collected_at, since
+        _table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"), collected_at, since, types
     )
 
 
@@ -65,9 +69,9 @@ def job_resource_usage(spark: SparkSession, data_dir: str, collected_at: str = D
     )
 
 
-def cpu_usage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_usage_timeline(spark: SparkSession, data_dir: str, metric: str = CPU_METRIC) -> DataFrame:
     """Mean CPU cores per job and minute."""
-    return tm.cpu_usage_timeline(_table(spark, data_dir, "metric_series"))
+    return tm.cpu_usage_timeline(_table(spark, data_dir, "metric_series"), metric)
 
 
 def vcore_seconds_by_format(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storagebench.operators import billing as bill
+from storagebench.schemas import BATCH_SERVICE, EXECUTION_LABEL
 from storagebench.session import use_utc
 from storagebench.sources.tables import read_table
 
@@ -19,9 +20,11 @@ def billing_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return bill.billing_label_rows(_billing(spark, data_dir))
 
 
-def cost_per_execution(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_per_execution(
+    spark: SparkSession, data_dir: str, service: str = BATCH_SERVICE, key: str = EXECUTION_LABEL
+) -> DataFrame:
     """Batch-service cost per execution label value."""
-    return bill.cost_per_execution(_billing(spark, data_dir))
+    return bill.cost_per_execution(_billing(spark, data_dir), service, key)
 
 
 def daily_service_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +32,11 @@ def daily_service_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return bill.daily_service_cost(_billing(spark, data_dir))
 
 
-def unattributed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def unattributed_cost(
+    spark: SparkSession, data_dir: str, service: str = BATCH_SERVICE, key: str = EXECUTION_LABEL
+) -> DataFrame:
     """Batch-service cost that no execution label claims."""
-    return bill.unattributed_cost(_billing(spark, data_dir))
+    return bill.unattributed_cost(_billing(spark, data_dir), service, key)
 
 
 def billing_export_delay(spark: SparkSession, data_dir: str) -> DataFrame:

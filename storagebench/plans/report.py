@@ -10,8 +10,10 @@ from storagebench.operators import report as rp
 from storagebench.plans.batches import JOB_RESOURCE_USAGE_SQL, RUN_BATCHES_SQL, iso_sql
 from storagebench.plans.storage import OBJECT_STATS_SQL
 from storagebench.schemas import (
+    BATCH_SERVICE,
     CPU_METRIC,
     DEFAULT_COLLECTED_AT,
+    EXECUTION_LABEL,
     EXECUTOR_VCORE_METRIC,
     READ_METRICS_SCHEMA,
     TASK_VCORE_METRIC,
@@ -25,13 +27,21 @@ log = logging.getLogger(__name__)
 REPORT_VIEW = "complete_metrics"
 
 
-def complete_metrics(spark: SparkSession, data_dir: str, view: str = REPORT_VIEW) -> DataFrame:
+def complete_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    view: str = REPORT_VIEW,
+    service: str = BATCH_SERVICE,
+    key: str = EXECUTION_LABEL,
+) -> DataFrame:
     """The 40-column report, also published as a temporary view named ``view``."""
     use_utc(spark)
     report = rp.complete_metrics(
         read_table(spark, data_dir, "process_data_metrics"),
         read_table(spark, data_dir, "read_data_metrics"),
         read_table(spark, data_dir, "billing_export"),
+        service,
+        key,
     )
     report.createOrReplaceTempView(view)
     return report
