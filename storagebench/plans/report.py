@@ -19,7 +19,9 @@ from storagebench.schemas import (
     TASK_VCORE_METRIC,
     WRITE_METRICS_SCHEMA,
 )
+from storagebench.plans.extract import warehouse_dir
 from storagebench.session import new_run_dir, use_utc
+from storagebench.sources.catalog import replace_table
 from storagebench.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,8 +35,14 @@ def complete_metrics(
     view: str = REPORT_VIEW,
     service: str = BATCH_SERVICE,
     key: str = EXECUTION_LABEL,
+    table: str | None = None,
 ) -> DataFrame:
-    """The 40-column report, also published as a temporary view named ``view``."""
+    """The 40-column report, also published as a temporary view named ``view``.
+
+    With ``table`` (for example ``"reports.complete_metrics"``) the report is
+    also stored as a catalog table in the shared warehouse folder, replacing
+    the previous version, and the stored rows are returned.
+    """
     use_utc(spark)
     report = rp.complete_metrics(
         read_table(spark, data_dir, "process_data_metrics"),
@@ -43,6 +51,8 @@ def complete_metrics(
         service,
         key,
     )
+    if table:
+        report = replace_table(report, table, warehouse_dir(spark))
     report.createOrReplaceTempView(view)
     return report
 

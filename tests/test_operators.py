@@ -131,3 +131,13 @@ def test_durations_accept_zone_less_timestamps(spark):
     row = bt.batch_durations(df).first()
     assert row["queue_sec"] == 2.5 and row["run_sec"] is None
     assert row["start_iso"] == "2024-01-07T07:12:20.500000+00:00"
+
+
+def test_complete_metrics_can_be_stored_as_a_table(spark):
+    from storagebench.plans import report as rj
+
+    d = data_dir("sf0.001")
+    stored = rj.complete_metrics(spark, d, table="reports_ns.complete_metrics")
+    assert len(stored.columns) == 40
+    assert spark.table("reports_ns.complete_metrics").count() == stored.count()
+    assert spark.table("complete_metrics").count() == stored.count()
