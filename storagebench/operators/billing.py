@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storagebench.functions import micros
 from storagebench.operators.aggregates import exact_median
+from storagebench.session import cut_lineage
 
 from storagebench.schemas import BATCH_SERVICE, EXECUTION_LABEL
 
@@ -147,10 +148,12 @@ def run_cost_anomalies(write_records: DataFrame, billing: DataFrame, factor: flo
 
     The median is exact (the mean of the two middle values when their number
     is even) and comes from ``exact_median``, which never gathers a whole
-    format's costs in one task; it is joined back per format.
+    format's costs in one task; it is joined back per format. The table of
+    execution costs (one row per execution) is checkpointed once because
+    the median passes and the final join all read it.
     """
     costs = cost_per_execution(billing).select("execution_id", "total_cost")
-    runs = costs.join(execution_formats(write_records), "execution_id")
+    runs = cut_lineage(costs.join(execution_formats(write_records), "execution_id"))
     medians = exact_median(runs, ["format"], "total_cost", out_col="format_median_cost")
     return (
         runs.join(medians, "format")
