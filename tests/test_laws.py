@@ -112,3 +112,48 @@ def test_store_upsert_is_idempotent_and_order_free(spark):
     b = spark_rows(scan_metric_records(spark, reordered, "process-data", WRITE_METRICS_SCHEMA))
     assert a == b
     assert len(a) == records.where("execution_id IS NOT NULL").select("execution_id").distinct().count()
+
+
+@SETTINGS
+@given(a=st.dates(min_value=dt.date(2022, 9, 1), max_value=dt.date(2025, 1, 1)),
+       b=st.dates(min_value=dt.date(2022, 9, 1), max_value=dt.date(2025, 1, 1)),
+       shrink=st.integers(0, 200))
+def test_extract_window_counts_and_narrowing(spark, a, b, shrink):
+    from storagebench.operators import transactions as tx
+
+    after, before = min(a, b), max(a, b)
+    df = spark.read.parquet(f"{data_dir('odd')}/transactions.parquet")
+    months = [r[0] for r in df.select("block_timestamp_month").collect()]
+    want = sum(1 for m in months if m is not None and after < m < before)
+    got = tx.extract_transactions(df, after.isoformat(), before.isoformat()).count()
+    assert got == want
+    narrower = tx.extract_transactions(
+        df, (after + dt.timedelta(days=shrink)).isoformat(), before.isoformat()
+    ).count()
+    assert narrower <= got
+
+
+@SETTINGS
+@given(parts=st.lists(st.tuples(st.one_of(st.none(), st.text("ab_ ", max_size=3)),
+                                 st.one_of(st.none(), st.integers(-5, 5)),
+                                 st.one_of(st.none(), st.text("xy", max_size=2))), min_size=1, max_size=10))
+def test_concat_key_matches_plain_join(spark, parts):
+    from storagebench.functions import concat_key
+
+    df = spark.createDataFrame(parts, "a string, b bigint, c string")
+    got = [r[0] for r in df.select(concat_key("a", "b", "c").alias("k")).collect()]
+    want = ["_".join(str(x) for x in row if x is not None) for row in parts]
+    assert got == want
+
+
+@SETTINGS
+@given(keys=st.lists(st.sampled_from(["hot", "hot", "hot", "a", "b", "c", "zz"]), min_size=1, max_size=60),
+       salts=st.integers(1, 9))
+def test_salted_join_equals_plain_join(spark, keys, salts):
+    from storagebench.operators.joins import salted_join
+
+    big = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, v bigint")
+    small = spark.createDataFrame([("hot", 1), ("a", 2), ("b", 3)], "k string, w bigint")
+    got = sorted(tuple(r) for r in salted_join(big, small, "key", "k", ["v"], salts=salts).collect())
+    want = sorted(tuple(r) for r in big.join(small, big["key"] == small["k"]).collect())
+    assert got == want
