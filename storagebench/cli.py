@@ -2,6 +2,7 @@
 
     python -m storagebench list
     python -m storagebench run monthly_summary /data/bench --output /out/monthly --format parquet
+    python -m storagebench run latest_transactions /data/bench --param n=5
     spark-submit --py-files storagebench.zip -m storagebench run compare_formats /data/bench
 
 The Spark session comes from ``SparkSession.builder.getOrCreate()``, so the
@@ -60,6 +61,31 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def job_arguments(fn: Callable[..., DataFrame], pairs: list[str]) -> dict[str, object]:
+    """Turn ``name=value`` pairs into keyword arguments of ``fn``.
+
+    Values take the type of the parameter's default (int, float, bool or
+    text); an unknown parameter name is an error.
+    """
+    params = inspect.signature(fn).parameters
+    out: dict[str, object] = {}
+    for pair in pairs:
+        name, sep, text = pair.partition("=")
+        if not sep or name not in params or name in ("spark", "data_dir"):
+            raise ValueError(f"unknown parameter {pair!r} for {fn.__name__}")
+        default = params[name].default
+        if isinstance(default, bool):
+            value: object = text.strip().lower() in ("1", "true", "yes")
+        elif isinstance(default, int):
+            value = int(text)
+        elif isinstance(default, float):
+            value = float(text)
+        else:
+            value = text
+        out[name] = value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="storagebench", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -70,6 +96,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here (otherwise print the first rows)")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "orc"])
     run.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
+    run.add_argument("--param", action="append", default=[], help="job parameter as name=value (repeatable)")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -80,12 +107,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'storagebench list'")
+    try:
+        kwargs = job_arguments(jobs[args.job], args.param)
+    except ValueError as error:
+        parser.error(str(error))
     spark = (
         SparkSession.builder.appName(f"storagebench-{args.job}")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **kwargs)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
