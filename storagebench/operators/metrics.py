@@ -224,6 +224,35 @@ def format_summary(write_records: DataFrame, read_records: DataFrame) -> DataFra
     )
 
 
+def format_timing_spread(write_records: DataFrame, read_records: DataFrame) -> DataFrame:
+    """Per format and codec: how much write and read times vary between executions.
+
+    Every comparison run is a single timed repetition without warm-up, so a
+    gap between two formats only means something next to the spread of each
+    format's own runs. Reports the number of executions and, for both times,
+    the mean, the sample standard deviation and the coefficient of variation
+    (deviation over mean). The deviation is NULL below two executions.
+    """
+    def spread(c: str, cv_name: str) -> list[Column]:
+        mean = F.avg(c)
+        sd = F.stddev_samp(c)
+        return [
+            mean.alias(f"avg_{c}"),
+            sd.alias(f"stddev_{c}"),
+            F.try_divide(sd, F.nullif(mean, F.lit(0.0))).alias(cv_name),
+        ]
+
+    return (
+        execution_measures(write_records, read_records)
+        .groupBy("format", "compression")
+        .agg(
+            F.count("*").alias("executions"),
+            *spread("write_duration_sec", "write_cv"),
+            *spread("read_total_duration_sec", "read_cv"),
+        )
+    )
+
+
 def format_speedup_vs_csv(write_records: DataFrame, read_records: DataFrame, baseline: str = "csv") -> DataFrame:
     """Per format: write time, read time and bytes per record relative to CSV.
 
