@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storagebench.operators import billing as bill
+from storagebench.operators import metrics as mt
 from storagebench.operators import report as rp
 from storagebench.operators import storage as st
 from storagebench.operators import telemetry as tm
@@ -175,6 +176,45 @@ def test_report_multiplies_repeated_read_records_and_keeps_unbilled_null(spark):
 OBJECT_SCHEMA = "name string, bucket string, size bigint, time_created timestamp, updated timestamp, storage_class string"
 
 
+def test_timing_spread_needs_two_runs_and_a_nonzero_mean(spark):
+    def timed_write(execution_id, fmt, seconds):
+        row = _write_record(spark, execution_id, fmt)
+        row.update(compression="snappy", write_duration_sec=seconds)
+        return row
+
+    def timed_read(execution_id, seconds):
+        row = _read_record(execution_id, 10)
+        row.update(total_duration_sec=seconds)
+        return row
+
+    writes = spark.createDataFrame(
+        [
+            timed_write("e1", "PARQUET", 1.0),
+            timed_write("e2", "parquet", 3.0),
+            timed_write("e2", "parquet", 3.0),
+            timed_write("e3", "orc", 0.0),
+            timed_write("e4", "orc", 0.0),
+            timed_write("e5", "avro", 2.0),
+        ],
+        WRITE_METRICS_SCHEMA,
+    )
+    reads = spark.createDataFrame(
+        [timed_read("e1", 4.0), timed_read("e2", 4.0), timed_read("e3", 0.0), timed_read("e4", 0.0), timed_read("e5", 5.0)],
+        READ_METRICS_SCHEMA,
+    )
+    got = {r["format"]: r for r in mt.format_timing_spread(writes, reads).collect()}
+    assert got["parquet"]["executions"] == 2
+    assert got["parquet"]["avg_write_duration_sec"] == 2.0
+    assert abs(got["parquet"]["stddev_write_duration_sec"] - 2 ** 0.5) < 1e-12
+    assert abs(got["parquet"]["write_cv"] - 2 ** 0.5 / 2) < 1e-12
+    assert got["parquet"]["stddev_read_total_duration_sec"] == 0.0
+    assert got["parquet"]["read_cv"] == 0.0
+    assert got["orc"]["stddev_write_duration_sec"] == 0.0
+    assert got["orc"]["write_cv"] is None and got["orc"]["read_cv"] is None
+    assert got["avro"]["executions"] == 1
+    assert got["avro"]["stddev_write_duration_sec"] is None and got["avro"]["write_cv"] is None
+
+
 def test_marker_only_folder(spark):
     writes = spark.createDataFrame([_write_record(spark, "e1"), _write_record(spark, "e2")], WRITE_METRICS_SCHEMA)
     objects = spark.createDataFrame(
