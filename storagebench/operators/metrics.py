@@ -253,6 +253,41 @@ def format_timing_spread(write_records: DataFrame, read_records: DataFrame) -> D
     )
 
 
+def codec_tradeoff(write_records: DataFrame, read_records: DataFrame, baseline: str = "snappy") -> DataFrame:
+    """Per format and codec: size, write time and read time relative to the same
+    format written with the baseline codec (snappy, the default of the benchmark).
+
+    Shows what a heavier codec buys in bytes and costs in time within one
+    format. The per-codec means form a table of a handful of rows per format;
+    the baseline is spread over each format's rows with a window over that
+    small table. Ratios are NULL for formats with no baseline runs (CSV).
+    """
+    means = (
+        execution_measures(write_records, read_records)
+        .groupBy("format", "compression")
+        .agg(
+            F.count("*").alias("executions"),
+            F.avg("size_in_bytes").alias("s"),
+            F.avg("write_duration_sec").alias("w"),
+            F.avg("read_total_duration_sec").alias("r"),
+        )
+    )
+    per_format = Window.partitionBy("format")
+
+    def ratio(c: str) -> Column:
+        base = F.max(F.when(F.lower("compression") == baseline.lower(), F.col(c))).over(per_format)
+        return F.try_divide(F.col(c), F.nullif(base, F.lit(0.0)))
+
+    return means.select(
+        "format",
+        "compression",
+        "executions",
+        ratio("s").alias("size_ratio"),
+        ratio("w").alias("write_time_ratio"),
+        ratio("r").alias("read_time_ratio"),
+    )
+
+
 def format_speedup_vs_csv(write_records: DataFrame, read_records: DataFrame, baseline: str = "csv") -> DataFrame:
     """Per format: write time, read time and bytes per record relative to CSV.
 
