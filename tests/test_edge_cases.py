@@ -215,6 +215,36 @@ def test_timing_spread_needs_two_runs_and_a_nonzero_mean(spark):
     assert got["avro"]["stddev_write_duration_sec"] is None and got["avro"]["write_cv"] is None
 
 
+def test_codec_tradeoff_baseline_ignores_case_and_zero_times(spark):
+    def timed_write(execution_id, fmt, codec, seconds, size):
+        row = _write_record(spark, execution_id, fmt)
+        row.update(compression=codec, write_duration_sec=seconds, size_in_bytes=size)
+        return row
+
+    def timed_read(execution_id, seconds):
+        row = _read_record(execution_id, 10)
+        row.update(total_duration_sec=seconds)
+        return row
+
+    writes = spark.createDataFrame(
+        [
+            timed_write("e1", "parquet", "SNAPPY", 0.0, 100),
+            timed_write("e2", "parquet", "zstd", 3.0, 50),
+            timed_write("e3", "csv", "", 1.0, 400),
+        ],
+        WRITE_METRICS_SCHEMA,
+    )
+    reads = spark.createDataFrame([timed_read("e1", 2.0), timed_read("e2", 1.0), timed_read("e3", 4.0)], READ_METRICS_SCHEMA)
+    got = {(r["format"], r["compression"]): r for r in mt.codec_tradeoff(writes, reads).collect()}
+    zstd = got[("parquet", "zstd")]
+    assert zstd["size_ratio"] == 0.5 and zstd["read_time_ratio"] == 0.5
+    assert zstd["write_time_ratio"] is None
+    assert got[("parquet", "SNAPPY")]["size_ratio"] == 1.0
+    csv = got[("csv", "")]
+    assert csv["executions"] == 1
+    assert csv["size_ratio"] is None and csv["write_time_ratio"] is None and csv["read_time_ratio"] is None
+
+
 def test_marker_only_folder(spark):
     writes = spark.createDataFrame([_write_record(spark, "e1"), _write_record(spark, "e2")], WRITE_METRICS_SCHEMA)
     objects = spark.createDataFrame(
