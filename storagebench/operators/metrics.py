@@ -254,11 +254,10 @@ def format_timing_spread(write_records: DataFrame, read_records: DataFrame) -> D
 
 
 def codec_tradeoff(write_records: DataFrame, read_records: DataFrame, baseline: str = "snappy") -> DataFrame:
-    """Per format and codec: size, write time and read time relative to the same
-    format written with the baseline codec (snappy, the default of the benchmark).
+    """Per format and codec: size, write and read time relative to the baseline codec.
 
-    Shows what a heavier codec buys in bytes and costs in time within one
-    format. The per-codec means form a table of a handful of rows per format;
+    The baseline is snappy, the benchmark's default codec. Shows what a
+    heavier codec buys in bytes and costs in time within one format. The per-codec means form a table of a handful of rows per format;
     the baseline is spread over each format's rows with a window over that
     small table. Ratios are NULL for formats with no baseline runs (CSV).
     """
