@@ -6,6 +6,7 @@ import base64
 import datetime as dt
 import json
 import math
+import statistics
 import tempfile
 
 import pytest
@@ -14,11 +15,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storagebench.operators import messages as msg
+from storagebench.operators import metrics as mt
 from storagebench.plans import batches as bj
 from storagebench.plans import billing as bl
 from storagebench.plans import metrics as mj
 from storagebench.plans import transactions as tj
-from storagebench.schemas import WRITE_METRICS_SCHEMA
+from storagebench.schemas import READ_METRICS_SCHEMA, WRITE_METRICS_SCHEMA
 from storagebench.sources.metric_store import scan_metric_records
 from tests.conftest import data_dir, spark_rows
 
@@ -157,3 +159,54 @@ def test_salted_join_equals_plain_join(spark, keys, salts):
     got = sorted(tuple(r) for r in salted_join(big, small, "key", "k", ["v"], salts=salts).collect())
     want = sorted(tuple(r) for r in big.join(small, big["key"] == small["k"]).collect())
     assert got == want
+
+
+runs = st.lists(
+    st.tuples(
+        st.sampled_from(["parquet", "orc"]),
+        st.sampled_from(["snappy", "zstd"]),
+        st.sampled_from([0.0, 0.5, 1.0, 2.5, 40.0]),
+        st.sampled_from([0.0, 1.5, 3.0, 9.0]),
+        st.booleans(),
+    ),
+    min_size=1,
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(runs=runs)
+def test_timing_spread_matches_plain_statistics(spark, runs):
+    writes, reads, groups = [], [], {}
+    for i, (fmt, codec, write_sec, read_sec, repeated) in enumerate(runs):
+        w = {f.name: None for f in WRITE_METRICS_SCHEMA.fields}
+        w.update(execution_id=f"e{i}", format=fmt, compression=codec, write_duration_sec=write_sec)
+        r = {f.name: None for f in READ_METRICS_SCHEMA.fields}
+        r.update(execution_id=f"e{i}", format=fmt, total_duration_sec=read_sec)
+        writes += [w, w] if repeated else [w]
+        reads.append(r)
+        groups.setdefault((fmt, codec), []).append((write_sec, read_sec))
+
+    got = {
+        (row["format"], row["compression"]): row
+        for row in mt.format_timing_spread(
+            spark.createDataFrame(writes, WRITE_METRICS_SCHEMA), spark.createDataFrame(reads, READ_METRICS_SCHEMA)
+        ).collect()
+    }
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        row = got[key]
+        assert row["executions"] == len(values)
+        for i, name, cv in ((0, "write_duration_sec", "write_cv"), (1, "read_total_duration_sec", "read_cv")):
+            xs = [v[i] for v in values]
+            mean = statistics.fmean(xs)
+            sd = statistics.stdev(xs) if len(xs) > 1 else None
+            assert math.isclose(row[f"avg_{name}"], mean, abs_tol=1e-9)
+            if sd is None:
+                assert row[f"stddev_{name}"] is None and row[cv] is None
+            else:
+                assert math.isclose(row[f"stddev_{name}"], sd, rel_tol=1e-9, abs_tol=1e-9)
+                if mean == 0:
+                    assert row[cv] is None
+                else:
+                    assert math.isclose(row[cv], sd / mean, rel_tol=1e-9, abs_tol=1e-9)
