@@ -210,3 +210,35 @@ def test_timing_spread_matches_plain_statistics(spark, runs):
                     assert row[cv] is None
                 else:
                     assert math.isclose(row[cv], sd / mean, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@SETTINGS
+@given(runs=runs)
+def test_codec_tradeoff_matches_plain_ratios(spark, runs):
+    writes, reads, groups = [], [], {}
+    for i, (fmt, codec, write_sec, read_sec, repeated) in enumerate(runs):
+        w = {f.name: None for f in WRITE_METRICS_SCHEMA.fields}
+        w.update(execution_id=f"e{i}", format=fmt, compression=codec, write_duration_sec=write_sec,
+                 size_in_bytes=100 + 10 * i)
+        r = {f.name: None for f in READ_METRICS_SCHEMA.fields}
+        r.update(execution_id=f"e{i}", format=fmt, total_duration_sec=read_sec)
+        writes += [w, w] if repeated else [w]
+        reads.append(r)
+        groups.setdefault((fmt, codec), []).append((100 + 10 * i, write_sec, read_sec))
+
+    means = {k: [statistics.fmean(v[j] for v in vals) for j in range(3)] for k, vals in groups.items()}
+    got = {
+        (row["format"], row["compression"]): row
+        for row in mt.codec_tradeoff(
+            spark.createDataFrame(writes, WRITE_METRICS_SCHEMA), spark.createDataFrame(reads, READ_METRICS_SCHEMA)
+        ).collect()
+    }
+    assert set(got) == set(groups)
+    for (fmt, codec), m in means.items():
+        base = means.get((fmt, "snappy"))
+        for j, name in enumerate(("size_ratio", "write_time_ratio", "read_time_ratio")):
+            value = got[(fmt, codec)][name]
+            if base is None or base[j] == 0:
+                assert value is None
+            else:
+                assert math.isclose(value, m[j] / base[j], rel_tol=1e-9, abs_tol=1e-9)
