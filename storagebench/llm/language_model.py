@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storagebench.llm.text import mix, text_blocks
+from storagebench.llm.text import mix, pack_integers, text_blocks, unpack_integers
 from storagebench.session import new_run_dir
 
 END = np.uint64(1)
@@ -39,16 +39,6 @@ BUCKETS = 40
 RATIO_STEPS = 8
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Integers as bytes of equal weight together, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 class _Batch:
     """The tokens of some texts, and their distinct n-grams in the order of their hashes."""
 
@@ -88,9 +78,9 @@ def _tokenize(docs: DataFrame, learn: Column, held_out: Column) -> DataFrame:
                             "n": pa.array([len(words)], pa.int64()),
                             "keys": pa.ListArray.from_arrays([0, block.rows], keys.slice(part.start, block.rows)),
                             "learning": [learning.tobytes()],
-                            "sizes": [_pack(counts.astype(np.int32) + 1)],
-                            "vocabulary": [_pack(vocabulary)],
-                            "words": [_pack(words.astype(np.int32))],
+                            "sizes": [pack_integers(counts.astype(np.int32) + 1)],
+                            "vocabulary": [pack_integers(vocabulary)],
+                            "words": [pack_integers(words.astype(np.int32))],
                         }
                     )
                     number += 1
@@ -107,8 +97,8 @@ def _ask(batches: DataFrame, bits: int) -> DataFrame:
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in stream:
             for row in rows.to_pylist():
-                batch = _Batch(_unpack(row["vocabulary"], np.uint64), _unpack(row["words"], np.int32))
-                learning = np.repeat(np.frombuffer(row["learning"], bool), _unpack(row["sizes"], np.int32))
+                batch = _Batch(unpack_integers(row["vocabulary"], np.uint64), unpack_integers(row["words"], np.int32))
+                learning = np.repeat(np.frombuffer(row["learning"], bool), unpack_integers(row["sizes"], np.int32))
                 packets = []
                 for order, grams, places in batch.orders():
                     counts = np.bincount(places[learning], minlength=len(grams)).astype(np.uint32)
@@ -116,7 +106,7 @@ def _ask(batches: DataFrame, bits: int) -> DataFrame:
                     starts = np.flatnonzero(np.diff(ranges, prepend=-1))
                     for a, b in zip(starts.tolist(), np.append(starts[1:], len(grams)).tolist()):
                         steps = np.diff(grams[a:b], prepend=np.uint64(0))
-                        packets.append((order, int(ranges[a]), row["batch"], row["held"], _pack(steps), _pack(counts[a:b])))
+                        packets.append((order, int(ranges[a]), row["batch"], row["held"], pack_integers(steps), pack_integers(counts[a:b])))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*packets), kinds)], names)
 
     names = ["order", "range", "batch", "held", "grams", "counts"]
@@ -127,15 +117,15 @@ def _ask(batches: DataFrame, bits: int) -> DataFrame:
 
 def _answer(packets: pa.Table) -> pa.Table:
     """Add up the counts of one range, without (``main``) and with (``total``) the held-out documents."""
-    grams = [np.cumsum(_unpack(x.as_buffer(), np.uint64), dtype=np.uint64) for x in packets["grams"]]
-    counts = np.concatenate([_unpack(x.as_buffer(), np.uint32) for x in packets["counts"]]).astype(np.float64)
+    grams = [np.cumsum(unpack_integers(x.as_buffer(), np.uint64), dtype=np.uint64) for x in packets["grams"]]
+    counts = np.concatenate([unpack_integers(x.as_buffer(), np.uint32) for x in packets["counts"]]).astype(np.float64)
     sizes = np.array([len(x) for x in grams])
     held = np.repeat(np.array(packets["held"].to_pylist(), bool), sizes)
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
     total = np.bincount(place, counts)
     main = total - np.bincount(place, counts * held, len(total))
     edges = np.concatenate([[0], np.cumsum(sizes)]).tolist()
-    reply = lambda sums: [_pack(sums[place[a:b]].astype(np.int64)) for a, b in zip(edges[:-1], edges[1:])]
+    reply = lambda sums: [pack_integers(sums[place[a:b]].astype(np.int64)) for a, b in zip(edges[:-1], edges[1:])]
     first = np.arange(len(sizes)) == 0
     known = {"main_types": (main > 0).sum(), "main_tokens": main.sum(), "types": (total > 0).sum(), "tokens": total.sum()}
     columns = [packets[name] for name in ("order", "range", "batch", "held")]
@@ -149,9 +139,9 @@ _ANSWER = "order int, range long, batch string, held boolean, main binary, total
 
 def _events(row: dict, answers: pa.Table, which: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token: its count, its count after the token before it, and that token's count."""
-    batch = _Batch(_unpack(row["vocabulary"], np.uint64), _unpack(row["words"], np.int32))
+    batch = _Batch(unpack_integers(row["vocabulary"], np.uint64), unpack_integers(row["words"], np.int32))
     replies = sorted(zip(answers["order"].to_pylist(), answers["range"].to_pylist(), answers[which].to_pylist()), key=lambda x: x[:2])
-    count = {order: np.concatenate([_unpack(data, np.int64) for own, _, data in replies if own == order]) for order in (1, 2)}
+    count = {order: np.concatenate([unpack_integers(data, np.int64) for own, _, data in replies if own == order]) for order in (1, 2)}
     return count[1][batch.words], count[2][batch.pair_of], count[1][batch.before]
 
 
@@ -203,7 +193,7 @@ def score_documents(docs: DataFrame, learn: Column, held_out: Column | None = No
         found = []
         for row in left.to_pylist():
             count, pair, context = _events(row, right, "main")
-            learning = np.repeat(np.frombuffer(row["learning"], bool), _unpack(row["sizes"], np.int32))
+            learning = np.repeat(np.frombuffer(row["learning"], bool), unpack_integers(row["sizes"], np.int32))
             ratio = pair / np.maximum(context, 1) / _base(count, main_types, main_tokens)
             step = np.where(ratio > 0, np.round(np.log2(np.maximum(ratio, 1e-30)) * RATIO_STEPS), -9999).astype(np.int64)
             found.append(np.stack([_bucket(context), step])[:, learning])
@@ -222,7 +212,7 @@ def score_documents(docs: DataFrame, learn: Column, held_out: Column | None = No
         tables = []
         for row, keys in zip(left.drop_columns(["keys"]).to_pylist(), left["keys"]):
             count, pair, context = _events(row, right, "total")
-            sizes = _unpack(row["sizes"], np.int32)
+            sizes = unpack_integers(row["sizes"], np.int32)
             base, weight = _base(count, types, tokens), weights[_bucket(context)]
             mixed = weight * pair / np.maximum(context, 1) + (1 - weight) * base
             starts = np.cumsum(sizes) - sizes

@@ -128,3 +128,13 @@ def texts_as_bytes(texts: pa.Array) -> Iterator[bytes]:
         data = block.data.tobytes()
         for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
             yield data[a:b]
+
+
+def pack_integers(values: np.ndarray) -> bytes:
+    """Integers with their bytes of equal weight together, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def unpack_integers(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()

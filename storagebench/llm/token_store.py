@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storagebench.llm.files import write_file
+from storagebench.llm.text import pack_integers, unpack_integers
 from storagebench.llm.tokens import default_tokenizer, word_encoder
 from storagebench.session import new_run_dir
 
@@ -38,14 +39,19 @@ IDS_PER_SHARD = 8 << 20
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
 
-def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit values."""
+def encode_ranks(ranks: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of unsigned 32-bit values, and where those of each text begin.
+
+    ``edges`` says where each text's values begin and end.
+    """
     ranks = ranks.astype("<u4")
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    padded = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    padded[: len(ranks)] = extra
+    groups = np.concatenate([[0], np.cumsum(-(-np.diff(edges) // 4))])
+    padded = np.zeros(4 * groups[-1], np.uint8)
+    padded[np.arange(len(ranks)) + np.repeat(4 * groups[:-1] - edges[:-1], np.diff(edges))] = extra
     control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]].tobytes()
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    return control, groups, data, np.concatenate([[0], np.cumsum(extra + 1, dtype=np.int64)])[edges]
 
 
 def decode_ranks(control: np.ndarray, data: np.ndarray, used: np.ndarray) -> np.ndarray:
@@ -60,32 +66,40 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, used: np.ndarray) -> np.
 
 
 def _tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """The packed ids of each text; the rows with ``counts`` say how often a task saw each id."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder, total = word_encoder(tokenizer), np.zeros(0, np.int64)
         for batch in batches:
             row = 0
             for ids, edges in encoder.encode(batch.column(1), end_id):
                 keys = batch.column(0).slice(row, len(edges) - 1)
                 row += len(edges) - 1
-                yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
-
+                counts = np.bincount(ids, minlength=len(total))
+                counts[: len(total)] += total
+                total = counts
+                packed = [pack_integers(ids[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([keys, pa.array(np.diff(edges)), pa.array(packed, pa.binary()), pa.nulls(len(keys), pa.binary())], names)
+        if len(total):
+            seen = np.flatnonzero(total)
+            summary = [pa.nulls(1, keys.type), pa.array([0], pa.int64()), pa.array([pack_integers(seen.astype(np.int32))]), pa.array([pack_integers(total[seen])])]
+            yield pa.RecordBatch.from_arrays(summary, names)
+
+    names = ["doc_id", "n", "ids", "counts"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, n long, ids binary, counts binary")
 
 
-def _by_frequency(tokens: DataFrame) -> np.ndarray:
+def _by_frequency(summaries: DataFrame) -> np.ndarray:
     """All ids that occur, the most frequent first; as many as the vocabulary has at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            counts = np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(total))
-            counts[: len(total)] += total
-            total = counts
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
+            for ids, counts in zip(*batch.columns):
+                columns = [pa.array(unpack_integers(ids.as_buffer(), np.int32)), pa.array(unpack_integers(counts.as_buffer(), np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n"])
 
-    counts = tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = summaries.select("ids", "counts").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ids = counts.toPandas().sort_values(["n", "id"], ascending=[False, True])["id"]
     return ids.to_numpy(np.int64)
 
@@ -113,19 +127,25 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str | None = None, end_
     """
     spark = docs.sparkSession
     _tokenize(docs, tokenizer or default_tokenizer(), end_id).write.option("compression", "zstd").parquet(f"{folder}/tokens")
-    tokens = spark.read.parquet(f"{folder}/tokens")
-    vocabulary = _by_frequency(tokens)
+    stored = spark.read.parquet(f"{folder}/tokens")
+    tokens, summaries = stored.where("counts is null"), stored.where("counts is not null")
+    vocabulary = _by_frequency(summaries)
     write_file(f"{folder}/store", "vocabulary.bin", vocabulary.astype("<u4").tobytes())
     rank = np.zeros(int(vocabulary.max(initial=0)) + 1, np.uint32)
     rank[vocabulary] = np.arange(len(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, edges = batch.column(1), np.concatenate([[0], np.cumsum(batch.column(1).value_lengths().to_numpy())])
-            flat = ids.flatten().to_numpy()
-            coded = [encode_ranks(rank[flat[a:b]]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-            columns = [pa.array(np.diff(edges)), pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n", "control", "data"])
+            part = np.cumsum(batch.column(1).to_numpy()) >> 20  # about a million ids at a time
+            starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+            for a, b in zip(starts, [*starts[1:], batch.num_rows]):
+                rows = batch.slice(a, b - a)
+                edges = np.concatenate([[0], np.cumsum(rows.column(1).to_numpy())])
+                ranks = rank[np.concatenate([unpack_integers(ids.as_buffer(), np.int32) for ids in rows.column(2)])]
+                control, control_edges, data, data_edges = encode_ranks(ranks, edges)
+                cut = lambda values, at: pa.array([values[i:j].tobytes() for i, j in zip(at[:-1].tolist(), at[1:].tolist())], pa.binary())
+                columns = [rows.column(0), rows.column(1), cut(control, control_edges), cut(data, data_edges)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "control", "data"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, rows, at, part, held = [], [], None, 0, 0
@@ -153,14 +173,14 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str | None = None, end_
             yield flush()
 
     # Ranges of doc_id that hold about ``ids_per_shard`` ids each.
-    total = tokens.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0]
+    total = tokens.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     ranges = total // ids_per_shard + 1
     kind_name = tokens.schema["doc_id"].dataType.simpleString()
     spread = tokens.select("doc_id").where("doc_id is not null").repartitionByRange(ranges, "doc_id")
     edges = sorted(r[0] for r in spread.mapInArrow(_lowest, f"doc_id {kind_name}").collect())[1:]
     bounds = F.array(*map(F.lit, edges)).cast(f"array<{kind_name}>")
     shard = F.size(F.filter(bounds, lambda edge: edge <= F.col("doc_id")))
-    coded = tokens.mapInArrow(encode, f"doc_id {kind_name}, n long, control binary, data binary")
+    coded = tokens.select("doc_id", "n", "ids").mapInArrow(encode, f"doc_id {kind_name}, n long, control binary, data binary")
     ordered = coded.select(shard.alias("shard"), "*").repartition(ranges, "shard").sortWithinPartitions("shard", "doc_id", "n", "data")
     manifest = ordered.mapInArrow(write, "file string, docs long, n_ids long")
     manifest.write.parquet(f"{folder}/manifest")

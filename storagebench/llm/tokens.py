@@ -10,16 +10,17 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from storagebench.llm.text import text_blocks
 
-#: Distinct words a worker remembers before it starts afresh (about 100 MB).
-WORDS_KEPT = 600_000
+#: Distinct words a worker remembers before it starts afresh (about 130 MB).
+WORDS_KEPT = 400_000
 #: Words per call of the tokenizer; it slows down on long strings.
-WORDS_PER_CALL = 500
+WORDS_PER_CALL = 50
 #: A word of one token that texts hardly ever hold.
 MARK = "\0"
 
@@ -41,6 +42,24 @@ class _Numbering(dict):
         return number
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of ``values`` in a row, and where each begins and ends."""
+    lengths = starts[chosen + 1] - starts[chosen]
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.repeat(starts[chosen] - edges[:-1], lengths) + np.arange(edges[-1])], edges
+
+
+class _Runs:
+    """Growing list of runs of ids."""
+
+    def __init__(self) -> None:
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, ids: np.ndarray, edges: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, self.starts[-1] + edges[1:]])
+        self.ids = np.concatenate([self.ids, ids])
+
+
 class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -48,30 +67,58 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # control words inside a text are ordinary text
-        (self._mark,) = self._tokenizer.encode(MARK, add_special_tokens=False).ids
+        (self._mark,) = self._ids_of(MARK)
+        self._stops = {stop: self._ids_of(stop)[0] for stop in (".", ",")}
+        # Whether case is ignored, letters go to the model as they are, and a final stop is a token of its own.
+        self._regular = all(self._ids_of(f"Abc{stop}") == [*self._letters("abc"), i] for stop, i in self._stops.items())
         self._forget()
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self._tokenizer.model.tokenize(word)]
+
     def _forget(self) -> None:
-        self._number = _Numbering()
-        self._ids, self._starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._number, self._stems = _Numbering(), {}
+        self._word_runs, self._stem_runs = _Runs(), _Runs()
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words and how many each has; a mark between words tells them apart."""
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; a mark between words tells them apart in a single call."""
         if any(MARK in w for w in words):
-            own = [self._tokenizer.encode(w, add_special_tokens=False).ids for w in words]
-            return np.array([i for ids in own for i in ids], np.int32), np.array([len(ids) for ids in own])
-        joined = f" {MARK} ".join(words)
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
-        marks = np.flatnonzero(ids == self._mark)
-        return np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+            return [self._ids_of(w) for w in words]
+        ids = self._tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0].ids
+        found: list[list[int]] = [[]]
+        for i in ids:
+            if i == self._mark:
+                found.append([])
+            else:
+                found[-1].append(i)
+        return found
 
     def _learn(self) -> None:
-        words = [w.decode("utf-8", "replace") for w in self._number.new]
-        parts = [self._encode_words(words[i : i + WORDS_PER_CALL]) for i in range(0, len(words), WORDS_PER_CALL)]
+        """Encode the new words; those that differ in case or a final stop only are encoded once."""
+        stems, own, stops = self._stems, [], []
+        for word in (w.decode("utf-8", "replace") for w in self._number.new):
+            stop = self._regular and word[-1] in ".," and word[-2:-1].isascii() and word[-2:-1].isalpha()
+            stem = word[:-1] if stop else word
+            own.append(stem.lower() if self._regular and stem.isascii() else stem)
+            stops.append(self._stops[word[-1]] if stop else -1)
         self._number.new.clear()
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
-        lengths = np.concatenate([lengths for _, lengths in parts])
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+        new = list({stem for stem in own if stem not in stems})
+        simple = [self._regular and w.isascii() and w.isalpha() for w in new]
+        found = [self._letters(w) for w, plain in zip(new, simple) if plain]
+        other = [w for w, plain in zip(new, simple) if not plain]
+        for i in range(0, len(other), WORDS_PER_CALL):
+            found += self._encode_words(other[i : i + WORDS_PER_CALL])
+        stems.update(zip([w for w, plain in zip(new, simple) if plain] + other, range(len(stems), len(stems) + len(new))))
+        edges = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+        self._stem_runs.add(np.fromiter(chain.from_iterable(found), np.int32), edges)
+        ids, edges = _runs(self._stem_runs.ids, self._stem_runs.starts, np.array([stems[stem] for stem in own], np.int64))
+        stops = np.array(stops, np.int32)
+        ends = edges[1:][stops >= 0]
+        edges[1:] += np.cumsum(stops >= 0)
+        self._word_runs.add(np.insert(ids, ends, stops[stops >= 0]), edges)
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each block of texts: all ids, ``end_id`` after each text, and where each text's ids begin and end."""
@@ -86,11 +133,8 @@ class WordEncoder:
                 chosen += [number[w] for w in words]
             if number.new:
                 self._learn()
-            chosen = np.array(chosen, np.int64)
-            lengths = self._starts[chosen + 1] - self._starts[chosen]
-            before = np.concatenate([[0], np.cumsum(lengths)])
-            ids = self._ids[np.repeat(self._starts[chosen] - before[:-1], lengths) + np.arange(before[-1])]
-            ends = before[np.cumsum(counts)]
+            ids, edges = _runs(self._word_runs.ids, self._word_runs.starts, np.array(chosen, np.int64))
+            ends = edges[np.cumsum(counts)]
             yield np.insert(ids, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 
