@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from storagebench.llm.text import text_blocks
 
-#: Distinct words a worker remembers before it starts afresh (about 130 MB).
-WORDS_KEPT = 400_000
+#: Distinct words a worker remembers before it starts afresh (about 250 MB).
+WORDS_KEPT = 900_000
 #: Words per call of the tokenizer; it slows down on long strings.
 WORDS_PER_CALL = 50
 #: A word of one token that texts hardly ever hold.
