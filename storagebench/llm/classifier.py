@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbour
 
     rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     found = rows.select(F.col("label").cast("int"), "text").mapInArrow(run, "label int, terms binary").collect()
-    terms = np.frombuffer(b"".join(bytes(r["terms"]) for r in found), np.float16).reshape(len(found), -1).astype(np.float32)
+    terms = np.frombuffer(b"".join(bytes(r["terms"]) for r in found), np.float16).reshape(len(found), TRIGRAMS + REPEATS).astype(np.float32)
     return fit(terms, np.array([r["label"] for r in found], float))
 
 
