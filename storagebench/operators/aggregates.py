@@ -1,56 +1,39 @@
-"""Exact order statistics without holding a whole group in one task."""
+"""Order statistics and neighbours without holding a whole group in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storagebench.session import cut_lineage
 
-def exact_median(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    out_col: str = "median",
-    accuracy: int = 10000,
-    band_width: float | None = None,
-) -> DataFrame:
+
+def range_parts(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` checkpointed in ranges of ``order`` of about equal size, numbered in ``_part``.
+
+    Work that needs sorted neighbours can then go part by part, however the values
+    are spread, with a small table of part edges to join the parts up.
+    """
+    return cut_lineage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+
+
+def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values when even).
 
-    Pass one computes, per group, the count and an approximate quantile band
-    around the middle (``percentile_approx`` keeps a bounded sketch). Pass two
-    counts the values below the band and collects only the values inside it,
-    a small fraction of the group, whose sorted order gives the middle ranks.
-    A group whose band misses a middle rank (not expected within the sketch's
-    error bound) is answered by Spark's exact ``median`` instead. NULL values
-    are ignored; a group without values gets NULL. ``band_width`` (quantile
-    distance on each side of the middle) defaults to ten times the sketch's
-    relative error.
+    Equal values are counted, not listed. The distinct values are put into ranges;
+    totals per range tell which one holds a middle rank, and only that range is
+    ranked. NULL values are ignored; a group without values has no row.
     """
-    width = 10.0 / accuracy if band_width is None else band_width
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    bands = values.groupBy(*group_cols).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - width), min(1.0, 0.5 + width)], accuracy).alias("_band"),
-    )
-    lo, hi = F.col("_band")[0], F.col("_band")[1]
-    joined = values.join(bands, group_cols)
-    counted = joined.groupBy(*group_cols, "_n").agg(
-        F.count_if(F.col("_v") < lo).alias("_below"),
-        F.sort_array(F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v")))).alias("_in"),
-    )
-    k_low = F.expr("(_n + 1) div 2")
-    k_high = F.expr("_n div 2 + 1")
-    first = (k_low - F.col("_below")).cast("int")
-    second = (k_high - F.col("_below")).cast("int")
-    covered = (first >= 1) & (second <= F.size("_in"))
-    picked = counted.select(
-        *group_cols,
-        covered.alias("_covered"),
-        ((F.element_at("_in", first) + F.element_at("_in", second)) / 2.0).alias(out_col),
-    )
-    good = picked.where(F.col("_covered")).drop("_covered")
-    missed = picked.where(~F.col("_covered")).select(*group_cols)
-    fallback = values.join(missed, group_cols, "left_semi").groupBy(*group_cols).agg(
-        F.median("_v").alias(out_col)
+    counted = range_parts(values.groupBy(*group_cols, "_v").agg(F.count("*").alias("_n")), *group_cols, "_v")
+    parts = counted.groupBy(*group_cols, "_part").agg(F.sum("_n").alias("_in_part"))
+    group, before = Window.partitionBy(*group_cols), F.sum("_in_part").over(
+        Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     )
-    return good.unionByName(fallback)
+    ranked = parts.select("*", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_in_part").over(group).alias("_all"))
+    low, high = F.expr("(_all + 1) div 2"), F.expr("_all div 2 + 1")
+    middle = ranked.where((F.col("_before") < high) & (F.col("_before") + F.col("_in_part") >= low))
+    inside = counted.join(middle, [*group_cols, "_part"])
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*group_cols, "_part").orderBy("_v"))
+    chosen = inside.withColumn("_upto", upto).where((F.col("_upto") >= low) & (F.col("_upto") - F.col("_n") < high))
+    return chosen.groupBy(*group_cols).agg(((F.min("_v") + F.max("_v")) / 2.0).alias(out_col))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storagebench.functions import micros
 from storagebench.operators.aggregates import exact_median
+from storagebench.operators.joins import salted_join
 from storagebench.session import cut_lineage
 
 from storagebench.schemas import BATCH_SERVICE, EXECUTION_LABEL
@@ -155,8 +156,9 @@ def run_cost_anomalies(write_records: DataFrame, billing: DataFrame, factor: flo
     costs = cost_per_execution(billing).select("execution_id", "total_cost")
     runs = cut_lineage(costs.join(execution_formats(write_records), "execution_id"))
     medians = exact_median(runs, ["format"], "total_cost", out_col="format_median_cost")
+    medians = medians.withColumnRenamed("format", "_format")
     return (
-        runs.join(medians, "format")
+        salted_join(runs, medians, "format", "_format", salt_from=["execution_id"])
         .where(
             (F.col("format_median_cost") > 0)
             & (F.col("total_cost") > F.lit(factor) * F.col("format_median_cost"))

@@ -84,7 +84,7 @@ def _rule_violations(records: DataFrame, stage: str, required: list[str]) -> Dat
     rules = [F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in required]
     rules.append(
         F.when(
-            F.col("execution_id").isNotNull() & ~F.col("execution_id").rlike("^[0-9a-f]{32}$"),
+            F.col("execution_id").isNotNull() & ~F.col("execution_id").rlike(r"^[0-9a-f]{32}\z"),
             F.lit("bad_execution_id"),
         )
     )

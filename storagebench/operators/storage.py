@@ -116,3 +116,30 @@ def storage_footprint_by_format(objects: DataFrame) -> DataFrame:
         F.sum("_markers").cast("bigint").alias("markers"),
         F.sum("_bytes").cast("bigint").alias("total_bytes"),
     )
+
+
+def storage_cost_by_format(
+    objects: DataFrame, write_records: DataFrame, prices: DataFrame, region: str = "south-1"
+) -> DataFrame:
+    """Monthly cost of the copies left in storage, per format, codec and currency.
+
+    The codec is that of the copy's latest write record. Objects whose storage class
+    has no price in ``region`` are counted in rows without currency and cost.
+    """
+    sizes = (
+        with_folder(objects)
+        .where(F.col("folder_format").isNotNull())
+        .groupBy(F.col("folder_format").alias("format"), F.col("folder_execution_id").alias("execution_id"), "storage_class")
+        .agg(F.sum("size").alias("_bytes"))
+    )
+    codecs = write_records.groupBy("execution_id", F.lower("format").alias("format")).agg(
+        F.max(F.struct("job_end_time", "compression"))["compression"].alias("compression")
+    )
+    offered = prices.where(F.col("region") == region).select("storage_class", "price_per_gb_month", "currency").distinct()
+    priced = sizes.join(codecs, ["execution_id", "format"], "left").join(offered, "storage_class", "left")
+    per_copy = priced.groupBy("format", "compression", "currency", "execution_id").agg(
+        F.sum("_bytes").alias("_bytes"), F.sum(F.col("_bytes") / F.lit(1e9) * F.col("price_per_gb_month")).alias("_cost")
+    )
+    return per_copy.groupBy("format", "compression", "currency").agg(
+        F.count("*").alias("copies"), F.sum("_bytes").alias("total_bytes"), F.sum("_cost").alias("monthly_cost")
+    )

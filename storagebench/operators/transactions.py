@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storagebench.functions import concat_key, micros
+from storagebench.operators.aggregates import range_parts
 from storagebench.schemas import BLOCK_KEY_COLUMNS, TRANSACTION_COLUMNS
 from storagebench.session import cut_lineage
 
@@ -284,42 +285,27 @@ def rolling_fee_7d(df: DataFrame) -> DataFrame:
     )
 
 
-def block_interval_stats(
-    df: DataFrame, bucket_blocks: int | None = None, max_buckets: int = 8192
-) -> DataFrame:
+def block_interval_stats(df: DataFrame) -> DataFrame:
     """Gap in numbers and seconds between each block and the previous present one.
 
-    Blocks are windowed within buckets of consecutive block numbers, so no
-    window holds more than one bucket. The first block of a bucket takes the
-    last block of the nearest earlier non-empty bucket, found with a window
-    over the table of bucket tails. Unless ``bucket_blocks`` is given, the
-    bucket width is chosen from the range of block numbers so that there are
-    at most ``max_buckets`` buckets, which bounds that last window however
-    sparse the numbers are. The per-block table is checkpointed once so all
-    uses share a single scan of the input.
+    Blocks are put into ranges of about equal size, so an outlying number does not
+    crowd them. Within a range a block takes the row before it; the first one takes
+    the last block of the range before, from a table with one row per range.
     """
-    blocks = cut_lineage(df.groupBy("block_number").agg(F.max("block_timestamp").alias("block_timestamp")))
-    if bucket_blocks is None:
-        lo, hi = blocks.agg(F.min("block_number"), F.max("block_number")).first()
-        span = 0 if lo is None else hi - lo + 1
-        bucket_blocks = max(1, -(-span // max_buckets))
-    blocks = blocks.withColumn("_bucket", F.expr(f"block_number div {int(bucket_blocks)}"))
-    in_bucket = Window.partitionBy("_bucket").orderBy("block_number")
+    blocks = range_parts(df.groupBy("block_number").agg(F.max("block_timestamp").alias("block_timestamp")), "block_number")
+    in_part = Window.partitionBy("_part").orderBy("block_number")
     local = blocks.select(
-        "_bucket",
+        "_part",
         "block_number",
         "block_timestamp",
-        F.lag("block_number").over(in_bucket).alias("_prev_number"),
-        F.lag("block_timestamp").over(in_bucket).alias("_prev_ts"),
+        F.lag("block_number").over(in_part).alias("_prev_number"),
+        F.lag("block_timestamp").over(in_part).alias("_prev_ts"),
     )
-    tails = blocks.groupBy("_bucket").agg(
+    tails = blocks.groupBy("_part").agg(
         F.max_by(F.struct("block_number", "block_timestamp"), "block_number").alias("_tail")
     )
-    carried = tails.select(
-        "_bucket",
-        F.lag("_tail").over(Window.orderBy("_bucket")).alias("_carry"),
-    )
-    joined = local.join(carried, "_bucket", "left")
+    carried = tails.select("_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_carry"))
+    joined = local.join(carried, "_part", "left")
     prev_number = F.coalesce("_prev_number", F.col("_carry.block_number"))
     prev_ts = F.when(F.col("_prev_number").isNotNull(), F.col("_prev_ts")).otherwise(
         F.col("_carry.block_timestamp")

@@ -252,9 +252,9 @@ cov AS (
   WHERE p.metric_type = 'spark.batch/job/yarn_cpu_usage' AND p.ts >= r.start_time AND p.ts <= r.end_time
   GROUP BY r.batch_id
 )
-SELECT r.batch_id, CAST((epoch(m1) - epoch(m0)) / 60 AS BIGINT) + 1 AS running_minutes,
+SELECT r.batch_id, CASE WHEN end_time >= start_time THEN CAST((epoch(m1) - epoch(m0)) / 60 AS BIGINT) + 1 END AS running_minutes,
   coalesce(c.covered, 0) AS covered_minutes,
-  coalesce(c.covered, 0) / (CAST((epoch(m1) - epoch(m0)) / 60 AS BIGINT) + 1) AS coverage
+  CASE WHEN end_time >= start_time THEN coalesce(c.covered, 0) / (CAST((epoch(m1) - epoch(m0)) / 60 AS BIGINT) + 1) END AS coverage
 FROM ran r LEFT JOIN cov c USING (batch_id)
 """
 

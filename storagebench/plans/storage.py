@@ -44,6 +44,12 @@ def storage_footprint_by_format(spark: SparkSession, data_dir: str) -> DataFrame
     return st.storage_footprint_by_format(read_table(spark, data_dir, "storage_objects"))
 
 
+def storage_cost_by_format(spark: SparkSession, data_dir: str, region: str = "south-1") -> DataFrame:
+    """Monthly storage cost of the encoded copies left, per format and codec."""
+    writes, objects = _inputs(spark, data_dir)
+    return st.storage_cost_by_format(objects, writes, read_table(spark, data_dir, "storage_prices"), region)
+
+
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
 _RUNS_SQL = """
@@ -111,3 +117,20 @@ SELECT format, count(DISTINCT execution_id) AS runs,
   CAST(sum(size) AS BIGINT) AS total_bytes
 FROM folders GROUP BY format
 """
+
+STORAGE_COST_BY_FORMAT_SQL = """
+WITH files AS (
+  SELECT split_part(name, '/', 2) AS format, split_part(name, '/', 3) AS execution_id, size, storage_class
+  FROM storage_objects WHERE regexp_matches(name, '^data/[^/]+/[^/]+/')
+), codecs AS (
+  SELECT execution_id, lower(format) AS format, compression FROM process_data_metrics
+  QUALIFY row_number() OVER (PARTITION BY execution_id, lower(format)
+    ORDER BY job_end_time DESC NULLS LAST, compression DESC NULLS LAST) = 1
+), offered AS (
+  SELECT DISTINCT storage_class, price_per_gb_month, currency FROM storage_prices WHERE region = 'south-1'
+)
+SELECT f.format, c.compression, p.currency, count(DISTINCT f.execution_id) AS copies,
+  CAST(sum(f.size) AS BIGINT) AS total_bytes, sum(f.size / 1e9 * p.price_per_gb_month) AS monthly_cost
+FROM files f LEFT JOIN codecs c USING (execution_id, format) LEFT JOIN offered p USING (storage_class)
+GROUP BY f.format, c.compression, p.currency
+"""

@@ -1,16 +1,16 @@
 """Streaming jobs: the reports kept current while their input arrives.
 
-Each report reads its table as a file stream (one file per trigger by
-default, so a folder filling up over time is consumed incrementally), keeps
-its state in the checkpoint folder, and writes to a sink that a replayed
+Each report reads its table, or a landing folder that fills up over time, as
+a file stream, keeps its state in the checkpoint folder, and writes to a sink that a replayed
 micro-batch cannot double-count. No watermark drops late input: every report
 must reflect late rows.
 
-``start_*`` functions start the query and return it: with ``trigger=None``
+``start_*`` functions start the query on the path they are given and return it: with ``trigger=None``
 it processes what is available and stops, with an interval such as
 ``"1 minute"`` it keeps running; ``max_files`` sets how many new files one
 micro-batch takes. ``stream_*`` functions run a query to the
-end of the available input and return the sink as a DataFrame; calling one
+end of the available input and return the sink as a DataFrame. They read the
+table in ``data_dir`` unless ``landing`` names another folder; calling one
 again with the same ``workdir`` resumes from its checkpoint.
 """
 
@@ -24,28 +24,31 @@ from storagebench.operators import billing as bill
 from storagebench.operators import messages as msg
 from storagebench.operators import telemetry as tm
 from storagebench.operators import transactions as tx
-from storagebench.operators.metrics import latest_record_key
+from storagebench.operators.metrics import latest_per_execution, latest_record_key
 from storagebench.schemas import WRITE_METRICS_SCHEMA, WRITE_STAGE
-from storagebench.session import new_run_dir, use_utc
+from storagebench.session import is_folder, new_run_dir, use_utc
 from storagebench.sources.metric_store import (
     TIMESTAMP_FORMAT,
     conform,
     scan_metric_records,
     write_metrics_json,
 )
-from storagebench.streaming.stores import KeyedLog, overwrite_table
-
-
-def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files named ``{name}.parquet`` or ``{name}*.parquet`` in ``source_dir``."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source_dir)
-    )
+from storagebench.sources.tables import table_path
+from storagebench.streaming.stores import KeyedLog, newest_version, write_version
+
+
+def read_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Stream a Parquet table, a file or a folder of part files, or a landing folder that fills up.
+
+    ``max_files`` bounds the new files of one micro-batch; by default it takes all there are.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, source):
+        return reader.parquet(source)
+    folder, _, name = source.rpartition("/")  # a stream reads folders only
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
@@ -71,30 +74,29 @@ def _workdir(spark: SparkSession, name: str, workdir: str | None) -> str:
 
 def start_monthly_summary(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     workdir: str,
-    name: str = "transactions",
     trigger: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep the month/coinbase summary current in ``{workdir}/store``, whole after each batch.
 
     The state holds one row per (month, flag) group, a bounded set, so the
-    complete output mode rewrites a small table.
+    complete output mode writes a small table.
     """
     use_utc(spark)
-    summary = tx.monthly_summary(read_stream(spark, source_dir, name, max_files))
-    writer = summary.writeStream.outputMode("complete").foreachBatch(overwrite_table(f"{workdir}/store"))
+    summary = tx.monthly_summary(read_stream(spark, source, max_files))
+    writer = summary.writeStream.outputMode("complete").foreachBatch(write_version(f"{workdir}/store"))
     return _start(writer, f"{workdir}/checkpoint", trigger)
 
 
 def stream_monthly_summary(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "transactions"
+    spark: SparkSession, data_dir: str, workdir: str | None = None, landing: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Run the monthly summary stream over the available input; return the published table."""
     workdir = _workdir(spark, "stream-monthly-summary", workdir)
-    _finish(start_monthly_summary(spark, data_dir, workdir, name))
-    return spark.read.parquet(f"{workdir}/store")
+    _finish(start_monthly_summary(spark, landing or table_path(data_dir, "transactions"), workdir, max_files=max_files))
+    return newest_version(spark, f"{workdir}/store")
 
 
 # Minute usage -------------------------------------------------------------------------
@@ -105,11 +107,10 @@ MINUTE_USAGE_COLUMNS = [*MINUTE_USAGE_KEYS, "points", "sum_value", "avg_value"]
 
 def start_minute_usage(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     workdir: str,
-    name: str = "metric_series",
     trigger: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Per job, metric type and minute: count, sum and mean of points, as series arrive.
 
@@ -118,17 +119,17 @@ def start_minute_usage(
     """
     use_utc(spark)
     log = KeyedLog(f"{workdir}/store", MINUTE_USAGE_KEYS)
-    usage = tm.minute_usage(tm.explode_points(read_stream(spark, source_dir, name, max_files)))
+    usage = tm.minute_usage(tm.explode_points(read_stream(spark, source, max_files)))
     writer = usage.writeStream.outputMode("update").foreachBatch(log.write_batch)
     return _start(writer, f"{workdir}/checkpoint", trigger)
 
 
 def stream_minute_usage(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "metric_series"
+    spark: SparkSession, data_dir: str, workdir: str | None = None, landing: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Run the minute-usage stream over the available input; return the current windows."""
     workdir = _workdir(spark, "stream-minute-usage", workdir)
-    _finish(start_minute_usage(spark, data_dir, workdir, name))
+    _finish(start_minute_usage(spark, landing or table_path(data_dir, "metric_series"), workdir, max_files=max_files))
     return KeyedLog(f"{workdir}/store", MINUTE_USAGE_KEYS).read(spark, MINUTE_USAGE_COLUMNS)
 
 
@@ -139,26 +140,25 @@ COST_COLUMNS = ["execution_id", "total_cost", "lines", "currency"]
 
 def start_execution_cost(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     workdir: str,
-    name: str = "billing_export",
     trigger: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Per execution label: batch-service cost kept current as billing lines are exported."""
     use_utc(spark)
     log = KeyedLog(f"{workdir}/store", ["execution_id"])
-    costs = bill.cost_per_execution(read_stream(spark, source_dir, name, max_files), two_phase=False)
+    costs = bill.cost_per_execution(read_stream(spark, source, max_files), two_phase=False)
     writer = costs.writeStream.outputMode("update").foreachBatch(log.write_batch)
     return _start(writer, f"{workdir}/checkpoint", trigger)
 
 
 def stream_execution_cost(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "billing_export"
+    spark: SparkSession, data_dir: str, workdir: str | None = None, landing: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Run the execution-cost stream over the available input; return current totals."""
     workdir = _workdir(spark, "stream-execution-cost", workdir)
-    _finish(start_execution_cost(spark, data_dir, workdir, name))
+    _finish(start_execution_cost(spark, landing or table_path(data_dir, "billing_export"), workdir, max_files=max_files))
     return KeyedLog(f"{workdir}/store", ["execution_id"]).read(spark, COST_COLUMNS)
 
 
@@ -167,11 +167,10 @@ def stream_execution_cost(
 
 def start_metric_records(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     workdir: str,
-    name: str = "process_data_metrics",
     trigger: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep the write-record store under ``{workdir}/store`` upserted, latest record winning.
 
@@ -181,7 +180,7 @@ def start_metric_records(
     """
     use_utc(spark)
     root = f"{workdir}/store"
-    records = conform(read_stream(spark, source_dir, name, max_files), WRITE_METRICS_SCHEMA)
+    records = conform(read_stream(spark, source, max_files), WRITE_METRICS_SCHEMA)
     fields = [f.name for f in WRITE_METRICS_SCHEMA.fields]
     best = (
         records.where(F.col("execution_id").isNotNull())
@@ -205,12 +204,12 @@ def start_metric_records(
 
 
 def stream_metric_records(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "process_data_metrics"
+    spark: SparkSession, data_dir: str, workdir: str | None = None, landing: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Run the metric-record upsert stream over the available input; return the store."""
     workdir = _workdir(spark, "stream-metric-records", workdir)
-    _finish(*start_metric_records(spark, data_dir, workdir, name))
-    return scan_metric_records(spark, f"{workdir}/store", WRITE_STAGE, WRITE_METRICS_SCHEMA)
+    _finish(*start_metric_records(spark, landing or table_path(data_dir, "process_data_metrics"), workdir, max_files=max_files))
+    return latest_per_execution(scan_metric_records(spark, f"{workdir}/store", WRITE_STAGE, WRITE_METRICS_SCHEMA))
 
 
 # Trigger messages -----------------------------------------------------------------------
@@ -231,11 +230,10 @@ MESSAGE_COLUMNS = [
 
 def start_trigger_messages(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     workdir: str,
-    name: str = "trigger_messages",
     trigger: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Decode and validate messages as they arrive; one sink row per message version.
 
@@ -247,7 +245,7 @@ def start_trigger_messages(
     use_utc(spark)
     log = KeyedLog(f"{workdir}/store", ["message_id"])
     quarantine = KeyedLog(f"{workdir}/store-quarantine", ["message_id"])
-    decoded = msg.decode_messages(read_stream(spark, source_dir, name, max_files))
+    decoded = msg.decode_messages(read_stream(spark, source, max_files))
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         log.write_changes(batch, epoch_id)
@@ -257,11 +255,11 @@ def start_trigger_messages(
 
 
 def stream_trigger_messages(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, name: str = "trigger_messages"
+    spark: SparkSession, data_dir: str, workdir: str | None = None, landing: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Run the message stream over the available input; return one row per message_id."""
     workdir = _workdir(spark, "stream-trigger-messages", workdir)
-    _finish(start_trigger_messages(spark, data_dir, workdir, name))
+    _finish(start_trigger_messages(spark, landing or table_path(data_dir, "trigger_messages"), workdir, max_files=max_files))
     return KeyedLog(f"{workdir}/store", ["message_id"]).read(spark, MESSAGE_COLUMNS)
 
 

@@ -42,15 +42,14 @@ class KeyedLog:
             self.compact(batch.sparkSession, batch.columns)
 
     def write_changes(self, batch: DataFrame, epoch_id: int) -> None:
-        """Write only rows that differ from what earlier epochs already hold.
+        """Write only rows that differ from what the log holds for their keys.
 
-        A key re-emitted with unchanged values adds nothing, so each distinct
-        version of a row is appended once. Earlier epochs are compared
+        A key re-emitted with unchanged values adds nothing. Rows are compared
         null-safely on every column, restricted to the batch's keys.
         """
         spark = batch.sparkSession
         columns = batch.columns
-        earlier = self._earlier(spark, epoch_id)
+        earlier = self._earlier(spark, columns, epoch_id)
         if earlier is not None:
             keys = batch.select(*self.keys).distinct()
             known = earlier.join(keys, self.keys, "left_semi").select(*columns).distinct()
@@ -61,25 +60,28 @@ class KeyedLog:
             batch = batch.join(known, same, "left_anti")
         self.write_batch(batch, epoch_id)
 
-    def _earlier(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
+    def _earlier(self, spark: SparkSession, columns: list[str], epoch_id: int) -> DataFrame | None:
+        """The rows that held before ``epoch_id``: the newest snapshot and the epochs since."""
         log = _read_or_none(spark, self.path)
-        if log is None:
-            return None
-        return log.where(F.col("epoch") < epoch_id).drop("epoch")
+        return None if log is None else self.read(spark, columns, before=epoch_id)
 
-    def _snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+    def _snapshot(self, spark: SparkSession, before: int | None) -> tuple[DataFrame | None, int]:
         snaps = _read_or_none(spark, self.snapshot_path)
         if snaps is None:
             return None, -1
+        if before is not None:
+            snaps = snaps.where(F.col("upto") < before)
         upto = snaps.agg(F.max("upto")).first()[0]
         if upto is None:
             return None, -1
         return snaps.where(F.col("upto") == upto).drop("upto").withColumn("epoch", F.lit(upto)), upto
 
-    def read(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        """The latest row per key: newest snapshot plus the epochs written after it."""
-        snapshot, upto = self._snapshot(spark)
+    def read(self, spark: SparkSession, columns: list[str], before: int | None = None) -> DataFrame:
+        """The latest row per key: newest snapshot plus the epochs written after it, up to epoch ``before``."""
+        snapshot, upto = self._snapshot(spark, before)
         log = _read_or_none(spark, self.path)
+        if log is not None and before is not None:
+            log = log.where(F.col("epoch") < before)
         parts = []
         if log is not None:
             parts.append(log.where(F.col("epoch") > upto).select(*columns, "epoch"))
@@ -107,10 +109,20 @@ class KeyedLog:
         return newest
 
 
-def overwrite_table(path: str):
-    """A ``foreachBatch`` function that replaces the table at ``path`` with each batch."""
+def write_version(path: str):
+    """A ``foreachBatch`` function that writes each batch as a new version of the table at ``path``.
+
+    A version appears when it is complete, so readers never find the table missing or half written.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     return write
+
+
+def newest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The last version written by ``write_version``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("epoch")).first()[0]
+    return versions.where(F.col("epoch").eqNullSafe(F.lit(newest))).drop("epoch")

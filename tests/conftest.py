@@ -26,6 +26,7 @@ TABLES = (
     "metric_series",
     "trigger_messages",
     "format_matrix",
+    "storage_prices",
 )
 
 

@@ -101,19 +101,19 @@ def test_latest_rows_put_null_times_last_and_break_ties_by_hash(spark):
     assert sorted(got) == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_block_intervals_cross_buckets_and_allow_negative_gaps(spark):
+def test_block_intervals_cross_ranges_and_allow_negative_gaps(spark):
     times = {1: T0, 2: T0 - dt.timedelta(seconds=30), 5000: T0 + dt.timedelta(seconds=90), 9000: T0}
     df = _tx(spark, [{"block_number": n, "block_timestamp": t} for n, t in times.items()])
     got = {r["block_number"]: (r["prev_block_number"], r["gap_blocks"], r["interval_sec"])
-           for r in tx.block_interval_stats(df, bucket_blocks=16).collect()}
+           for r in tx.block_interval_stats(df).collect()}
     assert got == {2: (1, 1, -30), 5000: (2, 4998, 120), 9000: (5000, 4000, -90)}
 
 
-def test_block_intervals_with_sparse_numbers_pick_a_wide_bucket(spark):
+def test_block_intervals_with_sparse_numbers(spark):
     numbers = [-7, 1, 10**15, 2 * 10**15, 2 * 10**15 + 1]
     df = _tx(spark, [{"block_number": n, "block_timestamp": T0 + dt.timedelta(seconds=i)} for i, n in enumerate(numbers)])
     got = sorted((r["block_number"], r["prev_block_number"], r["interval_sec"])
-                 for r in tx.block_interval_stats(df, max_buckets=2).collect())
+                 for r in tx.block_interval_stats(df).collect())
     assert got == [(1, -7, 1), (10**15, 1, 1), (2 * 10**15, 10**15, 1), (2 * 10**15 + 1, 2 * 10**15, 1)]
 
 
@@ -284,3 +284,48 @@ def test_usage_is_zero_without_points_and_null_without_creation(spark):
         "process-data-parquet-e1": (None, None, None),
         "read-data-parquet-e2": (0.0, 0.0, 0.0),
     }
+
+
+def test_outlying_block_number_leaves_the_work_spread(spark):
+    from storagebench.operators.aggregates import range_parts
+
+    numbers = spark.range(200_000).selectExpr("id AS block_number").union(spark.createDataFrame([(10**15,)], "block_number long"))
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "false")
+    try:
+        sizes = [r["count"] for r in range_parts(numbers, "block_number").groupBy("_part").count().collect()]
+    finally:
+        spark.conf.set(conf, before)
+    assert len(sizes) >= 4 and max(sizes) < 100_000
+
+
+def test_reversed_job_times_have_no_coverage(spark):
+    jobs = [("a", T0, T0 - dt.timedelta(minutes=1)), ("b", T0, T0 - dt.timedelta(hours=1)), ("c", T0, T0)]
+    batches = spark.createDataFrame(jobs, "batch_id string, start_time timestamp, end_time timestamp")
+    series = spark.createDataFrame(
+        [], "metric_type string, job_id string, resource_id string, points array<struct<ts: timestamp, value: double>>"
+    )
+    got = {r["batch_id"]: (r["running_minutes"], r["coverage"]) for r in tm.telemetry_coverage(series, batches).collect()}
+    assert got == {"a": (None, None), "b": (None, None), "c": (1, 0.0)}
+
+
+def test_missing_values_do_not_count_as_usage(spark):
+    points = [(T0, 2.0), (T0 + dt.timedelta(minutes=1), None)]
+    series = spark.createDataFrame(
+        [(tm.CPU_METRIC, "a", "r", points)],
+        "metric_type string, job_id string, resource_id string, points array<struct<ts: timestamp, value: double>>",
+    )
+    batches = spark.createDataFrame(
+        [("a", "SUCCEEDED", T0, T0, T0)], "batch_id string, state string, create_time timestamp, start_time timestamp, end_time timestamp"
+    )
+    assert tm.job_resource_usage(series, batches).first()["avg_cpu_usage_cores"] == 2.0
+
+
+def test_execution_id_with_a_line_break_is_invalid(spark):
+    from storagebench.operators import metrics as mt
+    from storagebench.schemas import READ_METRICS_SCHEMA
+
+    rows = [_write_record(spark, "a" * 32), _write_record(spark, "b" * 32 + "\n")]
+    found = mt.invalid_metric_records(spark.createDataFrame(rows, WRITE_METRICS_SCHEMA), spark.createDataFrame([], READ_METRICS_SCHEMA))
+    assert [r["execution_id"][0] for r in found.where("rule = 'bad_execution_id'").collect()] == ["b"]

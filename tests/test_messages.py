@@ -110,6 +110,31 @@ def test_decode_edge_cases(spark):
     assert len(got) == 8
 
 
+@pytest.mark.parametrize(
+    "payload",
+    [
+        b'\n\t {"query": "SELECT 1"}\r\n',
+        b'{"query": "SELECT 1"} x',
+        b'{"query": "SELECT 1"}, {"query": "SELECT 2"}',
+        b'{"query": "SELECT 1"}], [{"query": "SELECT 2"}',
+        b'{"query": "SELECT 1"}}, {"value": {"query": "SELECT 2"}',
+        b"{'query': 'SELECT 1'}",
+        b'{"query": "SELECT \xff"}',
+        b'{"query": "\\n \\t"}',
+        b'{"query": "a", "more": {"x": [1, 2]}}',
+        b"{}",
+        b"",
+    ],
+)
+def test_payloads_decode_like_plain_json(spark, payload):
+    # Made-up payloads for the test, several of them deliberately broken.
+    t = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    row = {"message_id": "m", "topic": "extract-topic", "publish_time": t, "data": base64.b64encode(payload).decode(), "delivery_attempt": 1}
+    schema = "message_id string, topic string, publish_time timestamp, data string, delivery_attempt bigint"
+    got = msg.decode_messages(spark.createDataFrame([tuple(row.values())], schema)).first()
+    assert (got["query"], got["valid"]) == plain_decode([row])["m"][5:]
+
+
 def test_plan_format_runs_ignores_case_and_spaces(spark):
     got = {(r["format"], r["compression"]): (r["matrix_rows"], r["valid"]) for r in bj.plan_format_runs(spark, data_dir("odd")).collect()}
     assert got[("parquet", "snappy")][1] is True

@@ -66,14 +66,25 @@ def test_list_data_files_laws(spark):
     assert all(os.path.exists(urlparse(f["path"]).path) for f in files)
 
 
-def test_repeat_until_stable_reports_one_row_per_format(spark):
+def test_repeat_until_stable_runs_every_valid_pair(spark):
     d = data_dir("sf0.001")
-    rows = bm.repeat_until_stable(spark, d, warmup=1, window=2, max_runs=3, tolerance=10.0,
+    rows = bm.repeat_until_stable(spark, d, warmup=0, min_runs=2, tolerance=5.0,
                                   root=tempfile.mkdtemp(prefix="storagebench-stable-")).collect()
-    assert sorted(r["format"] for r in rows) == ["avro", "csv", "orc", "parquet"]
-    for r in rows:
-        assert 2 <= r["runs"] <= 3 and r["stable"] is True
-        assert r["write_duration_sec"] >= 0 and r["read_total_duration_sec"] >= 0
+    valid = {(r["format"], r["compression"]) for r in bj.plan_format_runs(spark, d).where("valid").collect()}
+    assert {(r["format"], r["compression"]) for r in rows} == valid and len(rows) == len(valid)
+    assert all(r["runs"] == 2 and r["stable"] for r in rows)
     assert len({r["record_count"] for r in rows}) == 1
-    codecs = {r["format"]: r["compression"] for r in rows}
-    assert codecs == {"avro": "snappy", "csv": "", "orc": "snappy", "parquet": "snappy"}
+
+
+def test_runs_repeat_until_the_mean_is_known():
+    # Timings made up for the test: one series settles at once, the other keeps changing.
+    def series(seconds):
+        calls = iter(seconds)
+        return lambda: {"write_duration_sec": next(calls), "read_total_duration_sec": 0.0}
+
+    steady = bm.repeat_pair(series([9.0] + [1.0, 1.01, 0.99] * 50), warmup=1, min_runs=3, tolerance=0.1)
+    noisy = bm.repeat_pair(series([9.0] + [1.0, 2.0] * 200), warmup=1, min_runs=3, tolerance=0.1)
+    assert len(steady) == 3
+    assert len(noisy) > 20
+    assert bm.mean_uncertainty([h["write_duration_sec"] for h in noisy]) <= 0.1
+    assert bm.mean_uncertainty([h["write_duration_sec"] for h in noisy[:-1]]) > 0.1

@@ -48,10 +48,10 @@ def test_restart_and_late_input_match_batch(spark, table, order, stream_job, bat
     workdir = tempfile.mkdtemp(prefix="storagebench-work-")
     for i, (schema, rows) in enumerate(chunks[:2]):
         _add_file(spark, folder, table, i, schema, rows)
-    stream_job(spark, folder, workdir=workdir, name=table)
+    stream_job(spark, data_dir("odd"), workdir=workdir, landing=folder, max_files=1)
     schema, rows = chunks[2]
     _add_file(spark, folder, table, 2, schema, rows)
-    restarted = stream_job(spark, folder, workdir=workdir, name=table)
+    restarted = stream_job(spark, data_dir("odd"), workdir=workdir, landing=folder, max_files=1)
     expected = batch_job(spark, data_dir("odd"))
     assert_same_rows(spark_rows(restarted), spark_rows(expected))
 
@@ -76,9 +76,9 @@ def test_late_redelivery_appends_nothing(spark):
     first = [("m1", "process-data-topic", t, payload, [], 1)]
     again = [("m1", "process-data-topic", t, payload, [], 2), ("m2", "extract-topic", t, "bm90IGpzb24=", [], 1)]
     _add_file(spark, folder, "trigger_messages", 0, schema, first)
-    sj.stream_trigger_messages(spark, folder, workdir=workdir)
+    sj.stream_trigger_messages(spark, folder, workdir=workdir, landing=folder)
     _add_file(spark, folder, "trigger_messages", 1, schema, again)
-    out = sj.stream_trigger_messages(spark, folder, workdir=workdir)
+    out = sj.stream_trigger_messages(spark, folder, workdir=workdir, landing=folder)
     assert sorted(r["message_id"] for r in out.collect()) == ["m1", "m2"]
     appended = spark.read.parquet(f"{workdir}/store")
     assert appended.where("message_id = 'm1'").count() == 1
@@ -129,10 +129,10 @@ def test_minute_usage_restart_matches_reference_sql(spark):
     workdir = tempfile.mkdtemp(prefix="storagebench-work-")
     for i, (schema, rows) in enumerate(chunks[:2]):
         _add_file(spark, folder, "metric_series", i, schema, rows)
-    sj.stream_minute_usage(spark, folder, workdir=workdir)
+    sj.stream_minute_usage(spark, folder, workdir=workdir, landing=folder)
     schema, rows = chunks[2]
     _add_file(spark, folder, "metric_series", 2, schema, rows)
-    got = sj.stream_minute_usage(spark, folder, workdir=workdir)
+    got = sj.stream_minute_usage(spark, folder, workdir=workdir, landing=folder)
     assert_same_rows(spark_rows(got), duck_rows(duck(data_dir("odd")), sj.MINUTE_USAGE_SQL))
 
 
@@ -149,3 +149,18 @@ def test_log_compacts_itself_every_few_epochs(spark):
     assert sorted(os.listdir(path + "-snapshots")) == ["upto=2", "upto=4"]
     got = sorted(tuple(r) for r in log.read(spark, ["k", "v"]).collect())
     assert got == sorted([("a", 4)] + [(f"k{e}", e) for e in range(5)])
+
+
+@pytest.mark.parametrize("table,order,stream_job,batch_job", CASES, ids=[c[2].__name__ for c in CASES])
+def test_table_stored_as_a_folder_beside_a_longer_name(spark, tmp_path, table, order, stream_job, batch_job):
+    rows = spark.read.parquet(f"{data_dir('odd')}/{table}.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    rows.write.parquet(f"{tmp_path}/{table}_archive.parquet")
+    assert_same_rows(spark_rows(stream_job(spark, str(tmp_path))), spark_rows(batch_job(spark, data_dir("odd"))))
+
+
+def test_minute_usage_of_a_table_folder(spark, tmp_path):
+    rows = spark.read.parquet(f"{data_dir('odd')}/metric_series.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/metric_series.parquet")
+    got = sj.stream_minute_usage(spark, str(tmp_path))
+    assert_same_rows(spark_rows(got), duck_rows(duck(data_dir("odd")), sj.MINUTE_USAGE_SQL))
