@@ -7,10 +7,12 @@ several times faster than running the tokenizer over every text.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+#: Byte-level vocabularies write bytes that are not printable as the characters from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+
 class _Numbering(dict):
     """Numbers words in order of first sight and lists those not yet encoded."""
 
@@ -67,17 +74,21 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # control words inside a text are ordinary text
+        self._model = self._tokenizer.model
         (self._mark,) = self._ids_of(MARK)
         self._stops = {stop: self._ids_of(stop)[0] for stop in (".", ",")}
         # Whether case is ignored, letters go to the model as they are, and a final stop is a token of its own.
-        self._regular = all(self._ids_of(f"Abc{stop}") == [*self._letters("abc"), i] for stop, i in self._stops.items())
+        samples = [(word, stop) for word in ("Abc", "Élan", "Über", "ночь") for stop in self._stops]
+        self._regular = all(self._ids_of(w + stop) == [*self._letters(w.lower()), self._stops[stop]] for w, stop in samples)
         self._forget()
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _letters(self, word: str) -> list[int]:
-        return [token.id for token in self._tokenizer.model.tokenize(word)]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [token.id for token in self._model.tokenize(word)]
 
     def _forget(self) -> None:
         self._number, self._stems = _Numbering(), {}
@@ -102,11 +113,13 @@ class WordEncoder:
         for word in (w.decode("utf-8", "replace") for w in self._number.new):
             stop = self._regular and word[-1] in ".," and word[-2:-1].isascii() and word[-2:-1].isalpha()
             stem = word[:-1] if stop else word
-            own.append(stem.lower() if self._regular and stem.isascii() else stem)
+            low = stem.lower()
+            plain = stem.isascii() or ("Σ" not in stem and is_normalized("NFC", stem) and is_normalized("NFC", low))
+            own.append(low if self._regular and plain else stem)
             stops.append(self._stops[word[-1]] if stop else -1)
         self._number.new.clear()
         new = list({stem for stem in own if stem not in stems})
-        simple = [self._regular and w.isascii() and w.isalpha() for w in new]
+        simple = [self._regular and w.isalpha() and (w.isascii() or is_normalized("NFC", w) and w == w.lower()) for w in new]
         found = [self._letters(w) for w, plain in zip(new, simple) if plain]
         other = [w for w, plain in zip(new, simple) if not plain]
         for i in range(0, len(other), WORDS_PER_CALL):
@@ -130,9 +143,13 @@ class WordEncoder:
             for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
                 words = data[a:b].split()
                 counts.append(len(words))
-                chosen += [number[w] for w in words]
+                chosen.extend(map(number.__getitem__, words))
             if number.new:
-                self._learn()
+                gc.disable()  # very many short lists, none of them in a cycle
+                try:
+                    self._learn()
+                finally:
+                    gc.enable()
             ids, edges = _runs(self._word_runs.ids, self._word_runs.starts, np.array(chosen, np.int64))
             ends = edges[np.cumsum(counts)]
             yield np.insert(ids, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
