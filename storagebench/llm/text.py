@@ -135,6 +135,6 @@ def pack_integers(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
-def unpack_integers(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
+def unpack_integers(data: bytes | pa.Buffer, kind: type | str) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()

@@ -66,7 +66,7 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, used: np.ndarray) -> np.
 
 
 def _tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """The packed ids of each text; the rows with ``counts`` say how often a task saw each id."""
+    """The packed ids of each text, two or four bytes each; the rows with ``counts`` say how often a task saw each id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = word_encoder(tokenizer), np.zeros(0, np.int64)
@@ -78,6 +78,7 @@ def _tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 counts = np.bincount(ids, minlength=len(total))
                 counts[: len(total)] += total
                 total = counts
+                ids = ids.astype(np.uint16 if ids.max(initial=0) <= 0xFFFF else np.uint32)
                 packed = [pack_integers(ids[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([keys, pa.array(np.diff(edges)), pa.array(packed, pa.binary()), pa.nulls(len(keys), pa.binary())], names)
         if len(total):
@@ -141,7 +142,9 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str | None = None, end_
             for a, b in zip(starts, [*starts[1:], batch.num_rows]):
                 rows = batch.slice(a, b - a)
                 edges = np.concatenate([[0], np.cumsum(rows.column(1).to_numpy())])
-                ranks = rank[np.concatenate([unpack_integers(ids.as_buffer(), np.int32) for ids in rows.column(2)])]
+                sizes = np.diff(edges).tolist()
+                stored = (ids.as_buffer() for ids in rows.column(2))
+                ranks = rank[np.concatenate([unpack_integers(ids, f"u{ids.size // n}") for ids, n in zip(stored, sizes)])]
                 control, control_edges, data, data_edges = encode_ranks(ranks, edges)
                 cut = lambda values, at: pa.array([values[i:j].tobytes() for i, j in zip(at[:-1].tolist(), at[1:].tolist())], pa.binary())
                 columns = [rows.column(0), rows.column(1), cut(control, control_edges), cut(data, data_edges)]
