@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storagebench.llm.files import write_file
-from storagebench.session import new_run_dir
+from storagebench.session import cut_lineage, new_run_dir
 
 DATE = "2024-01-01T00:00:00Z"
 FILE_BYTES = 64 << 20
 CHUNK = 4096
+#: Compressed bytes handed to the decompressor at a time; what it leaves over is copied.
+READ_BYTES = 16384
 
 
 def _record(kind: str, record_id: str, block: bytes, **fields: object) -> bytes:
@@ -119,14 +121,23 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, s
     return pages.sparkSession.read.schema("file string").parquet(f"{folder}/_files").count()
 
 
+def _member(data: memoryview, at: int) -> tuple[bytes, int]:
+    """The content of the gzip member that begins at ``at``, and where it ends."""
+    member, parts = zlib.decompressobj(31), []
+    while not member.eof and at < len(data):
+        parts.append(member.decompress(data[at : at + READ_BYTES]))
+        at += READ_BYTES
+    return b"".join(parts), min(at, len(data)) - len(member.unused_data)
+
+
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields (names in lower case) and block of each record in a plain or gzipped archive."""
-    while data:
-        if data[:2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            part, data = member.decompress(data), member.unused_data
+    view, next_part = memoryview(data), 0
+    while next_part < len(data):
+        if view[next_part : next_part + 2] == b"\x1f\x8b":
+            part, next_part = _member(view, next_part)
         else:
-            part, data = data, b""
+            part, next_part = data[next_part:], len(data)
         at = 0
         while (at := part.find(b"WARC/", at)) >= 0:
             end = part.index(b"\r\n\r\n", at)
@@ -213,13 +224,14 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     if not files:
         return spark.createDataFrame([], f"page_id {kind.simpleString()}, payload_bytes long, payload_digest string, record_type string, refers_to {kind.simpleString()}")
-    records = read_archive(spark, folder).select(
+    described = read_archive(spark, folder).select(
         F.col("page_id").cast(kind).alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
         F.col("type").alias("record_type"),
         F.substring_index("digest", ":", -1).alias("stated"),
     )
+    records = cut_lineage(described)  # three branches below use it; the archives are parsed once
     responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
     originals = responses.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"))
     resolved = revisits.select("page_id", "record_type", F.col("stated").alias("payload_digest")).join(originals, "payload_digest", "left")
