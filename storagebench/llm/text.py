@@ -48,6 +48,10 @@ class Block:
         self.data, self.offsets, self.first_row = data, offsets, first_row
         self.rows = len(offsets) - 1
 
+    def strings(self) -> pa.Array:
+        """The texts as an Arrow column."""
+        return pa.LargeStringArray.from_buffers(self.rows, pa.py_buffer(self.offsets - self.offsets[0]), pa.py_buffer(self.data))
+
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """Sum of a value per byte over each text."""
         total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])

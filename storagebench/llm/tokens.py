@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import os
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -16,6 +17,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from storagebench.llm.text import text_blocks
 
@@ -35,6 +37,8 @@ def default_tokenizer() -> str:
 #: Byte-level vocabularies write bytes that are not printable as the characters from 256 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
+#: The character for each byte of a text of letters and spaces.
+_SPELLING = "".join(chr(b if b < 128 else _BYTE_CHARACTERS.get(b, b)) for b in range(256))
 
 
 class _Numbering(dict):
@@ -49,6 +53,14 @@ class _Numbering(dict):
         return number
 
 
+def _listed(words: pa.Array) -> list[bytes]:
+    """Words without white space as a list, much faster than value by value."""
+    if not len(words):
+        return []
+    row = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.large_binary()))
+    return pc.binary_join(row, pa.scalar(b" ", pa.large_binary()))[0].as_py().split(b" ")
+
+
 def _runs(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen runs of ``values`` in a row, and where each begins and ends."""
     lengths = starts[chosen + 1] - starts[chosen]
@@ -79,20 +91,23 @@ class WordEncoder:
         self._stops = {stop: self._ids_of(stop)[0] for stop in (".", ",")}
         # Whether case is ignored, letters go to the model as they are, and a final stop is a token of its own.
         samples = [(word, stop) for word in ("Abc", "Élan", "Über", "ночь") for stop in self._stops]
-        self._regular = all(self._ids_of(w + stop) == [*self._letters(w.lower()), self._stops[stop]] for w, stop in samples)
+        self._regular = all(self._ids_of(w + stop) == [*self._letters([w.lower()])[0], self._stops[stop]] for w, stop in samples)
         self._forget()
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _letters(self, word: str) -> list[int]:
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return [token.id for token in self._model.tokenize(word)]
+    def _letters(self, words: list[str]) -> list[list[int]]:
+        """Ids of words that consist of letters only."""
+        spelled, _ = charmap_decode(" ".join(words).encode(), "strict", _SPELLING)
+        tokenize = self._model.tokenize
+        return [[token.id for token in tokenize(word)] for word in spelled.split()]
 
     def _forget(self) -> None:
         self._number, self._stems = _Numbering(), {}
         self._word_runs, self._stem_runs = _Runs(), _Runs()
+        self._number[b""] = 0  # white space at either end of a text leaves an empty word, which has no ids
+        self._word_runs.add(np.zeros(0, np.int32), np.zeros(2, np.int64))
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; a mark between words tells them apart in a single call."""
@@ -110,7 +125,7 @@ class WordEncoder:
     def _learn(self) -> None:
         """Encode the new words; those that differ in case or a final stop only are encoded once."""
         stems, own, stops = self._stems, [], []
-        for word in (w.decode("utf-8", "replace") for w in self._number.new):
+        for word in b" ".join(self._number.new).decode("utf-8", "replace").split(" "):
             stop = self._regular and word[-1] in ".," and word[-2:-1].isascii() and word[-2:-1].isalpha()
             stem = word[:-1] if stop else word
             low = stem.lower()
@@ -120,7 +135,7 @@ class WordEncoder:
         self._number.new.clear()
         new = list({stem for stem in own if stem not in stems})
         simple = [self._regular and w.isalpha() and (w.isascii() or is_normalized("NFC", w) and w == w.lower()) for w in new]
-        found = [self._letters(w) for w, plain in zip(new, simple) if plain]
+        found = self._letters([w for w, plain in zip(new, simple) if plain])
         other = [w for w, plain in zip(new, simple) if not plain]
         for i in range(0, len(other), WORDS_PER_CALL):
             found += self._encode_words(other[i : i + WORDS_PER_CALL])
@@ -138,20 +153,19 @@ class WordEncoder:
         for block in text_blocks(texts):
             if len(self._number) > WORDS_KEPT:
                 self._forget()
-            data, number = block.data.tobytes(), self._number
-            chosen, counts = [], []
-            for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
-                words = data[a:b].split()
-                counts.append(len(words))
-                chosen.extend(map(number.__getitem__, words))
+            number = self._number
+            words = pc.ascii_split_whitespace(block.strings())
+            coded = words.values.dictionary_encode()
+            distinct = _listed(coded.dictionary)
+            place = np.fromiter(map(number.__getitem__, distinct), np.int64, len(distinct))
             if number.new:
                 gc.disable()  # very many short lists, none of them in a cycle
                 try:
                     self._learn()
                 finally:
                     gc.enable()
-            ids, edges = _runs(self._word_runs.ids, self._word_runs.starts, np.array(chosen, np.int64))
-            ends = edges[np.cumsum(counts)]
+            ids, edges = _runs(self._word_runs.ids, self._word_runs.starts, place[coded.indices.to_numpy()])
+            ends = edges[words.offsets.to_numpy()[1:]]
             yield np.insert(ids, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 
