@@ -3,12 +3,14 @@
 Lines become ids, and each text a sequence of them. Prefix doubling names every run
 of 1, 2, 4, ... lines from the names of its two halves, so two suffixes have the same
 name at a length exactly if they agree on that many lines. A run of any length has the
-names of the two overlapping powers of two that cover it. For each suffix, the
-shortest run with enough words is looked up: suffixes that share it are an interval of
-the suffix array whose longest common prefix is at least that long. Only membership
-in an interval matters here, so intervals are found by grouping, not by a global
-sort. The first member stays, and the run is deleted at all others. A longer repeated
-run is the union of such runs, so maximal runs go as a whole.
+names of the two overlapping powers of two that cover it. For each line, the shortest
+runs with enough words that start and that end there are looked up: suffixes that share
+a run are an interval of the suffix array whose longest common prefix is at least that
+long. Only membership in an interval matters here, so intervals are found by grouping,
+not by a global sort. The first member stays, and the run is deleted at all others. Each
+line of a longer repeated run has enough words from the run's start up to it, or lies in
+the shortest run at that start, so maximal runs go as a whole. Two neighbouring lines
+that each have enough words are looked up as a pair too, for the blank lines between them.
 
 Names are fingerprints of content, which every task derives by itself; the corpus is
 shuffled once by run and once by document.
@@ -33,7 +35,7 @@ MIN_WORDS = 50
 
 
 def _suffix_runs(block: Block, min_words: int) -> tuple[np.ndarray, ...]:
-    """Text, first line, end line (numbers in the text) and two names of the shortest long-enough run at each line."""
+    """Text, first line, end line (numbers in the text) and two names of the long-enough runs to look up."""
     row, starts, ends, ids = block.lines()
     word_starts = block.words()[1]
     words = np.searchsorted(word_starts, ends) - np.searchsorted(word_starts, starts)
@@ -41,10 +43,14 @@ def _suffix_runs(block: Block, min_words: int) -> tuple[np.ndarray, ...]:
     real = np.flatnonzero(words > 0)
     row, number, ids, words = row[real], number[real], ids[real], words[real]
     total = np.concatenate([[0], np.cumsum(words)])
-    at = np.arange(len(row))
+    lines = np.arange(len(row))
     end = np.searchsorted(total, total[:-1] + min_words)  # one past the last line of the run
-    inside = np.flatnonzero(end <= np.searchsorted(row, row, side="right"))
-    at, end = at[inside], end[inside]
+    inside = end <= np.searchsorted(row, row, side="right")
+    start = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    new = start >= np.searchsorted(row, row)
+    new[new] = end[start[new]] <= lines[new]  # else it is also the shortest run from its start
+    pairs = np.flatnonzero((words[:-1] >= min_words) & (words[1:] >= min_words) & (row[:-1] == row[1:]))
+    at, end = np.concatenate([lines[inside], start[new], pairs]), np.concatenate([end[inside], lines[new] + 1, pairs + 2])
     length = end - at
     names, first, second = ids, np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
     power = 1

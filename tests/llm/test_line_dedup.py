@@ -11,6 +11,7 @@ LINES = ["a b", "c", "d e f", "", "  ", "g h", "c d e f g", "x\x0b"]
 
 
 def plain(rows, min_words):
+    """Deletes every run of enough words, however long, that occurs earlier without overlapping."""
     docs = sorted({row for row in rows if row[1] is not None}, key=lambda r: (r[0] is None, r[0] or 0))
     runs, first = [], {}
     for d, (_, text) in enumerate(docs):
@@ -23,7 +24,6 @@ def plain(rows, min_words):
                     run = tuple(line for _, line in real[a : b + 1])
                     runs.append((run, d, real[a][0], real[b][0] + 1))
                     first.setdefault(run, (d, real[b][0] + 1))
-                    break
     gone = {d: set() for d in range(len(docs))}
     for run, d, a, b in runs:
         if not (first[run][0] == d and a < first[run][1]):
@@ -49,3 +49,9 @@ def test_first_copy_of_a_passage_stays(spark):
     found = {r.doc_id: (r.text, r.gone) for r in drop_repeated_lines(documents(spark, rows), removed="gone").collect()}
     assert found == {1: (rows[0][1], []), 2: ("three", [1]), 3: (rows[2][1], [])}
     assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_short_last_lines_of_a_passage_go_too(spark):
+    passage = f"{sentence(6, 60)}\n{sentence(7, 5)}"
+    rows = [(1, passage), (2, f"{passage}\nown words"), (3, passage)]
+    assert {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, rows)).collect()} == {1: passage, 2: "own words", 3: ""}
