@@ -1,10 +1,9 @@
 """Finding benchmark items inside training texts, also when they were edited.
 
-Short word n-grams of the items are seeds. Of every few neighbouring n-grams the one
-that is rarest in the corpus is kept, so any stretch of an item keeps a seed, even if
-its passage is copied so often that none of its n-grams is rare. Where a text holds a
-seed, the item is aligned with the words around it by the Smith-Waterman algorithm,
-which tolerates replaced, missing and added words.
+All short word n-grams of the items are seeds, since nothing tells beforehand which of
+them an edited copy still has. Where a text holds a seed, the item is aligned with the
+words around it by the Smith-Waterman algorithm, which tolerates replaced, missing and
+added words. A copy without ``SEED_WORDS`` unchanged words in a row is not found.
 
 Items are taken in blocks of a bounded number of words. Each block is sent to all
 tasks, so any number of items is searched for, one pass over the texts per block.
@@ -27,8 +26,6 @@ from pyspark.sql import functions as F
 from storagebench.llm.text import Block, ngrams, text_blocks
 
 SEED_WORDS = 3
-#: Neighbouring n-grams of which the rarest is a seed.
-SEED_WINDOW = 4
 MIN_ITEM_WORDS = 8
 #: Least alignment score, as a share of an exact copy's.
 MIN_SCORE = 0.5
@@ -74,32 +71,6 @@ def _load(rows: list) -> Items | None:
     return Items(ids, words, np.searchsorted(row, np.arange(len(ids) + 1)), grams[order], places[order])
 
 
-def _keep_rarest(items: Items, docs: DataFrame) -> Items:
-    """Count all n-grams of the items in the corpus and keep the rarest of neighbours."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(items.grams), np.int64)
-        for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                row, _, _, words = block.words(fold_case=True)
-                counts += np.bincount(items.find(ngrams(row, words, SEED_WORDS)[1])[1], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
-
-    found = docs.select(F.col("text").cast("string")).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(len(items.grams), np.int64)
-    counts[found["gram"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    counts = counts[np.searchsorted(items.grams, items.grams)]  # equal n-grams were counted at the first
-    at_word = np.full(len(items.words), np.iinfo(np.int64).max)
-    at_word[items.places] = counts
-    kept = np.zeros(len(items.words), bool)
-    for a, b in zip(items.edges[:-1], items.edges[1:] - SEED_WORDS + 1):
-        windows = np.lib.stride_tricks.sliding_window_view(at_word[a:b], min(SEED_WINDOW, b - a))
-        kept[a + np.arange(len(windows)) + windows.argmin(axis=1)] = True
-    chosen = kept[items.places]
-    return Items(items.ids, items.words, items.edges, items.grams[chosen], items.places[chosen])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment scores of rows of word hashes, and the last passage word of each; zero pads items."""
     rows, width = passage.shape
@@ -159,14 +130,14 @@ def _search(block: Block, items: Items, min_score: float) -> dict[tuple[int, int
     return out
 
 
-def _blocks(benchmark: DataFrame, docs: DataFrame) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame) -> Iterator[Items]:
     text = F.col("text").cast("string")
     items = benchmark.select("item_id", text.alias("text")).where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     parts = total // BLOCK_WORDS + 1
     for part in range(parts):
         if loaded := _load(items.where(F.expr(f"pmod(xxhash64(text), {parts}) = {part}")).collect()):
-            yield _keep_rarest(loaded, docs)
+            yield loaded
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -192,7 +163,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
 
         return run
 
-    for items in _blocks(benchmark, docs):
+    for items in _blocks(benchmark):
         found = found.union(docs.select("doc_id", F.col("text").cast("string")).mapInArrow(search(items), shape))
     return found
 
@@ -212,6 +183,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
         return run
 
     left = docs
-    for items in _blocks(benchmark, docs):
+    for items in _blocks(benchmark):
         left = left.mapInArrow(clean(items), docs.schema)
     return left

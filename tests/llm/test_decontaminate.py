@@ -31,3 +31,11 @@ def test_copies_are_found_and_clean_texts_stay(spark):
     assert clean.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in clean.collect()) == sorted(i or 0 for i, _ in rows if i not in (50, 51, 52, 54))
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_copies_with_evenly_spaced_edits_are_found(spark):
+    items = [(i, sentence(400 + i, 40)) for i in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    spaced = lambda text, step, k: " ".join(f"new{k}" if i % step == k % step else word for i, word in enumerate(text.split()))
+    rows = [(i, f"{sentence(500 + i, 30)} {spaced(text, 4 + i % 3, i)} {sentence(600 + i, 30)}") for i, text in items]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, rows), benchmark).collect()} == {(i, i) for i, _ in items}
