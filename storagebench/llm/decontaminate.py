@@ -5,6 +5,9 @@ them an edited copy still has. Where a text holds a seed, the item is aligned wi
 words around it by the Smith-Waterman algorithm, which tolerates replaced, missing and
 added words. A copy without ``SEED_WORDS`` unchanged words in a row is not found.
 
+A text holds an item if the alignment reaches a share of an exact copy's score, or the
+score of ``EXCERPT_WORDS`` matching words, so that excerpts of long items count too.
+
 Items are taken in blocks of a bounded number of words. Each block is sent to all
 tasks, so any number of items is searched for, one pass over the texts per block.
 
@@ -29,6 +32,8 @@ SEED_WORDS = 3
 MIN_ITEM_WORDS = 8
 #: Least alignment score, as a share of an exact copy's.
 MIN_SCORE = 0.5
+#: An alignment that scores like so many matching words counts, however long the item is.
+EXCERPT_WORDS = 50
 BLOCK_WORDS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 _FILTER_BITS = np.uint64((1 << 24) - 1)
@@ -91,7 +96,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _search(block: Block, items: Items, min_score: float) -> dict[tuple[int, int], tuple[float, int, int]]:
-    """The best match of each (text, item): its score, and the first and end word around it."""
+    """The best match of each (text, item): its score, and its first and end word."""
     row, _, _, words = block.words(fold_case=True)
     first, grams = ngrams(row, words, SEED_WORDS)
     at, gram = items.find(grams)
@@ -123,10 +128,16 @@ def _search(block: Block, items: Items, min_score: float) -> dict[tuple[int, int
         right = np.where(real, words[np.minimum(place, len(words) - 1)], np.uint64(1))
         best, last = align(left, right)
         share = best / (MATCH * length[part])
-        for i in np.flatnonzero(share >= min_score).tolist():
+        hits = np.flatnonzero((share >= min_score) | (best >= MATCH * EXCERPT_WORDS))
+        if not len(hits):
+            continue
+        # Aligned backwards from its last word, a match ends at its first.
+        before = np.where(np.arange(wide) <= last[hits, None], right[hits], np.uint64(1))
+        first_word = wide - 1 - align(left[hits, ::-1], before[:, ::-1])[1]
+        for i, begin in zip(hits.tolist(), first_word.tolist()):
             k = part[i]
-            key, stop = (int(text[k]), int(item[k])), int(start[k] - text_start[k] + last[i] + 1)
-            out[key] = max(out.get(key, (0.0, 0, 0)), (float(share[i]), max(0, stop - int(length[k])), stop))
+            key, offset = (int(text[k]), int(item[k])), int(start[k] - text_start[k])
+            out[key] = max(out.get(key, (0.0, 0, 0)), (float(share[i]), offset + begin, offset + int(last[i]) + 1))
     return out
 
 
@@ -143,7 +154,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The benchmark items found in each text.
 
-    Returns ``doc_id``, ``item_id``, ``score`` (1 for an exact copy), and the words
+    Returns ``doc_id``, ``item_id``, ``score`` (1 for an exact copy; excerpts of long
+    items can be below ``min_score``), and the words
     ``first_word`` to ``end_word`` (exclusive) of the text that hold the match.
     """
     kinds = [frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (benchmark, "item_id"))]

@@ -39,3 +39,15 @@ def test_copies_with_evenly_spaced_edits_are_found(spark):
     spaced = lambda text, step, k: " ".join(f"new{k}" if i % step == k % step else word for i, word in enumerate(text.split()))
     rows = [(i, f"{sentence(500 + i, 30)} {spaced(text, 4 + i % 3, i)} {sentence(600 + i, 30)}") for i, text in items]
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, rows), benchmark).collect()} == {(i, i) for i, _ in items}
+
+
+def test_excerpts_of_long_items_are_found(spark):
+    words = sentence(700, 500).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    excerpt = lambda a, b: f"{sentence(701, 90)} {' '.join(words[a:b])} {sentence(702, 400)}"
+    rows = [(1, excerpt(0, 200)), (2, excerpt(150, 350)), (3, excerpt(440, 500)), (4, " ".join(words[300:400])), (5, excerpt(100, 120))]
+    docs = documents(spark, rows)
+    found = {r.doc_id: r for r in find_leaks(docs, benchmark).collect()}
+    assert set(found) == {1, 2, 3, 4}
+    assert abs(found[2].first_word - 90) < 5 and abs(found[2].end_word - 290) < 5
+    assert [r.doc_id for r in drop_leaks(docs, benchmark).collect()] == [5]
