@@ -1,6 +1,6 @@
 """Licence notices and their inheritance along paths, in a small made-up source tree."""
 
-from storagebench.llm.licenses import scan_licenses
+from storagebench.llm.licenses import NOTICES, scan_licenses
 from tests.llm.rows import sentence
 
 FILES = [
@@ -35,3 +35,37 @@ def test_own_notice_or_nearest_licence_file(spark):
         (10, None, None),
     ]
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+BSD = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. one\n2. two\n"
+NEITHER = "3. Neither the name of the Example Project nor the names of its contributors may be\nused to endorse or promote products derived from this software without specific\nprior written permission.\n"
+GNU = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version.\n"
+PERMISSION = next(text for name, text in NOTICES if name == "MIT" and text.startswith("Permission"))
+RELATIVES = [
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "Copyright 2020 Somebody\n" + GNU.format("General Public License", 2)),
+    ("GPL-3.0", "Copyright 2020 Somebody\n" + GNU.format("General Public License", 3)),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nPreamble"),
+    ("GPL-1.0-or-later", "This work is licensed under the GNU General Public License."),
+    ("LGPL-2.1", GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU.format("Lesser General Public License", 3)),
+    ("AGPL-3.0", GNU.format("Affero General Public License", 3)),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + NEITHER),
+    ("MIT-0", f"MIT No Attribution\n\n{PERMISSION}"),
+    ("MIT", f"MIT License\n\n{PERMISSION}"),
+    ("CC-BY-3.0", "Licensed under CC BY 3.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("MPL-1.1", "Licensed under the Mozilla Public License, Version 1.1."),
+    ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later"),
+    (None, "Licensed under the Apache License, Version 7.0."),
+]
+
+
+def test_relatives_are_told_apart(spark):
+    texts = [text for _, text in RELATIVES] + [sentence(k, 50) for k in range(200)]
+    files = spark.createDataFrame([(i, f"{i}/file.txt", text) for i, text in enumerate(texts)], "doc_id long, path string, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(files).collect()}
+    assert [(found[i], text) for i, (_, text) in enumerate(RELATIVES)] == RELATIVES
+    assert not any(found[i] for i in range(len(RELATIVES), len(texts)))
