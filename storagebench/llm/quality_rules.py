@@ -3,7 +3,8 @@
 Rolling hashes of several n-gram lengths mark the words that lie in n-grams a
 text repeats; the share of characters they cover, and the share inside repeated
 lines, tell generated or boilerplate text from prose. Texts that are mostly
-symbols or capitals fail as well.
+symbols or capitals fail as well; letters of all alphabets count, also of those
+without capitals.
 
 Defined results: a null or empty text has no words and fails; repeated rows are
 judged alike; other columns, whatever their names, play no part.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,6 @@ from storagebench.llm.text import Block, ngrams, repeated, text_blocks
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _CONTINUATION = (np.arange(256) & 0xC0) == 0x80
-_UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
-_LOWER = (np.arange(256) >= 97) & (np.arange(256) <= 122)
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean"
 
@@ -44,6 +44,28 @@ class Rules:
     max_upper_share: float = 0.50
 
 
+@cache
+def _letter_kinds() -> np.ndarray:
+    """For every code point: 2 for a capital, 1 for another letter, else 0."""
+    signs = np.arange(0x110000, dtype=np.uint32).view("U1")
+    return np.char.isalpha(signs).astype(np.uint8) * (1 + np.char.isupper(signs).astype(np.uint8))
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """The letter kind of each character of UTF-8 text, at its first byte."""
+    kinds = _letter_kinds()
+    found = np.where(data < 0x80, kinds[data], np.uint8(0))
+    first = np.flatnonzero(data >= 0xC0)
+    lead = data[first]
+    further = 1 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = (lead & (0x3F >> further)).astype(np.int64)
+    for k in (1, 2, 3):
+        longer = further >= k
+        code[longer] = code[longer] << 6 | data[np.minimum(first[longer] + k, len(data) - 1)] & 0x3F
+    found[first] = kinds[np.minimum(code, len(kinds) - 1)]
+    return found
+
+
 def _covered(starts: np.ndarray, n: int, total: int) -> np.ndarray:
     edge = np.zeros(total + 1, np.int64)
     edge[starts] += 1
@@ -81,9 +103,9 @@ def _measure(block: Block, rules: Rules) -> dict[str, np.ndarray]:
     kept &= share(np.bincount(line_row[again], line_chars, rows), word_chars) <= rules.max_line_coverage
 
     symbols = block.per_text(_SYMBOL[block.data])
-    upper, lower = block.per_text(_UPPER[block.data]), block.per_text(_LOWER[block.data])
+    letters = _letters(block.data)
     kept &= share(symbols, n_words) <= rules.max_symbols_per_word
-    kept &= share(upper, upper + lower) <= rules.max_upper_share
+    kept &= share(block.per_text(letters == 2), block.per_text(letters > 0)) <= rules.max_upper_share
     failed = (n_words < rules.min_words) | (100 * repeat_words > rules.max_repeat_percent * n_words)
     return {
         "n_words": n_words,

@@ -44,3 +44,12 @@ def test_verdict_by_kind_of_text(spark):
     assert kept.columns == docs.columns
     assert [r.doc_id for r in kept.collect()] == [1]
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_letters_of_all_alphabets_count(spark):
+    russian = "Весь день шёл дождь, поэтому мы остались дома и читали старые письма из USA, которые хранила тётя."
+    greek = "Έβρεχε όλη μέρα, οπότε μείναμε μέσα και διαβάσαμε τα παλιά γράμματα από τις USA που φύλαγε η θεία."
+    arabic = "أمطرت طوال اليوم لذلك بقينا في البيت وقرأنا الرسائل القديمة من USA التي احتفظت بها عمتي"
+    gothic = " ".join(chr(0x10330 + i) * 4 for i in range(12)) + " USA"
+    rows = [(1, russian), (2, greek), (3, arabic), (4, gothic), (5, russian.upper()), (6, greek.upper())]
+    assert [r.doc_id for r in keep_good(documents(spark, rows)).collect()] == [1, 2, 3, 4]
