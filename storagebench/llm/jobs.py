@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storagebench.llm import classifier, decontaminate, language_model, line_dedup, packing, quality_rules, simhash, token_store, warc
+from storagebench.llm import classifier, decontaminate, language_model, line_dedup, mixing, packing, quality_rules, simhash, token_store, warc
 from storagebench.sources.tables import read_table
 
 
@@ -62,3 +62,10 @@ def judge_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates it belongs to."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mixture takes from each document if the sources weigh 1, 2 and 3 in turn."""
+    sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
+    planned = mixing.plan_mixture(sizes, mixing.cycled_weights(sizes, (1, 2, 3)))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
