@@ -24,17 +24,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storagebench.llm.files import write_file
 from storagebench.llm.text import pack_integers, unpack_integers
-from storagebench.llm.tokens import default_tokenizer, word_encoder
+from storagebench.llm.tokens import default_tokenizer, release_words, word_encoder
 from storagebench.session import new_run_dir
 
 MAGIC = b"RVB1"
 IDS_PER_SHARD = 8 << 20
+#: Ids handled at once when shards are written and read.
+IDS_PER_BLOCK = 1 << 20
 #: Byte lengths of the four ids that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -105,26 +106,50 @@ def _by_frequency(summaries: DataFrame) -> np.ndarray:
     return ids.to_numpy(np.int64)
 
 
-def _shard(keys: list, rows: list[tuple[int, bytes, bytes]], kind: pa.DataType) -> bytes:
-    index = pa.record_batch({"doc_id": pa.array(keys, kind), "n_tokens": [n for n, _, _ in rows], "data_bytes": [len(d) for _, _, d in rows]})
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, index.schema) as stream:
-        stream.write_batch(index)
-    table, control = sink.getvalue().to_pybytes(), b"".join(c for _, c, _ in rows)
-    return b"".join([MAGIC, struct.pack("<QQ", len(table), len(control)), table, control, *(d for _, _, d in rows)])
+def _blocks(counts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut texts with so many ids each into rows of about a million ids."""
+    part = np.cumsum(counts) // IDS_PER_BLOCK
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    yield from zip(starts, [*starts[1:], len(counts)])
 
 
-def _lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest key of a partition."""
-    lowest = [pc.min(batch.column(0)) for batch in batches if batch.num_rows]
-    if lowest:
-        yield pa.RecordBatch.from_arrays([pa.array([min(x.as_py() for x in lowest)], lowest[0].type)], ["doc_id"])
+class _ShardWriter:
+    """Gathers encoded texts and writes them as files of the store."""
+
+    def __init__(self, folder: str, number: int, kind: pa.DataType):
+        self.folder, self.number, self.part = folder, number, 0
+        self.shape = pa.schema({"doc_id": kind, "n_tokens": pa.int64(), "data_bytes": pa.int64()})
+        self._clear()
+
+    def _clear(self) -> None:
+        self.index, self.control, self.data, self.held = [], [], [], 0
+
+    def add(self, keys: pa.Array, ranks: np.ndarray, edges: np.ndarray) -> None:
+        control, _, data, data_edges = encode_ranks(ranks, edges)
+        self.index.append(pa.record_batch([keys, pa.array(np.diff(edges)), pa.array(np.diff(data_edges))], schema=self.shape))
+        self.control.append(control.tobytes())
+        self.data.append(data.tobytes())
+        self.held += len(ranks)
+
+    def flush(self) -> pa.RecordBatch:
+        """Write what is held as one file and describe it."""
+        index = pa.Table.from_batches(self.index).combine_chunks()
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, self.shape) as stream:
+            stream.write_table(index)
+        table, size = sink.getvalue().to_pybytes(), sum(map(len, self.control))
+        name = f"shard-{self.number}-{self.part}.rvb"
+        write_file(f"{self.folder}/store", name, b"".join([MAGIC, struct.pack("<QQ", len(table), size), table, *self.control, *self.data]))
+        numbers = [self.number, self.part, len(index), self.held]
+        self.part += 1
+        self._clear()
+        return pa.RecordBatch.from_arrays([pa.array([name]), *(pa.array([n], pa.int64()) for n in numbers)], ["file", "range", "part", "docs", "n_ids"])
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 1, ids_per_shard: int = IDS_PER_SHARD) -> DataFrame:
     """Tokenize each row's ``text`` and write the store to the new folder ``folder``.
 
-    Returns one row per shard: ``file``, ``docs`` and ``n_ids``.
+    Returns one row per shard: ``file``, its place (``range``, then ``part``), ``docs`` and ``n_ids``.
     """
     spark = docs.sparkSession
     _tokenize(docs, tokenizer or default_tokenizer(), end_id).write.option("compression", "zstd").parquet(f"{folder}/tokens")
@@ -135,57 +160,27 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str | None = None, end_
     rank = np.zeros(int(vocabulary.max(initial=0)) + 1, np.uint32)
     rank[vocabulary] = np.arange(len(vocabulary))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = np.cumsum(batch.column(1).to_numpy()) >> 20  # about a million ids at a time
-            starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
-            for a, b in zip(starts, [*starts[1:], batch.num_rows]):
-                rows = batch.slice(a, b - a)
-                edges = np.concatenate([[0], np.cumsum(rows.column(1).to_numpy())])
-                sizes = np.diff(edges).tolist()
-                stored = (ids.as_buffer() for ids in rows.column(2))
-                ranks = rank[np.concatenate([unpack_integers(ids, f"u{ids.size // n}") for ids, n in zip(stored, sizes)])]
-                control, control_edges, data, data_edges = encode_ranks(ranks, edges)
-                cut = lambda values, at: pa.array([values[i:j].tobytes() for i, j in zip(at[:-1].tolist(), at[1:].tolist())], pa.binary())
-                columns = [rows.column(0), rows.column(1), cut(control, control_edges), cut(data, data_edges)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "control", "data"])
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, rows, at, part, held = [], [], None, 0, 0
-
-        def flush() -> pa.RecordBatch:
-            name = f"shard-{at:06d}-{part:06d}.rvb"
-            write_file(f"{folder}/store", name, _shard(keys, rows, kind))
-            found = pa.record_batch({"file": [name], "docs": pa.array([len(rows)], pa.int64()), "n_ids": pa.array([held], pa.int64())})
-            keys.clear(), rows.clear()
-            return found
-
+        release_words()
+        writer = None
         for batch in batches:
-            kind = batch.column(1).type
-            for shard, key, n, control, data in zip(*(column.to_pylist() for column in batch.columns)):
-                if rows and (shard != at or held + n > 2 * ids_per_shard):
-                    yield flush()
-                    part, held = (part + 1 if shard == at else 0), 0
-                elif shard != at:
-                    part = 0
-                at = shard
-                keys.append(key)
-                rows.append((n, control, data))
-                held += n
-        if rows:
-            yield flush()
+            if not batch.num_rows:
+                continue
+            keys, counts, texts = batch["doc_id"], batch["n"].to_numpy(), batch["ids"]
+            writer = writer or _ShardWriter(folder, batch["range"][0].as_py(), keys.type)
+            for a, b in _blocks(counts):
+                edges = np.concatenate([[0], np.cumsum(counts[a:b])])
+                packed = zip((ids.as_buffer() for ids in texts.slice(a, b - a)), counts[a:b].tolist())
+                writer.add(keys.slice(a, b - a), rank[np.concatenate([unpack_integers(ids, f"u{ids.size // n}") for ids, n in packed])], edges)
+                if writer.held > 2 * ids_per_shard:
+                    yield writer.flush()
+        if writer and writer.held:
+            yield writer.flush()
 
     # Ranges of doc_id that hold about ``ids_per_shard`` ids each.
     total = tokens.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    ranges = total // ids_per_shard + 1
-    kind_name = tokens.schema["doc_id"].dataType.simpleString()
-    spread = tokens.select("doc_id").where("doc_id is not null").repartitionByRange(ranges, "doc_id")
-    edges = sorted(r[0] for r in spread.mapInArrow(_lowest, f"doc_id {kind_name}").collect())[1:]
-    bounds = F.array(*map(F.lit, edges)).cast(f"array<{kind_name}>")
-    shard = F.size(F.filter(bounds, lambda edge: edge <= F.col("doc_id")))
-    coded = tokens.select("doc_id", "n", "ids").mapInArrow(encode, f"doc_id {kind_name}, n long, control binary, data binary")
-    ordered = coded.select(shard.alias("shard"), "*").repartition(ranges, "shard").sortWithinPartitions("shard", "doc_id", "n", "data")
-    manifest = ordered.mapInArrow(write, "file string, docs long, n_ids long")
+    ordered = tokens.select("doc_id", "n", "ids").repartitionByRange(total // ids_per_shard + 1, "doc_id").sortWithinPartitions("doc_id", "n", "ids")
+    manifest = ordered.withColumn("range", F.spark_partition_id()).mapInArrow(write, "file string, range long, part long, docs long, n_ids long")
     manifest.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
@@ -213,25 +208,27 @@ def _read(spark: SparkSession, folder: str, kind: str, shape: str, columns) -> D
         return spark.createDataFrame([], f"doc_id {kind}, start long, {shape}")
     id_of = np.frombuffer(vocabulary["content"], "<u4").astype(np.int32)
     manifest = spark.read.parquet(f"{folder}/manifest")
-    before = F.sum("n_ids").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))  # one row per shard
+    before = F.sum("n_ids").over(Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1))  # one row per shard
     starts = manifest.select("file", F.coalesce(before, F.lit(0)).alias("before"))
     contents = files.load(f"{folder}/store").select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_words()
         for batch in batches:
             for before, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shard = np.frombuffer(content.as_buffer(), np.uint8)
                 table_size, control_size = struct.unpack("<QQ", shard[4:20].tobytes())
                 index = pa.ipc.open_stream(shard[20 : 20 + table_size].tobytes()).read_all().combine_chunks()
-                control = shard[20 + table_size :][:control_size]
-                counts = index["n_tokens"].to_numpy()
-                slots = -(-counts // 4) * 4
-                used = np.arange(slots.sum()) - np.repeat(np.cumsum(slots) - slots, slots) < np.repeat(counts, slots)
-                ids = id_of[decode_ranks(control, shard[20 + table_size + control_size :], used)]
-                edges = np.concatenate([[0], np.cumsum(counts)])
-                keys = index["doc_id"].combine_chunks()
-                found = [keys, pa.array(edges[:-1] + before), *columns(ids, edges)]
-                yield pa.RecordBatch.from_arrays(found, names)
+                control, data = np.split(shard[20 + table_size :], [control_size])
+                keys, counts = index["doc_id"].combine_chunks(), index["n_tokens"].to_numpy()
+                groups = -(-counts // 4)  # control bytes of each text
+                control_edges, data_edges = (np.concatenate([[0], np.cumsum(sizes)]) for sizes in (groups, index["data_bytes"].to_numpy()))
+                for a, b in _blocks(counts):
+                    slots, edges = 4 * groups[a:b], np.concatenate([[0], np.cumsum(counts[a:b])])
+                    used = np.arange(slots.sum()) - np.repeat(np.cumsum(slots) - slots, slots) < np.repeat(counts[a:b], slots)
+                    ranks = decode_ranks(control[control_edges[a] : control_edges[b]], data[data_edges[a] : data_edges[b]], used)
+                    yield pa.RecordBatch.from_arrays([keys.slice(a, b - a), pa.array(edges[:-1] + before), *columns(id_of[ranks], edges)], names)
+                    before += int(edges[-1])
 
     names = ["doc_id", "start", *(part.split()[0] for part in shape.split(", "))]
     return contents.join(starts, "file").select("before", "content").mapInArrow(run, f"doc_id {kind}, start long, {shape}")

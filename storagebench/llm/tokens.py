@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import os
+import re
 from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
@@ -85,7 +86,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # control words inside a text are ordinary text
+        control = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # Words that may hold a control word, which the tokenizer tells by its case.
+        self._control = re.compile("|".join(control) or "(?!)", re.IGNORECASE)
         self._model = self._tokenizer.model
         (self._mark,) = self._ids_of(MARK)
         self._stops = {stop: self._ids_of(stop)[0] for stop in (".", ",")}
@@ -130,6 +133,7 @@ class WordEncoder:
             stem = word[:-1] if stop else word
             low = stem.lower()
             plain = stem.isascii() or ("Σ" not in stem and is_normalized("NFC", stem) and is_normalized("NFC", low))
+            plain = plain and (low.isalpha() or not self._control.search(low))
             own.append(low if self._regular and plain else stem)
             stops.append(self._stops[word[-1]] if stop else -1)
         self._number.new.clear()
@@ -173,3 +177,11 @@ class WordEncoder:
 def word_encoder(path: str) -> WordEncoder:
     """This worker's encoder for the tokenizer file at ``path``."""
     return WordEncoder(path)
+
+
+def release_words() -> None:
+    """Free the memory of this worker's encoder, for tasks that follow those that tokenize."""
+    if word_encoder.cache_info().currsize:
+        word_encoder.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
