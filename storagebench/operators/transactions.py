@@ -131,6 +131,29 @@ def latest_rows(df: DataFrame, n: int = 1) -> DataFrame:
     return ranked.select("rank", *TRANSACTION_COLUMNS)
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: rows, NULLs, distinct values and the rows of the commonest value.
+
+    One scan counts every value of every column: a grouping set per column keeps values
+    in their own type, and a value held by many rows shrinks to one row per task before
+    the shuffle. A table without rows still gives one row per column.
+    """
+    columns = df.columns
+    values = df.groupingSets([[c] for c in columns], *columns).agg(F.count("*").alias("_n"), F.grouping_id().alias("_set"))
+    known = F.greatest(*(F.col(f"`{c}`").isNotNull() for c in columns), F.lit(False))  # all other columns are NULL here
+    counts = values.groupBy("_set").agg(
+        F.sum("_n").alias("row_count"),
+        F.sum(F.when(~known, F.col("_n"))).alias("null_count"),
+        F.count_if(known).alias("distinct_count"),
+        F.max(F.when(known, F.col("_n"))).alias("top_value_count"),
+    )
+    last = len(columns) - 1
+    sets = [F.struct(F.lit(c).alias("column_name"), F.lit((1 << len(columns)) - 1 - (1 << (last - i))).cast("bigint").alias("_set")) for i, c in enumerate(columns)]
+    named = df.sparkSession.range(1).select(F.inline(F.array(*sets)))
+    filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count", "top_value_count")]
+    return named.join(counts, "_set", "left").select("column_name", *filled)
+
+
 # Reports ------------------------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storagebench.operators import batches as bt
 from storagebench.operators import messages as msg
+from storagebench.operators import overlaps as ov
 from storagebench.operators import telemetry as tm
 from storagebench.schemas import CPU_METRIC, DEFAULT_COLLECTED_AT, USAGE_METRICS
 from storagebench.session import new_run_dir, use_utc
@@ -84,6 +85,11 @@ def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.telemetry_coverage(_table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"))
 
 
+def job_overlaps(spark: SparkSession, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT) -> DataFrame:
+    """How many other jobs ran at the same time as each batch job, and for how long."""
+    return ov.job_overlaps(_table(spark, data_dir, "batches"), collected_at)
+
+
 def decode_trigger_messages(
     spark: SparkSession, data_dir: str, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -299,3 +305,21 @@ SELECT message_id, topic, publish_time, action, format, compression, execution_i
   error IS NULL AS valid, error
 FROM errors
 """
+
+JOB_OVERLAPS_SQL = """
+WITH timed AS (
+  SELECT row_number() OVER () AS n, batch_id, start_time AS s, coalesce(end_time, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS e FROM batches
+), jobs AS (
+  SELECT * FROM timed WHERE e > s
+), common AS (
+  SELECT a.n, greatest(a.s, b.s) AS lo, least(a.e, b.e) AS hi FROM jobs a JOIN jobs b ON a.n <> b.n AND a.s < b.e AND b.s < a.e
+), added AS (
+  SELECT n, greatest(0, epoch_us(hi) - greatest(epoch_us(lo), coalesce(max(epoch_us(hi)) OVER (
+    PARTITION BY n ORDER BY lo, hi ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) AS us
+  FROM common
+), totals AS (
+  SELECT n, count(*) AS others, sum(us) AS us FROM added GROUP BY n
+)
+SELECT batch_id, (epoch_us(e) - epoch_us(s)) / 1e6 AS run_sec, coalesce(others, 0) AS overlapping_jobs, coalesce(us, 0) / 1e6 AS overlap_sec
+FROM jobs LEFT JOIN totals USING (n)
+"""

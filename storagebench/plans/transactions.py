@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storagebench.operators import transactions as tx
+from storagebench.schemas import TRANSACTION_COLUMNS
 from storagebench.session import use_utc
 from storagebench.sources.tables import read_table
 
@@ -46,6 +47,11 @@ def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.distinct_row_count(_transactions(spark, data_dir))
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, distinct values and the commonest value's rows for each column of the extracted slice."""
+    return tx.column_profile(tx.extract_transactions(_transactions(spark, data_dir)))
+
+
 def block_concat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ``block_hash_number_time`` keys (concatenate-and-distinct action)."""
     return tx.block_concat_keys(_transactions(spark, data_dir))
@@ -257,3 +263,11 @@ DUPLICATE_TRANSACTIONS_SQL = """
 SELECT hash, count(*) AS copies, max(block_number) AS block_number
 FROM transactions GROUP BY hash HAVING count(*) > 1
 """
+
+COLUMN_PROFILE_SQL = f"WITH slice AS ({EXTRACT_TRANSACTIONS_SQL})" + " UNION ALL ".join(
+    f"""
+SELECT '{c}' AS column_name, (SELECT count(*) FROM slice) AS row_count, (SELECT count(*) FROM slice WHERE {c} IS NULL) AS null_count,
+  count(*) AS distinct_count, coalesce(max(n), 0) AS top_value_count
+FROM (SELECT count(*) AS n FROM slice WHERE {c} IS NOT NULL GROUP BY {c})"""
+    for c in TRANSACTION_COLUMNS
+)

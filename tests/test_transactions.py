@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
+from storagebench.operators.transactions import column_profile
 from storagebench.plans import extract as extract_jobs
 from storagebench.plans import round_trips as trip_jobs
 from storagebench.plans import transactions as jobs
@@ -18,6 +21,7 @@ CASES = [
     (jobs.monthly_summary, jobs.MONTHLY_SUMMARY_SQL),
     (jobs.monthly_group_count, jobs.MONTHLY_GROUP_COUNT_SQL),
     (jobs.distinct_row_count, jobs.DISTINCT_ROW_COUNT_SQL),
+    (jobs.column_profile, jobs.COLUMN_PROFILE_SQL),
     (jobs.block_concat_keys, jobs.BLOCK_CONCAT_KEYS_SQL),
     (jobs.latest_transactions, jobs.LATEST_TRANSACTIONS_SQL),
     (jobs.block_summary, jobs.BLOCK_SUMMARY_SQL),
@@ -34,3 +38,12 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same_rows(spark_rows(job(spark, d)), duck_rows(duck(d), sql))
+
+
+def test_column_profile_of_an_empty_slice_and_equal_numbers(spark):
+    shape = "text string, number decimal(10,2), flag boolean"
+    empty = column_profile(spark.createDataFrame([], shape)).collect()
+    assert sorted(tuple(r) for r in empty) == [("flag", 0, 0, 0, 0), ("number", 0, 0, 0, 0), ("text", 0, 0, 0, 0)]
+    rows = [("a", Decimal("1.5"), None), ("a ", Decimal("1.50"), None), ("A", None, None), (None, Decimal("0"), None), ("a", Decimal("1.5"), None)]
+    found = column_profile(spark.createDataFrame(rows, shape)).collect()
+    assert sorted(tuple(r) for r in found) == [("flag", 5, 5, 0, 0), ("number", 5, 1, 2, 3), ("text", 5, 1, 3, 2)]
