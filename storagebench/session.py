@@ -85,3 +85,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within its file system; ``target`` must not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path(target)) or not fs.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
