@@ -93,3 +93,10 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
     fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path(target)) or not fs.rename(path(source), path(target)):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, asked of the file system that serves them."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().toString() for found in fs.globStatus(hadoop_path) or ()]

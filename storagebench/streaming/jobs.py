@@ -25,7 +25,7 @@ from storagebench.operators import messages as msg
 from storagebench.operators import telemetry as tm
 from storagebench.operators import transactions as tx
 from storagebench.operators.metrics import latest_per_execution, latest_record_key
-from storagebench.schemas import WRITE_METRICS_SCHEMA, WRITE_STAGE
+from storagebench.schemas import READ_METRICS_SCHEMA, WRITE_METRICS_SCHEMA, WRITE_STAGE
 from storagebench.session import is_folder, new_run_dir, use_utc
 from storagebench.sources.metric_store import (
     TIMESTAMP_FORMAT,
@@ -240,7 +240,8 @@ def start_trigger_messages(
     The state keeps each message's earliest delivery, so a redelivery changes
     nothing and an earlier attempt arriving late replaces a later one. The
     sink appends a message only when it is new or its decoded row changed.
-    Invalid messages also go, with their reason, to ``{workdir}/store-quarantine``.
+    Invalid messages also go, with their reason, to ``{workdir}/store-quarantine``; one
+    that an earlier attempt makes valid later is released from there.
     """
     use_utc(spark)
     log = KeyedLog(f"{workdir}/store", ["message_id"])
@@ -249,11 +250,16 @@ def start_trigger_messages(
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         log.write_changes(batch, epoch_id)
-        quarantine.write_changes(batch.where(~F.col("valid")), epoch_id)
+        quarantine.write_changes(batch, epoch_id, enters=~F.col("valid"))
 
     return _start(decoded.writeStream.outputMode("update").foreachBatch(sink), f"{workdir}/checkpoint", trigger)
 
 
+def quarantined_messages(spark: SparkSession, workdir: str) -> DataFrame:
+    """The messages that are invalid now."""
+    return KeyedLog(f"{workdir}/store-quarantine", ["message_id"]).read(spark, MESSAGE_COLUMNS).where(~F.col("valid"))
+
+
 def stream_trigger_messages(
     spark: SparkSession, data_dir: str, workdir: str | None = None, landing: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -263,6 +269,77 @@ def stream_trigger_messages(
     return KeyedLog(f"{workdir}/store", ["message_id"]).read(spark, MESSAGE_COLUMNS)
 
 
+# Pairs of write and read records -----------------------------------------------------------
+
+RUN_PAIR_SCHEMA = """execution_id string, format string, compression string, write_end timestamp, read_end timestamp,
+    size_in_bytes bigint, write_duration_sec double, record_count bigint, read_total_duration_sec double"""
+
+
+def pair_records(writes: DataFrame, reads: DataFrame, within: str = "30 days") -> DataFrame:
+    """Each write record with the read records of its execution that ended up to ``within`` later.
+
+    On streams with watermarks on ``write_end`` and ``read_end``, the time range tells Spark
+    when a record can find no further partner, and its state is dropped.
+    """
+    same = F.col("w.execution_id") == F.col("r.execution_id")
+    later = F.expr(f"r.read_end >= w.write_end AND r.read_end <= w.write_end + INTERVAL {within}")
+    joined = writes.alias("w").join(reads.alias("r"), same & later)
+    return joined.select(
+        "w.execution_id", "format", "compression", "write_end", "read_end", "size_in_bytes", "write_duration_sec", "record_count", "read_total_duration_sec"
+    )
+
+
+def start_run_pairs(
+    spark: SparkSession,
+    writes: str,
+    reads: str,
+    workdir: str,
+    trigger: str | None = None,
+    max_files: int | None = None,
+    max_delay: str = "730 days",
+) -> tuple[StreamingQuery, ...]:
+    """Join write and read records as both arrive and append the pairs to ``{workdir}/store``.
+
+    Records may arrive in any order. One that ended more than ``max_delay`` before the
+    latest received may be too late for its partner; this bounds what the state keeps.
+    Records without an execution ID or an end time go to ``{workdir}/rejected-writes`` and
+    ``{workdir}/rejected-reads``.
+    """
+    use_utc(spark)
+    written = conform(read_stream(spark, writes, max_files), WRITE_METRICS_SCHEMA)
+    read = conform(read_stream(spark, reads, max_files), READ_METRICS_SCHEMA)
+    usable = F.col("execution_id").isNotNull() & F.col("job_end_time").isNotNull()
+    left = written.where(usable).select(
+        "execution_id", "format", "compression", F.col("job_end_time").alias("write_end"), "size_in_bytes", "write_duration_sec"
+    )
+    right = read.where(usable).select(
+        "execution_id", F.col("job_end_time").alias("read_end"), "record_count", F.col("total_duration_sec").alias("read_total_duration_sec")
+    )
+    pairs = pair_records(left.withWatermark("write_end", max_delay), right.withWatermark("read_end", max_delay))
+    queries = [_start(pairs.writeStream.format("parquet").option("path", f"{workdir}/store"), f"{workdir}/checkpoint", trigger)]
+    for name, records in (("writes", written), ("reads", read)):
+        rejected = records.where(~usable).writeStream.format("json").option("timestampFormat", TIMESTAMP_FORMAT)
+        queries.append(_start(rejected.option("path", f"{workdir}/rejected-{name}"), f"{workdir}/checkpoint-rejected-{name}", trigger))
+    return tuple(queries)
+
+
+def stream_run_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    writes: str | None = None,
+    reads: str | None = None,
+    max_files: int | None = None,
+    max_delay: str = "730 days",
+) -> DataFrame:
+    """Run the record join over the available input; return all pairs found so far."""
+    workdir = _workdir(spark, "stream-run-pairs", workdir)
+    writes = writes or table_path(data_dir, "process_data_metrics")
+    reads = reads or table_path(data_dir, "read_data_metrics")
+    _finish(*start_run_pairs(spark, writes, reads, workdir, max_files=max_files, max_delay=max_delay))
+    return spark.read.schema(RUN_PAIR_SCHEMA).parquet(f"{workdir}/store")
+
+
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
 MINUTE_USAGE_SQL = """
@@ -274,3 +351,10 @@ SELECT job_id, metric_type, date_trunc('minute', ts) AS window_start, count(*) A
   sum(value) AS sum_value, sum(value) / count(*) AS avg_value
 FROM pts GROUP BY job_id, metric_type, date_trunc('minute', ts)
 """
+
+RUN_PAIRS_SQL = """
+SELECT w.execution_id, w.format, w.compression, w.job_end_time AS write_end, r.job_end_time AS read_end, w.size_in_bytes,
+  w.write_duration_sec, r.record_count, r.total_duration_sec AS read_total_duration_sec
+FROM process_data_metrics w JOIN read_data_metrics r
+  ON w.execution_id = r.execution_id AND r.job_end_time >= w.job_end_time AND r.job_end_time <= w.job_end_time + INTERVAL 30 DAYS
+"""

@@ -10,10 +10,10 @@ snapshot plus only the epochs after it, pruned by the partition column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storagebench.session import path_exists
+from storagebench.session import glob_paths, path_exists
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,15 +41,22 @@ class KeyedLog:
         if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
             self.compact(batch.sparkSession, batch.columns)
 
-    def write_changes(self, batch: DataFrame, epoch_id: int) -> None:
+    def write_changes(self, batch: DataFrame, epoch_id: int, enters: Column | None = None) -> None:
         """Write only rows that differ from what the log holds for their keys.
 
         A key re-emitted with unchanged values adds nothing. Rows are compared
-        null-safely on every column, restricted to the batch's keys.
+        null-safely on every column, restricted to the batch's keys. With ``enters``,
+        a key comes into the log only with a row that meets this condition; from then
+        on all its changes are written.
         """
         spark = batch.sparkSession
         columns = batch.columns
         earlier = self._earlier(spark, columns, epoch_id)
+        if enters is not None:
+            entering = batch.where(enters)
+            if earlier is not None:
+                entering = entering.unionByName(batch.where(~enters).join(earlier.select(*self.keys), self.keys, "left_semi").select(*columns))
+            batch = entering
         if earlier is not None:
             keys = batch.select(*self.keys).distinct()
             known = earlier.join(keys, self.keys, "left_semi").select(*columns).distinct()
@@ -109,20 +116,28 @@ class KeyedLog:
         return newest
 
 
+def _complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Epochs whose files have all arrived: Spark marks a folder when its write is committed."""
+    return sorted(int(marker.rsplit("/", 2)[1].removeprefix("epoch=")) for marker in glob_paths(spark, f"{path}/epoch=*/_SUCCESS"))
+
+
 def write_version(path: str):
     """A ``foreachBatch`` function that writes each batch as a new version of the table at ``path``.
 
-    A version appears when it is complete, so readers never find the table missing or half written.
+    Readers take the newest complete version, so they never find the table missing or
+    half written. A batch that is replayed leaves a version that is already complete.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        if epoch_id not in _complete_versions(batch.sparkSession, path):
+            batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     return write
 
 
 def newest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The last version written by ``write_version``."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("epoch")).first()[0]
-    return versions.where(F.col("epoch").eqNullSafe(F.lit(newest))).drop("epoch")
+    """The last complete version written by ``write_version``."""
+    versions = _complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete version below {path}")
+    return spark.read.parquet(f"{path}/epoch={versions[-1]}")

@@ -86,6 +86,85 @@ def test_late_redelivery_appends_nothing(spark):
     assert [r["message_id"] for r in quarantined.collect()] == ["m2"]
 
 
+def test_message_that_becomes_valid_leaves_quarantine(spark):
+    # Made-up messages for the test: a broken second attempt arrives before the sound first one.
+    folder, workdir = tempfile.mkdtemp(prefix="storagebench-stream-"), tempfile.mkdtemp(prefix="storagebench-work-")
+    schema = "message_id string, topic string, publish_time timestamp, data string, delivery_attempt bigint"
+    sound = "eyJmb3JtYXQiOiAib3JjIn0="  # {"format": "orc"}
+    _add_file(spark, folder, "m", 0, schema, [("m1", "process-data-topic", None, "?", 2), ("m2", "process-data-topic", None, "?", 1)])
+    sj.stream_trigger_messages(spark, folder, workdir=workdir, landing=folder)
+    assert {r.message_id for r in sj.quarantined_messages(spark, workdir).collect()} == {"m1", "m2"}
+    _add_file(spark, folder, "m", 1, schema, [("m1", "process-data-topic", None, sound, 1), ("m3", "process-data-topic", None, sound, 1)])
+    sj.stream_trigger_messages(spark, folder, workdir=workdir, landing=folder)
+    assert {r.message_id for r in sj.quarantined_messages(spark, workdir).collect()} == {"m2"}
+
+
+def test_readers_take_the_newest_complete_version(spark, tmp_path):
+    from storagebench.streaming.stores import newest_version, write_version
+
+    path = str(tmp_path / "table")
+    write = write_version(path)
+    with pytest.raises(FileNotFoundError):
+        newest_version(spark, path)
+    for epoch in range(11):
+        write(spark.createDataFrame([(epoch,)], "v long"), epoch)
+    (tmp_path / "table" / "epoch=10" / "_SUCCESS").unlink()  # as if its files were still arriving
+    assert newest_version(spark, path).collect() == [(9,)]
+    write(spark.createDataFrame([(99,)], "v long"), 9)  # replayed: the complete version stays
+    assert newest_version(spark, path).collect() == [(9,)]
+    write(spark.createDataFrame([(10,)], "v long"), 10)
+    assert newest_version(spark, path).collect() == [(10,)]
+
+
+@pytest.mark.parametrize("order", ["job_end_time DESC", "job_end_time", "execution_id"])
+def test_run_pairs_equal_the_batch_join_after_a_restart(spark, order):
+    writes, write_chunks = _split(spark, "process_data_metrics", 3, order)
+    reads, read_chunks = _split(spark, "read_data_metrics", 3, order)
+    workdir = tempfile.mkdtemp(prefix="storagebench-work-")
+    run = lambda: sj.stream_run_pairs(spark, data_dir("odd"), workdir, writes, reads, max_files=1)
+    _add_file(spark, writes, "process_data_metrics", 0, *write_chunks[0])
+    _add_file(spark, writes, "process_data_metrics", 1, *write_chunks[1])
+    _add_file(spark, reads, "read_data_metrics", 0, *read_chunks[2])
+    run()
+    _add_file(spark, writes, "process_data_metrics", 2, *write_chunks[2])
+    _add_file(spark, reads, "read_data_metrics", 1, *read_chunks[0])
+    _add_file(spark, reads, "read_data_metrics", 2, *read_chunks[1])
+    found = spark_rows(run())
+    assert found and found == duck_rows(duck(data_dir("odd")), sj.RUN_PAIRS_SQL)
+    assert_same_rows(spark_rows(run()), found)  # nothing new, nothing twice
+    source = spark.read.parquet(f"{data_dir('odd')}/read_data_metrics.parquet")
+    unusable = source.where("execution_id IS NULL OR job_end_time IS NULL").count()
+    assert spark.read.schema(source.schema).json(f"{workdir}/rejected-reads").count() == unusable
+
+
+def test_run_pairs_state_is_bounded(spark, tmp_path):
+    """Made-up records: the state forgets those that can no longer find a partner."""
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from storagebench.schemas import READ_METRICS_SCHEMA, WRITE_METRICS_SCHEMA
+
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    writes, reads = str(tmp_path / "w"), str(tmp_path / "r")
+
+    def add(folder, schema, n, ids, days):
+        nullable = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+        rows = [{"execution_id": i, "job_end_time": day + dt.timedelta(days=days)} for i in ids]
+        _add_file(spark, folder, "records", n, nullable, rows)
+
+    left = []
+    for n, days in enumerate((0, 50, 100, 150)):
+        add(writes, WRITE_METRICS_SCHEMA, n, [f"{n}-{i}" for i in range(10)], days)
+        add(reads, READ_METRICS_SCHEMA, n, [f"{n}-{i}" for i in range(5)], days + 1)
+        queries = sj.start_run_pairs(spark, writes, reads, str(tmp_path / "work"), max_delay="10 days")
+        for query in queries:
+            query.awaitTermination()
+        left.append(queries[0].lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert spark.read.parquet(str(tmp_path / "work" / "store")).count() == 20
+    assert max(left) <= 45 and left[-1] < 60 - 15
+
+
 def test_continuous_trigger_picks_up_new_files(spark):
     import time
 
