@@ -17,6 +17,23 @@ def range_parts(df: DataFrame, *order: str) -> DataFrame:
     return cut_lineage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
 
 
+def with_next(df: DataFrame, keys: list[str], order: str, out_col: str) -> DataFrame:
+    """Add the next higher ``order`` value among the rows with equal ``keys``, NULL for the last.
+
+    Rows are ranged by keys and order, so a key with very many rows is spread over several
+    ranges; the first row of the next range continues it. (keys, order) must be unique.
+    """
+    parts = range_parts(df, *keys, order)
+    firsts = parts.groupBy("_part").agg(F.min(F.struct(*keys, order)).alias("_first"))
+    after = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_after"))  # one row per range
+    goes_on = F.lit(True)
+    for key in keys:
+        goes_on = goes_on & F.col(key).eqNullSafe(F.col(f"_after.{key}"))
+    following = F.lead(order).over(Window.partitionBy("_part", *keys).orderBy(order))
+    found = F.coalesce(following, F.when(goes_on, F.col(f"_after.{order}")))
+    return parts.join(after, "_part").select(*df.columns, found.alias(out_col))
+
+
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values when even).
 

@@ -9,6 +9,7 @@ from storagebench.operators import batches as bt
 from storagebench.operators import messages as msg
 from storagebench.operators import overlaps as ov
 from storagebench.operators import telemetry as tm
+from storagebench.operators.triggers import match_triggers_to_jobs as match_triggers
 from storagebench.schemas import CPU_METRIC, DEFAULT_COLLECTED_AT, USAGE_METRICS
 from storagebench.session import new_run_dir, use_utc
 from storagebench.sources.tables import read_table
@@ -90,6 +91,22 @@ def job_overlaps(spark: SparkSession, data_dir: str, collected_at: str = DEFAULT
     return ov.job_overlaps(_table(spark, data_dir, "batches"), collected_at)
 
 
+def job_usage_by_phase(spark: SparkSession, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT) -> DataFrame:
+    """Usage of each batch job before its start, while running and after its end."""
+    return tm.job_usage_by_phase(_table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"), collected_at)
+
+
+def job_core_seconds(spark: SparkSession, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT) -> DataFrame:
+    """Core-seconds and time-weighted mean cores of each batch job."""
+    return tm.job_core_seconds(_table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"), collected_at)
+
+
+def match_triggers_to_jobs(spark: SparkSession, data_dir: str, max_wait: float = 600) -> DataFrame:
+    """The message that started each write job, and messages that started none."""
+    decoded = msg.decode_messages(_table(spark, data_dir, "trigger_messages"))
+    return match_triggers(decoded, _table(spark, data_dir, "batches"), max_wait)
+
+
 def decode_trigger_messages(
     spark: SparkSession, data_dir: str, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -323,3 +340,53 @@ WITH timed AS (
 SELECT batch_id, (epoch_us(e) - epoch_us(s)) / 1e6 AS run_sec, coalesce(others, 0) AS overlapping_jobs, coalesce(us, 0) / 1e6 AS overlap_sec
 FROM jobs LEFT JOIN totals USING (n)
 """
+
+JOB_USAGE_BY_PHASE_SQL = f"""
+WITH pts AS ({FLATTEN_METRIC_POINTS_SQL}),
+jobs AS (
+  SELECT batch_id, coalesce(create_time, start_time) AS lo, coalesce(start_time, create_time) AS b, end_time AS e FROM batches
+), placed AS (
+  SELECT batch_id, metric_type, value,
+    CASE WHEN ts < b THEN 'before_start' WHEN e IS NULL OR ts <= e THEN 'running' ELSE 'after_end' END AS phase
+  FROM pts JOIN jobs ON job_id = batch_id
+  WHERE ts >= lo AND ts <= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND metric_type IN ('spark.batch/job/yarn_cpu_usage',
+    'spark.batch/job/executor/total_vcore_seconds', 'spark.batch/job/task/total_vcore_seconds')
+)
+SELECT batch_id, phase, coalesce(avg(value) FILTER (WHERE metric_type = 'spark.batch/job/yarn_cpu_usage'), 0) AS avg_cpu_usage_cores,
+  coalesce(sum(value) FILTER (WHERE metric_type = 'spark.batch/job/executor/total_vcore_seconds'), 0) AS total_executor_vcore_seconds,
+  coalesce(sum(value) FILTER (WHERE metric_type = 'spark.batch/job/task/total_vcore_seconds'), 0) AS total_task_vcore_seconds
+FROM placed GROUP BY batch_id, phase
+"""
+
+JOB_CORE_SECONDS_SQL = f"""
+WITH pts AS ({FLATTEN_METRIC_POINTS_SQL}),
+jobs AS (
+  SELECT row_number() OVER () AS n, batch_id, start_time AS b, coalesce(end_time, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS e FROM batches
+), held AS (
+  SELECT job_id, ts, max(value) AS v, lead(ts) OVER (PARTITION BY job_id, resource_id ORDER BY ts) AS nxt
+  FROM pts WHERE metric_type = 'spark.batch/job/yarn_cpu_usage' GROUP BY job_id, resource_id, ts
+), used AS (
+  SELECT n, sum(v * greatest(0, epoch_us(least(coalesce(nxt, e), e)) - epoch_us(greatest(ts, b))) / 1e6) AS cs
+  FROM jobs JOIN held ON job_id = batch_id GROUP BY n
+)
+SELECT batch_id, (epoch_us(e) - epoch_us(b)) / 1e6 AS run_sec, coalesce(cs, 0) AS core_seconds,
+  coalesce(cs, 0) / ((epoch_us(e) - epoch_us(b)) / 1e6) AS avg_cores
+FROM jobs LEFT JOIN used USING (n) WHERE e > b
+"""
+
+MATCH_TRIGGERS_TO_JOBS_SQL = f"""
+WITH triggers AS (
+  SELECT format, message_id, publish_time FROM ({DECODE_TRIGGER_MESSAGES_SQL}) WHERE valid AND action = 'write'
+), jobs AS (
+  SELECT row_number() OVER () AS n, batch_id, lower(regexp_extract(batch_id, '^process-data-(.*)-[^-]*$', 1)) AS format, create_time
+  FROM batches WHERE regexp_matches(batch_id, '^process-data-(.*)-[^-]*$') AND create_time IS NOT NULL
+), matched AS (
+  SELECT n, j.batch_id, j.format, t.message_id, t.publish_time, (epoch_us(create_time) - epoch_us(publish_time)) / 1e6 AS wait_sec
+  FROM jobs j LEFT JOIN triggers t ON j.format = t.format AND publish_time <= create_time AND publish_time >= create_time - INTERVAL 600 SECONDS
+  QUALIFY row_number() OVER (PARTITION BY n ORDER BY publish_time DESC NULLS LAST, message_id DESC) = 1
+)
+SELECT * EXCLUDE (n) FROM matched
+UNION ALL
+SELECT NULL, format, message_id, publish_time, NULL FROM triggers
+WHERE message_id NOT IN (SELECT message_id FROM matched WHERE message_id IS NOT NULL)
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storagebench.operators import transactions as tx
+from storagebench.operators.sketches import distinct_counts, store_months
 from storagebench.schemas import TRANSACTION_COLUMNS
-from storagebench.session import use_utc
+from storagebench.session import new_run_dir, use_utc
 from storagebench.sources.tables import read_table
 
 
@@ -52,6 +53,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.column_profile(tx.extract_transactions(_transactions(spark, data_dir)))
 
 
+def monthly_distinct_store(
+    spark: SparkSession, data_dir: str, store: str | None = None, months: list[str] | None = None
+) -> DataFrame:
+    """Distinct values per month and column, in the month and up to it, from stored summaries.
+
+    With ``store``, the summaries of ``months`` (by default all) are added to those already there.
+    """
+    store = store or new_run_dir(spark, "monthly-distinct")
+    store_months(_transactions(spark, data_dir), store, months)
+    return distinct_counts(spark, store)
+
+
 def block_concat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ``block_hash_number_time`` keys (concatenate-and-distinct action)."""
     return tx.block_concat_keys(_transactions(spark, data_dir))
