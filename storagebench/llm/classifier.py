@@ -31,6 +31,8 @@ REPEATS = 4
 RANK = 64
 NEIGHBOURS = 25
 THRESHOLD = 0.3
+#: Texts whose features are held at once (about 16 kB each).
+BLOCK_ROWS = 2048
 
 
 def features(block: Block) -> np.ndarray:
@@ -108,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbour
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), rows=BLOCK_ROWS):
                 terms = features(block).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, block.rows), pa.array([t.tobytes() for t in terms], pa.binary())], ["label", "terms"])
                 row += block.rows
@@ -124,7 +126,7 @@ def score_quality(docs: DataFrame, model: Neighbours, threshold: float = THRESHO
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), rows=BLOCK_ROWS):
                 score = np.concatenate([model.score(part) for part in np.array_split(features(block), block.rows // 512 + 1)])
                 keys = batch.column(0).slice(block.first_row, block.rows)
                 yield pa.RecordBatch.from_arrays([keys, pa.array(score.astype(float)), pa.array((score >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])

@@ -11,9 +11,13 @@ score of ``EXCERPT_WORDS`` matching words, so that excerpts of long items count
 Items are taken in blocks of a bounded number of words. Each block is sent to all
 tasks, so any number of items is searched for, one pass over the texts per block.
 
-Defined results: A-Z match a-z; null and empty texts hold no item; items of fewer than
-``MIN_ITEM_WORDS`` words cannot be told from chance and are not searched for; equal
-item texts count as one item, the one with the smallest ``item_id``.
+Short items occur by chance when they are edited, so those of fewer than
+``MIN_ITEM_WORDS`` words must be there word for word, and those of fewer than
+``SEED_WORDS`` words must be the whole text.
+
+Defined results: A-Z match a-z; null and empty texts hold no item; items without a word
+are not searched for; equal item texts count as one item, the one with the smallest
+``item_id``.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from pyspark.sql import functions as F
 from storagebench.llm.text import Block, ngrams, text_blocks
 
 SEED_WORDS = 3
+#: Shorter items are not searched for in edited form.
 MIN_ITEM_WORDS = 8
 #: Least alignment score, as a share of an exact copy's.
 MIN_SCORE = 0.5
@@ -48,12 +53,15 @@ class Items:
     edges: np.ndarray
     grams: np.ndarray  # sorted hashes
     places: np.ndarray  # first word of each n-gram, in the order of ``grams``
+    tiny: dict[tuple[int, ...], int]  # place in ``ids`` of each item too short for an n-gram, by its words
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indexes into ``hashes`` and into ``grams`` of the first equal n-gram."""
         if not hasattr(self, "_filter"):
             self._filter = np.zeros(int(_FILTER_BITS) + 1, bool)
             self._filter[self.grams & _FILTER_BITS] = True
+        if not len(self.grams):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         maybe = np.flatnonzero(self._filter[hashes & _FILTER_BITS])
         at = np.searchsorted(self.grams, hashes[maybe])
         same = np.flatnonzero(self.grams[np.minimum(at, len(self.grams) - 1)] == hashes[maybe])
@@ -66,14 +74,18 @@ def _load(rows: list) -> Items | None:
         return None
     row = np.concatenate([first + row for first, row, *_ in parts])
     words = np.concatenate([hashes for *_, hashes in parts])
-    long_enough = np.bincount(row, minlength=len(rows)) >= MIN_ITEM_WORDS
-    words, row = words[long_enough[row]], (np.cumsum(long_enough) - 1)[row[long_enough[row]]]
-    if not len(words):
+    length = np.bincount(row, minlength=len(rows))
+    seeded = length >= SEED_WORDS
+    few = np.flatnonzero((length > 0) & ~seeded)
+    edges = np.searchsorted(row, np.arange(len(rows) + 1))
+    tiny = {tuple(words[edges[i] : edges[i + 1]].tolist()): int(seeded.sum()) + k for k, i in enumerate(few.tolist())}
+    words, row = words[seeded[row]], (np.cumsum(seeded) - 1)[row[seeded[row]]]
+    if not len(words) and not tiny:
         return None
     places, grams = ngrams(row, words, SEED_WORDS)
     order = np.argsort(grams, kind="stable")
-    ids = [r["item_id"] for r, kept in zip(rows, long_enough) if kept]
-    return Items(ids, words, np.searchsorted(row, np.arange(len(ids) + 1)), grams[order], places[order])
+    ids = [rows[i]["item_id"] for i in [*np.flatnonzero(seeded).tolist(), *few.tolist()]]
+    return Items(ids, words, np.searchsorted(row, np.arange(seeded.sum() + 1)), grams[order], places[order], tiny)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +110,17 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _search(block: Block, items: Items, min_score: float) -> dict[tuple[int, int], tuple[float, int, int]]:
     """The best match of each (text, item): its score, and its first and end word."""
     row, _, _, words = block.words(fold_case=True)
+    out: dict[tuple[int, int], tuple[float, int, int]] = {}
+    if items.tiny:
+        edges = np.searchsorted(row, np.arange(block.rows + 1))
+        for i in np.flatnonzero(np.diff(edges) < SEED_WORDS).tolist():
+            item = items.tiny.get(tuple(words[edges[i] : edges[i + 1]].tolist()))
+            if item is not None:
+                out[i, item] = (1.0, 0, int(edges[i + 1] - edges[i]))
     first, grams = ngrams(row, words, SEED_WORDS)
     at, gram = items.find(grams)
+    if not len(at):
+        return out
     times = np.searchsorted(items.grams, items.grams[gram], side="right") - gram
     at = np.repeat(first[at], times)
     place = items.places[np.repeat(gram, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
@@ -115,7 +136,6 @@ def _search(block: Block, items: Items, min_score: float) -> dict[tuple[int, int
     text_start, text_end = np.searchsorted(row, text), np.searchsorted(row, text, side="right")
     start = np.maximum(text_start + cell * half - half // 2, text_start)
     end = np.minimum(text_start + (cell + 1) * half + length + half // 2, text_end)
-    out: dict[tuple[int, int], tuple[float, int, int]] = {}
     order = np.argsort(length, kind="stable")
     while len(order):
         widest = int((end - start)[order[:256]].max(initial=1))
@@ -128,7 +148,8 @@ def _search(block: Block, items: Items, min_score: float) -> dict[tuple[int, int
         right = np.where(real, words[np.minimum(place, len(words) - 1)], np.uint64(1))
         best, last = align(left, right)
         share = best / (MATCH * length[part])
-        hits = np.flatnonzero((share >= min_score) | (best >= MATCH * EXCERPT_WORDS))
+        least = np.where(length[part] < MIN_ITEM_WORDS, 1.0, min_score)
+        hits = np.flatnonzero((share >= least) | (best >= MATCH * EXCERPT_WORDS))
         if not len(hits):
             continue
         # Aligned backwards from its last word, a match ends at its first.

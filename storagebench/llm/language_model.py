@@ -10,8 +10,8 @@ join the estimates afterwards.
 The n-gram table grows with the corpus and is never in one place. Texts are kept in
 batches; each batch asks for the counts of its distinct n-grams, sent in one packet per
 range of n-gram hashes, and gets them back in the same order. What is shuffled is thus
-at most one hash per distinct n-gram of a batch, and a frequent n-gram costs no more
-than a rare one.
+at most one hash per distinct n-gram of a batch. A frequent n-gram costs one entry for
+every batch of a few megabytes that holds it, and these meet in one task.
 
 Defined results: a null or empty text is the end token alone; repeated rows are counted
 as often as they occur and scored alike; if nothing is learned from, all words are

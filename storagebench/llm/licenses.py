@@ -299,6 +299,7 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, mi
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     top = F.struct("similarity", F.struct(F.col("license"), F.col("path")).alias("file"))
     licensed = own.where(F.col("license").isNotNull() & name.rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(F.max(top).alias("top"))
+    licensed = cut_lineage(licensed)  # stored, so the join can be split at directories that many files lie below
     folders = own.where("path is not null").select(folder.alias("folder")).distinct()
     steps = F.expr("transform(sequence(0, size(split(folder, '/'))), n -> struct(n as depth, array_join(slice(split(folder, '/'), 1, n), '/') as above))")
     above = folders.select("folder", F.explode(steps).alias("s")).select("folder", "s.depth", "s.above")

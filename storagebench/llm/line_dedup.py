@@ -3,17 +3,21 @@
 Lines become ids, and each text a sequence of them. Prefix doubling names every run
 of 1, 2, 4, ... lines from the names of its two halves, so two suffixes have the same
 name at a length exactly if they agree on that many lines. A run of any length has the
-names of the two overlapping powers of two that cover it. For each line, the shortest
-runs with enough words that start and that end there are looked up: suffixes that share
-a run are an interval of the suffix array whose longest common prefix is at least that
-long. Only membership in an interval matters here, so intervals are found by grouping,
-not by a global sort. The first member stays, and the run is deleted at all others. Each
-line of a longer repeated run has enough words from the run's start up to it, or lies in
-the shortest run at that start, so maximal runs go as a whole. Two neighbouring lines
-that each have enough words are looked up as a pair too, for the blank lines between them.
-
-Names are fingerprints of content, which every task derives by itself; the corpus is
-shuffled once by run and once by document.
+names of the two overlapping powers of two that cover it.
+
+The suffixes of all texts are sorted across tasks, as deep as it takes to hold enough
+words, and equal ones by their place in the corpus. Neighbours that agree have a common
+prefix of enough words; a stretch of them is an interval of the suffix array. Its first
+suffix is the earliest copy and stays, and the run is deleted at all others. A hot
+passage fills several ranges of the sort; a table with two rows per range joins them up.
+
+To reach the last lines of a repeated run too, the same is done for the runs that end at
+each line. Each line of a longer repeated run has enough words from the run's start up to
+it, or lies in the shortest run at that start, so maximal runs go as a whole. Two
+neighbouring lines that each have enough words are looked up as a pair too, for the blank
+lines between them.
+
+Names are fingerprints of content, which every task derives by itself.
 
 Defined results: lines without a word are kept and skipped when runs are compared;
 null texts stay null; rows equal in ``doc_id`` and text count as one document; texts
@@ -26,10 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storagebench.llm.text import Block, mix, text_blocks
+from storagebench.operators.aggregates import range_parts
 
 MIN_WORDS = 50
 
@@ -87,10 +92,16 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     shape = f"doc_key long, doc_id {kind}, first_line int, end_line int, a long, b long"
     runs = docs.select(_key(docs).alias("doc_key"), "doc_id", F.col("text").cast("string")).mapInArrow(run, shape)
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc_key", "first_line", "end_line")
-    intervals = runs.groupBy("a", "b").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").select("a", "b", "kept")
+    own = ["last", "doc_id", "doc_key", "first_line", "end_line"]
+    suffixes = range_parts(runs.withColumn("last", F.col("doc_id").isNull()), "a", "b", *own)
+    above = Window.partitionBy("_part", "a", "b").orderBy(*own).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = suffixes.withColumn("kept", F.first(F.struct(*own)).over(above))
+    edge = F.struct("a", "b", "kept")
+    edges = placed.groupBy("_part").agg(F.min(edge).alias("low"), F.max(edge).alias("high")).select(F.inline(F.array("low", "high")))
+    earliest = edges.groupBy("a", "b").agg(F.min("kept").alias("earliest"))  # at most two rows per range
+    found = placed.join(F.broadcast(earliest), ["a", "b"], "left").withColumn("kept", F.coalesce("earliest", "kept"))
     overlaps = (F.col("doc_key") == F.col("kept.doc_key")) & (F.col("first_line") < F.col("kept.end_line"))
-    return runs.join(intervals, ["a", "b"]).where(~overlaps).select("doc_key", "first_line", "end_line")
+    return found.where(~overlaps).select("doc_key", "first_line", "end_line")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, removed: str | None = None) -> DataFrame:
@@ -98,15 +109,18 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, removed: st
 
     ``removed`` names an additional column for the numbers (from 0) of the lines deleted.
     """
-    runs = repeated_runs(docs, min_words)
-    cuts = runs.groupBy("doc_key").agg(F.collect_set(F.struct("first_line", "end_line")).alias("runs"))
-    gone = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first_line"], r["end_line"] - 1)))))
-    cuts = cuts.select(F.col("doc_key").alias("_cut_key"), gone.alias("_cut_lines"))
-    joined = docs.join(cuts, _key(docs) == F.col("_cut_key"), "left")
-    lines = F.split(docs["text"], "\n", -1)
-    left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(F.col("_cut_lines"), i)), "\n")
-    text = F.when(F.col("_cut_lines").isNull(), docs["text"]).otherwise(left)
-    kept = [text.alias("text") if name == "text" else docs[f"`{name}`"] for name in docs.columns]
+    runs = repeated_runs(docs, min_words).groupBy("doc_key").agg(F.collect_set(F.struct("first_line", "end_line")).alias("runs"))
+    lines = F.flatten(F.transform("runs", lambda r: F.sequence(r["first_line"], r["end_line"] - 1)))
+    gone = runs.select("doc_key", F.array_sort(F.array_distinct(lines)).alias("gone"))
+    # One flag per line up to the last deleted one, so that a text is cut in a single pass.
+    before = lambda i: F.coalesce(F.get("gone", i - 1), F.lit(-1))
+    flags = F.flatten(F.transform("gone", lambda line, i: F.concat(F.array_repeat(F.lit(False), line - before(i) - 1), F.array(F.lit(True)))))
+    cuts = gone.select(F.col("doc_key").alias("cut_key"), "gone", flags.alias("flags"))
+    whole = docs.select(_key(docs).alias("doc_key"), F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    joined = whole.join(cuts, F.col("doc_key") == F.col("cut_key"), "left")
+    left = F.array_join(F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.coalesce(F.get("flags", i), F.lit(False))), "\n")
+    text = F.when(F.col("flags").isNull(), F.col("row.text")).otherwise(left)
+    kept = [text.alias("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns]
     if removed:
-        kept.append(F.coalesce("_cut_lines", F.array().cast("array<int>")).alias(removed))
+        kept.append(F.coalesce("gone", F.array().cast("array<int>")).alias(removed))
     return joined.select(kept)

@@ -139,7 +139,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     classes = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(close_links(classes.select("fp"), distance))
     rooted = classes.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    least = cut_lineage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))  # stored, so a large group's join can be split
     known = rooted.join(least, "root").select("fp", "component_id")
     return prints.join(known, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -150,5 +150,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", key.alias("key"))
     groups = near_duplicate_groups(docs.select(place.alias("doc_id"), "text"), shingle, distance)
     kept = groups.where("doc_id <=> component_id").select(F.col("doc_id.key").alias("_kept_key")).distinct()
-    left = docs.withColumn("_row_key", key).join(kept, F.col("_row_key") == F.col("_kept_key"), "left_semi")
-    return left.dropDuplicates(["_row_key"]).select(*(f"`{name}`" for name in docs.columns))
+    whole = docs.select(key.alias("key"), F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    left = whole.join(kept, F.col("key") == F.col("_kept_key"), "left_semi")
+    return left.dropDuplicates(["key"]).select("row.*")

@@ -90,8 +90,8 @@ class Block:
         return row, starts, ends, hashes
 
 
-def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string column into blocks; a null text counts as empty."""
+def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES, rows: int | None = None) -> Iterator[Block]:
+    """Cut a string column into blocks of about ``limit`` bytes and at most ``rows`` texts; a null text counts as empty."""
     texts = pa.array([], pa.large_string()) if not len(texts) else texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -101,6 +101,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
+        end = min(end, row + rows) if rows else end
         yield Block(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row)
         row = end
 

@@ -88,9 +88,12 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, s
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to archives in ``folder``; returns the number of files."""
     html = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     rows = pages.select("page_id", F.col("url").cast("string"), html.alias("html")).withColumn("digest", F.sha2("html", 256))
-    firsts = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    revisit = F.coalesce(F.col("n").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id")), F.lit(False))
-    marked = rows.join(firsts, "digest", "left").select("page_id", "url", "html", "digest", revisit.alias("revisit"))
+    # The join is on the page as well, so the copies of a common page do not meet in one task.
+    firsts = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    firsts = firsts.withColumnRenamed("digest", "first_digest")
+    same = (F.col("digest") == F.col("first_digest")) & F.col("page_id").eqNullSafe(F.col("first_id"))
+    revisit = F.col("first_digest").isNull() & (F.octet_length("html") >= min_revisit_bytes)
+    marked = rows.join(firsts, same, "left").select("page_id", "url", "html", "digest", revisit.alias("revisit"))
     marked = marked.sortWithinPartitions("page_id", "digest", "url")  # a repeated task writes the same files
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,6 +237,7 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     records = cut_lineage(described)  # three branches below use it; the archives are parsed once
     responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
     originals = responses.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"))
+    originals = cut_lineage(originals)  # stored, so the join can be split where a payload has many revisits
     resolved = revisits.select("page_id", "record_type", F.col("stated").alias("payload_digest")).join(originals, "payload_digest", "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.withColumn("refers_to", F.lit(None).cast(kind)).select(columns).union(resolved.select(columns))

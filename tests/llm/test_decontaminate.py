@@ -41,6 +41,54 @@ def test_copies_with_evenly_spaced_edits_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, rows), benchmark).collect()} == {(i, i) for i, _ in items}
 
 
+def test_short_items_must_be_there_word_for_word(spark):
+    items = [(1, "which river runs past the old mill"), (2, "name three colours"), (3, "The capital?"), (4, "yes"), (5, " ")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [
+        (1, f"{sentence(1, 30)} Which river runs past the old mill {sentence(2, 30)}"),
+        (2, f"{sentence(1, 30)} which river runs past the new mill {sentence(2, 30)}"),
+        (3, "please name three colours"),
+        (4, "the\ncapital?"),
+        (5, "the capital? yes"),
+        (6, "YES"),
+        (7, ""),
+    ]
+    found = {(r.doc_id, r.item_id, r.score) for r in find_leaks(documents(spark, rows), benchmark).collect()}
+    assert found == {(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0), (6, 4, 1.0)}
+    tiny = benchmark.where("item_id = 4")
+    assert [r.doc_id for r in drop_leaks(documents(spark, rows), tiny).collect()] == [1, 2, 3, 4, 5, 7]
+
+
+def plain_score(item, text):
+    """Best local alignment of two word lists, cell by cell."""
+    above, best = [0] * (len(text) + 1), 0
+    for word in item:
+        row = [0]
+        for j, other in enumerate(text):
+            row.append(max(0, above[j] + (2 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+        best, above = max(best, *row), row
+    return best / (2 * len(item))
+
+
+def test_scores_equal_plain_alignments(spark):
+    rng = random.Random(9)
+    items = [(i, sentence(800 + i, rng.randint(8, 30)).split()) for i in range(12)]
+    rows = []
+    for k in range(120):
+        words = list(rng.choice(items)[1])
+        for _ in range(rng.randint(0, 12)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = rng.choice([[], ["new"], ["two", "more"]])
+            words = words or ["none"]
+        rows.append((k, sentence(900 + k, 20).split() + words + sentence(1100 + k, 20).split()))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
+    docs = documents(spark, [(k, " ".join(words)) for k, words in rows])
+    found = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, benchmark).collect()}
+    grams = lambda words: {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
+    wanted = {(k, i): plain_score(item, text) for k, text in rows for i, item in items if grams(item) & grams(text)}
+    assert found == {pair: score for pair, score in wanted.items() if score >= 0.5} and len(found) > 60
+
+
 def test_excerpts_of_long_items_are_found(spark):
     words = sentence(700, 500).split()
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from storagebench.llm import line_dedup
 from storagebench.llm.line_dedup import drop_repeated_lines
 from tests.llm.rows import documents, sentence
 
@@ -32,9 +33,13 @@ def plain(rows, min_words):
     return [(i, left.get((i, text))) for i, text in rows]
 
 
+@pytest.mark.parametrize("ranges", ["one range", "many ranges"])
 @pytest.mark.parametrize("min_words", [1, 4, 9, 30])
-def test_same_lines_as_a_plain_search(spark, min_words):
+def test_same_lines_as_a_plain_search(spark, monkeypatch, min_words, ranges):
     rng = random.Random(min_words)
+    if ranges == "many ranges":
+        split = line_dedup.range_parts
+        monkeypatch.setattr(line_dedup, "range_parts", lambda df, *order: split(df.repartition(5), 23, *order))
     rows = [(i, "\n".join(rng.choice(LINES) for _ in range(rng.randint(0, 30)))) for i in range(40)]
     rows += [rows[3], (None, rows[4][1]), (99, None), (98, "")]
     docs = documents(spark, rows)
@@ -55,3 +60,11 @@ def test_short_last_lines_of_a_passage_go_too(spark):
     passage = f"{sentence(6, 60)}\n{sentence(7, 5)}"
     rows = [(1, passage), (2, f"{passage}\nown words"), (3, passage)]
     assert {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, rows)).collect()} == {1: passage, 2: "own words", 3: ""}
+
+
+def test_long_texts_and_any_column_names(spark):
+    text = "\n".join(sentence(i, 4) for i in range(60_000))
+    rows = [(i, t, "a", "b", "c", "d") for i, t in ((1, text), (2, text), (3, "x"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _cut_key string, flags string, gone string, doc_key string")
+    found = drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [rows[0], (2, "", *rows[1][2:]), rows[2]]

@@ -6,7 +6,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from storagebench.llm.classifier import score_quality, train
+from storagebench.llm.classifier import fit, score_quality, train
 from storagebench.llm.language_model import learn_mixture, score_documents
 from tests.llm.rows import ODD, documents, sentence
 
@@ -50,3 +50,45 @@ def test_classifier_tells_held_out_kinds_apart(spark):
     assert all(0 <= r.score <= 1 for r in scores.values()) and len(scores) == 202
     blind = score_quality(docs, train(docs, labels.limit(0)))
     assert {r.score for r in blind.collect()} == {0.5}
+
+
+def test_votes_equal_a_search_of_all_neighbours():
+    rng = np.random.default_rng(1)
+    terms = rng.random((60, 40)).astype(np.float32)
+    model = fit(terms, (terms[:, 0] > 0.5).astype(float), rank=8)
+    for row in rng.random((20, 40)).astype(np.float32):
+        vector = (row * model.idf) @ model.basis
+        cosines = [float(vector @ other / np.linalg.norm(vector)) for other in model.vectors]
+        nearest = sorted(range(60), key=lambda i: -cosines[i])[:25]
+        weights = [max(cosines[i], 0) ** 8 for i in nearest]
+        share = sum(w * model.labels[i] for w, i in zip(weights, nearest)) / sum(weights)
+        assert abs(model.score(row[None, :])[0] - share) < 1e-4
+
+
+def test_scores_are_mixtures_of_two_estimates(spark):
+    """The model learned from plain counts: held-out texts set the weights, all learned ones the estimates."""
+    rows = [(i, sentence(i // 3, 60) if i % 7 else None) for i in range(90)]
+    learned, held = lambda i: i % 4 != 1, lambda i: i % 5 == 0
+    found = score_documents(documents(spark, rows), F.col("doc_id") % 4 != 1, F.col("doc_id") % 5 == 0).collect()
+    tokens = {i: [*(text or "").encode().lower().split(), None] for i, text in rows}
+    pairs = lambda i: zip([None, *tokens[i]], tokens[i])
+
+    def estimates(ids):
+        count = collections.Counter(w for i in ids for w in tokens[i])
+        both = collections.Counter(p for i in ids for p in pairs(i))
+        total = sum(count.values()) + 0.5 * (len(count) + 1)
+        return lambda a, b: ((count[b] + 0.5) / total, both[a, b] / max(count[a], 1), int(np.log2(count[a])) + 1 if count[a] else 0)
+
+    main = estimates([i for i, _ in rows if learned(i) and not held(i)])
+    seen = collections.Counter()
+    for i, _ in rows:
+        if learned(i) and held(i):
+            for a, b in pairs(i):
+                word, pair, bucket = main(a, b)
+                seen[bucket, pair / word] += 1
+    weight = learn_mixture(np.array([(*cell, n) for cell, n in seen.items()], float))
+    full = estimates([i for i, _ in rows if learned(i)])
+    for r in found:
+        parts = [full(a, b) for a, b in pairs(r.doc_id)]
+        score = sum(math.log10(weight[bucket] * pair + (1 - weight[bucket]) * word) for word, pair, bucket in parts)
+        assert math.isclose(r.score, score, rel_tol=2e-3)

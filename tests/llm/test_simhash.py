@@ -65,7 +65,8 @@ def test_links_connect_all_close_pairs(spark, pairwise_limit):
 
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ODD + [(11, "ONE two three four five"), (None, None)])
+    docs = docs.withColumnsRenamed({"source": "_row_key", "kept": "key"})
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and {r._row_key for r in kept.collect()} == {"src"}
     ids = [r.doc_id for r in kept.collect()]
     assert ids.count(3) == 1 and 11 not in ids and 1 in ids and 2 not in ids and None not in ids

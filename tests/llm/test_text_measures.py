@@ -1,10 +1,11 @@
 """Quality rules against plain Python, and filters that keep all columns."""
 
 import collections
+import random
 import re
 
-from storagebench.llm.quality_rules import judge_quality, keep_good
-from tests.llm.rows import ODD, documents
+from storagebench.llm.quality_rules import Rules, judge_quality, keep_good
+from tests.llm.rows import ODD, documents, sentence
 
 
 def plain(text):
@@ -30,6 +31,41 @@ def test_measures_equal_plain_counts(spark):
     assert not any(r.kept and r.base_failed for r in found)
 
 
+def plain_verdict(text, rules):
+    """Characters inside repeated n-grams and lines, counted word by word."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    size = max(sum(map(len, words)), 1)
+    for n, most in rules.coverage.items():
+        runs = [tuple(words[i : i + n]) for i in range(len(words) - n + 1)]
+        count = collections.Counter(runs)
+        inside = {i + k for i, run in enumerate(runs) if count[run] > 1 for k in range(n)}
+        if sum(len(words[i]) for i in inside) / size > most:
+            return False
+    lines, again = set(), 0
+    for line in text.split("\n"):
+        again += sum(map(len, re.findall(r"[^\x20\x09-\x0D]+", line))) if line in lines else 0
+        lines.add(line)
+    letters = [c for c in text if c.isalpha()]
+    symbols = len(re.findall(r"[#*$%&|<>]", text))
+    upper = sum(c.isupper() for c in letters) / max(len(letters), 1)
+    return again / size <= rules.max_line_coverage and symbols / max(len(words), 1) <= rules.max_symbols_per_word and upper <= rules.max_upper_share
+
+
+def test_verdicts_equal_plain_coverage(spark):
+    rng = random.Random(2)
+    rows = list(ODD)
+    for i in range(300):
+        words = sentence(i, rng.randint(10, 80)).split()
+        for _ in range(rng.randint(0, 3)):
+            a, b = sorted(rng.sample(range(len(words)), 2))
+            words[a:a] = words[a : min(b, a + 12)]
+        rows.append((100 + i, "".join(w.upper() + rng.choice([" ", " ", " # ", "\n"]) if rng.random() < i / 400 else w + rng.choice(["  ", "\n"]) for w in words)))
+    found = judge_quality(documents(spark, rows)).collect()
+    wanted = [plain_verdict(text, Rules()) and not plain(text)[5] for _, text in rows]
+    assert [r.kept for r in found] == wanted and 50 < sum(wanted) < 250
+
+
 def test_verdict_by_kind_of_text(spark):
     prose = "It rained all day, so we stayed inside and read the old letters that my aunt had kept in a drawer."
     rows = [
