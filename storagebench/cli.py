@@ -24,6 +24,7 @@ from storagebench.plans import (
     benchmark,
     billing,
     extract,
+    layouts,
     metrics,
     models,
     report,
@@ -37,6 +38,7 @@ _MODULES = (
     transactions,
     extract,
     benchmark,
+    layouts,
     round_trips,
     billing,
     storage,
