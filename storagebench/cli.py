@@ -23,6 +23,7 @@ from storagebench.plans import (
     batches,
     benchmark,
     billing,
+    costs,
     extract,
     layouts,
     metrics,
@@ -41,6 +42,7 @@ _MODULES = (
     layouts,
     round_trips,
     billing,
+    costs,
     storage,
     batches,
     metrics,

@@ -21,6 +21,7 @@ TABLES = (
     "process_data_metrics",
     "read_data_metrics",
     "billing_export",
+    "metered_billing",
     "storage_objects",
     "batches",
     "metric_series",
