@@ -28,6 +28,7 @@ from storagebench.plans import (
     layouts,
     metrics,
     models,
+    replay,
     report,
     round_trips,
     storage,
@@ -46,6 +47,7 @@ _MODULES = (
     storage,
     batches,
     metrics,
+    replay,
     report,
     models,
     streaming,

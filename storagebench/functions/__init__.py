@@ -8,6 +8,7 @@ from storagebench.functions.columns import (
     lower_trim,
     micros,
     object_folder,
+    row_hash,
     seconds_between,
     whole_seconds,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "lower_trim",
     "micros",
     "object_folder",
+    "row_hash",
     "seconds_between",
     "whole_seconds",
 ]

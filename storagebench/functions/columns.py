@@ -26,6 +26,13 @@ def concat_key(*cols: str | Column, sep: str = "_") -> Column:
     return F.concat_ws(sep, *[_col(c).cast("string") for c in cols])
 
 
+def row_hash(columns: list[str], seed: int) -> Column:
+    """64-bit hash of the named columns, in which NULL differs from every value."""
+    values = [F.col(f"`{c}`") for c in columns]
+    nulls = F.concat(*(F.when(c.isNull(), "0").otherwise("1") for c in values)) if values else F.lit("")  # hashes skip NULLs
+    return F.xxhash64(F.lit(seed), nulls, *values)
+
+
 def micros(ts: str | Column) -> Column:
     """Microseconds since the epoch; zone-less timestamps are read in the session zone."""
     return F.unix_micros(_col(ts).cast("timestamp"))

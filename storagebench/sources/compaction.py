@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storagebench.functions import row_hash
 from storagebench.session import move_folder, path_exists
 from storagebench.sources.formats import normalize_codec, normalize_format, scan_copy, write_copy
 from storagebench.sources.listing import file_totals, list_files
@@ -31,9 +32,7 @@ COMPACTION_SCHEMA = """format string, compression string, record_count bigint, f
 
 def row_digest(df: DataFrame) -> tuple:
     """Row count and two hash sums, equal for tables with the same rows in any order, repeats included."""
-    columns = [F.col(f"`{c}`") for c in df.columns]
-    nulls = F.concat(*(F.when(c.isNull(), "0").otherwise("1") for c in columns))  # hashes skip NULLs
-    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    sums = [F.sum(row_hash(df.columns, seed).cast("decimal(38,0)")) for seed in (1, 2)]
     return tuple(df.agg(F.count("*"), *sums).first())
 
 
