@@ -9,7 +9,7 @@ from storagebench.functions import iso_utc
 from storagebench.operators.batches import lookup_batches
 from storagebench.operators.billing import cost_per_execution
 from storagebench.operators.storage import object_stats
-from storagebench.operators.telemetry import job_resource_usage
+from storagebench.operators.telemetry import USAGE, with_usage
 from storagebench.schemas import (
     BATCH_SERVICE,
     CPU_METRIC,
@@ -71,17 +71,16 @@ def run_report(
     cpu_metric: str = CPU_METRIC,
     executor_metric: str = EXECUTOR_VCORE_METRIC,
     task_metric: str = TASK_VCORE_METRIC,
+    since: str = "create",
 ) -> DataFrame:
-    """One nested document per run: storage statistics and its batch jobs with usage.
+    """One nested document per run: storage statistics and its batch jobs with usage ``since`` their creation or start.
 
     The job list holds at most two entries (read job first), so collecting it
     per run is bounded.
     """
     stats = object_stats(write_records, objects)
-    usage = job_resource_usage(series, batches, collected_at, cpu_metric, executor_metric, task_metric).drop(
-        "state"
-    )
-    jobs = lookup_batches(write_records, batches).join(usage, "batch_id", "left")
+    used = with_usage(batches, series, collected_at, cpu_metric, executor_metric, task_metric, since)
+    jobs = lookup_batches(write_records, used, *USAGE)
     job = F.struct(
         (F.col("stage") != READ_STAGE).alias("_order"),
         F.col("batch_id").alias("batch_id"),
@@ -89,9 +88,7 @@ def run_report(
         iso_utc("create_time").alias("create_time"),
         iso_utc("start_time").alias("start_time"),
         iso_utc("end_time").alias("end_time"),
-        F.col("avg_cpu_usage_cores").alias("avg_cpu_usage_cores"),
-        F.col("total_executor_vcore_seconds").alias("total_executor_vcore_seconds"),
-        F.col("total_task_vcore_seconds").alias("total_task_vcore_seconds"),
+        *USAGE,
     )
     per_run = jobs.groupBy("execution_id", "format").agg(F.array_sort(F.collect_list(job)).alias("_jobs"))
     job_fields = [
@@ -100,9 +97,7 @@ def run_report(
         "create_time",
         "start_time",
         "end_time",
-        "avg_cpu_usage_cores",
-        "total_executor_vcore_seconds",
-        "total_task_vcore_seconds",
+        *USAGE,
     ]
     job_list = F.transform(
         F.coalesce(F.col("_jobs"), F.array().cast(per_run.schema["_jobs"].dataType)),

@@ -9,6 +9,7 @@ from storagebench.operators import batches as bt
 from storagebench.operators import messages as msg
 from storagebench.operators import overlaps as ov
 from storagebench.operators import telemetry as tm
+from storagebench.operators.joins import DEFAULT_SALTS
 from storagebench.operators.triggers import match_triggers_to_jobs as match_triggers
 from storagebench.schemas import CPU_METRIC, DEFAULT_COLLECTED_AT, USAGE_METRICS
 from storagebench.session import new_run_dir, use_utc
@@ -57,18 +58,24 @@ def job_interval_points(
     collected_at: str = DEFAULT_COLLECTED_AT,
     since: str = "create",
     types=USAGE_METRICS,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Usage points inside each batch job's interval."""
+    """Usage points inside each batch job's interval; ``salts`` tasks share a job that holds many."""
     return tm.points_in_interval(
-        _table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"), collected_at, since, types
+        _table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"), collected_at, since, types, salts
     )
 
 
-def job_resource_usage(spark: SparkSession, data_dir: str, collected_at: str = DEFAULT_COLLECTED_AT) -> DataFrame:
-    """Mean CPU and vcore-second totals per batch job."""
-    return tm.job_resource_usage(
-        _table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches"), collected_at
-    )
+def job_resource_usage(
+    spark: SparkSession,
+    data_dir: str,
+    collected_at: str = DEFAULT_COLLECTED_AT,
+    since: str = "create",
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Mean CPU and vcore-second totals per batch job, from its creation or (``since="start"``) its start."""
+    series, batches = _table(spark, data_dir, "metric_series"), _table(spark, data_dir, "batches")
+    return tm.job_resource_usage(series, batches, collected_at=collected_at, since=since, salts=salts)
 
 
 def cpu_usage_timeline(spark: SparkSession, data_dir: str, metric: str = CPU_METRIC) -> DataFrame:

@@ -65,8 +65,12 @@ def run_report(
     cpu_metric: str = CPU_METRIC,
     executor_metric: str = EXECUTOR_VCORE_METRIC,
     task_metric: str = TASK_VCORE_METRIC,
+    since: str = "create",
 ) -> DataFrame:
-    """One nested document per run; the documents are also written as JSON lines."""
+    """One nested document per run; the documents are also written as JSON lines.
+
+    Usage counts from each job's creation, or with ``since="start"`` from its start.
+    """
     use_utc(spark)
     docs = rp.run_report(
         read_table(spark, data_dir, "process_data_metrics"),
@@ -77,6 +81,7 @@ def run_report(
         cpu_metric,
         executor_metric,
         task_metric,
+        since,
     )
     output_path = output_path or new_run_dir(spark, "run-reports")
     docs.write.mode("overwrite").json(output_path, ignoreNullFields=False)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storagebench.operators import telemetry as tm
 from storagebench.operators.triggers import match_triggers_to_jobs
 from storagebench.plans import batches as jobs
+from storagebench.plans.report import run_report
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 DAY = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -46,6 +47,24 @@ def test_phases_add_up_to_the_whole(spark):
             assert (found[r.batch_id][c] if r.batch_id in found else 0) == pytest.approx(r[c])
 
 
+@pytest.mark.parametrize("since", ["create", "start"])
+def test_usage_counts_from_the_chosen_time(spark, since):
+    d = data_dir("odd")
+    points = jobs.job_interval_points(spark, d, since=since, salts=3).where("value IS NOT NULL").collect()
+    found = jobs.job_resource_usage(spark, d, since=since, salts=5).collect()
+    documents = {j.batch_id: j for r in run_report(spark, d, since=since).collect() for j in r.dataproc_metrics}
+    assert len(points) > 100 and documents
+    for r in found:
+        if r.avg_cpu_usage_cores is None:
+            continue
+        own = lambda metric: [p.value for p in points if p.batch_id == r.batch_id and p.metric_type == metric]
+        cpu = own(tm.CPU_METRIC)
+        assert r.avg_cpu_usage_cores == pytest.approx(sum(cpu) / len(cpu) if cpu else 0)
+        assert r.total_task_vcore_seconds == pytest.approx(sum(own(tm.TASK_VCORE_METRIC)))
+        if r.batch_id in documents:
+            assert documents[r.batch_id].avg_cpu_usage_cores == pytest.approx(r.avg_cpu_usage_cores)
+
+
 def test_core_seconds_of_irregular_points(spark, ranges):
     """Made-up points before, in and after each run, at uneven distances, in any order and repeated."""
     rng = random.Random(8)
