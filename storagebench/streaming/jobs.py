@@ -31,7 +31,7 @@ from storagebench.sources.metric_store import (
     TIMESTAMP_FORMAT,
     conform,
     scan_metric_records,
-    write_metrics_json,
+    write_many_metrics_json,
 )
 from storagebench.sources.tables import table_path
 from storagebench.streaming.stores import KeyedLog, newest_version, write_version
@@ -190,7 +190,7 @@ def start_metric_records(
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        write_metrics_json(batch, root, WRITE_STAGE)
+        write_many_metrics_json(batch, root, WRITE_STAGE)
 
     upserts = _start(best.writeStream.outputMode("update").foreachBatch(upsert), f"{workdir}/checkpoint", trigger)
     rejected = (

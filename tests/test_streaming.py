@@ -243,3 +243,19 @@ def test_minute_usage_of_a_table_folder(spark, tmp_path):
     rows.repartition(3).write.parquet(f"{tmp_path}/metric_series.parquet")
     got = sj.stream_minute_usage(spark, str(tmp_path))
     assert_same_rows(spark_rows(got), duck_rows(duck(data_dir("odd")), sj.MINUTE_USAGE_SQL))
+
+
+def test_new_executions_of_a_stream_need_no_folder_by_folder_commit(spark, tmp_path, monkeypatch):
+    from storagebench.sources import metric_store
+
+    replaced, replace = [], metric_store._replace_folders
+    monkeypatch.setattr(metric_store, "_replace_folders", lambda texts, *where: (replaced.append(texts.count()), replace(texts, *where)))
+    landing, workdir = str(tmp_path / "landing"), str(tmp_path / "work")
+    for minute, ids, replacements in ((1, "ab", []), (2, "bc", [1])):
+        rows = ", ".join(f"('{i}', timestamp'2024-01-01 00:0{minute}:00')" for i in ids)
+        records = spark.sql(f"SELECT * FROM VALUES {rows} AS t(execution_id, job_end_time)")
+        fields = [f for f in sj.WRITE_METRICS_SCHEMA if f.name not in records.columns]
+        records.selectExpr("*", *(f"CAST(null AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)).write.mode("append").parquet(landing)
+        stored = sj.stream_metric_records(spark, "", workdir, landing).collect()
+        assert replaced == replacements
+    assert {r.execution_id: r.job_end_time.minute for r in stored} == {"a": 1, "b": 2, "c": 2}
